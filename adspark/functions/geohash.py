@@ -1,13 +1,12 @@
 """Geohash cells and great-circle distance as column expressions.
 
 A 6-character geohash has 30 bits: 15 longitude bits and 15 latitude bits,
-interleaved with a longitude bit first. The bits are spread and packed with
-shift-and-mask steps (Morton coding), all built-in expressions.
-
-The encoder and decoder are DataFrame helpers that add their intermediate
-values as separate projections. Catalyst does not merge a projection into
-the next one when that would copy a non-trivial expression, so each
-intermediate is computed once per row.
+interleaved with a longitude bit first. Interleaving is done with base
+conversion: the binary digits of a cell index, read as a base-4 number, are
+the index with a zero bit inserted before every bit. The 30 bits are then
+written in base 32 and mapped to the geohash alphabet. Each input appears
+once in the expression, so the encoder stays small when the optimizer
+inlines it into filters and aggregates.
 """
 
 from __future__ import annotations
@@ -21,17 +20,12 @@ from adspark.functions.parse import parse_double, text
 
 # The geohash base-32 alphabet, in digit order.
 BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
+# The digits that base conversion writes for 0-31, in the same order.
+CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BITS = 15  # bits per axis in a 6-character cell
 CELLS = 1 << BITS
 EARTH_RADIUS_M = 6371000.0
 
-# Masks of the Morton spreading steps for 16-bit values, in the order they apply.
-_SPREAD = ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555))
-
-
-def _long(v: int) -> Column:
-    return F.lit(v).cast("long")
-
 
 def usable_position(lon: Column, lat: Column) -> Column:
     """In range and not the (0, 0) placeholder."""
@@ -45,68 +39,47 @@ def parsed_position(lon_col: str = "long", lat_col: str = "lat") -> tuple[Column
 
 def cell_index(value: Column, low: float, span: float) -> Column:
     """floor((value - low) / span * 2^15), capped at 2^15 - 1."""
-    return F.least(F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(CELLS))), _long(CELLS - 1)).cast("long")
+    return F.least(F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(CELLS))), F.lit(CELLS - 1)).cast("long")
 
 
 def spread_bits(v: Column) -> Column:
-    """Moves bit i of a 16-bit value to bit 2i."""
-    for shift, mask in _SPREAD:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(_long(mask))
-    return v
+    """Moves bit i of ``v`` to bit 2i (binary digits read in base 4)."""
+    return F.conv(F.bin(v), 4, 10).cast("long")
 
 
-def compact_bits(v: Column) -> Column:
-    """Inverse of ``spread_bits``: gathers the even bits of ``v``."""
-    v = v.bitwiseAND(_long(0x55555555))
-    for shift, mask in ((1, 0x33333333), (2, 0x0F0F0F0F), (4, 0x00FF00FF), (8, 0x0000FFFF)):
-        v = F.shiftright(v, shift).bitwiseOR(v).bitwiseAND(_long(mask))
-    return v
+def encode_cell(x: Column, y: Column) -> Column:
+    """Six geohash characters of 15-bit cell indices x (longitude) and y (latitude)."""
+    bits = F.shiftleft(spread_bits(x), 1) + spread_bits(y)
+    digits = F.conv(bits.cast("string"), 10, 32)
+    return F.lpad(F.translate(digits, CONV_DIGITS, BASE32), 6, "0")
 
 
-def cell_bits(x: Column, y: Column) -> Column:
-    """The 30 interleaved bits, a longitude bit before each latitude bit."""
-    return F.shiftleft(spread_bits(x), 1).bitwiseOR(spread_bits(y))
-
-
-def bits_to_text(bits: Column) -> Column:
-    """Six base-32 characters of 30 bits, most significant first."""
-    alphabet = F.lit(BASE32)
-    chars = [
-        F.substr(alphabet, F.shiftright(bits, 25 - 5 * j).bitwiseAND(_long(31)).cast("int") + 1, F.lit(1))
-        for j in range(6)
-    ]
-    return F.concat(*chars)
+def geocell(lon: Column, lat: Column) -> Column:
+    """The 6-character geohash of a usable position, else null."""
+    x = cell_index(lon, -180.0, 360.0)
+    y = cell_index(lat, -90.0, 180.0)
+    return F.when(usable_position(lon, lat), encode_cell(x, y))
 
 
 def with_geocell(df: DataFrame, lon: Column, lat: Column, out: str = "geohash") -> DataFrame:
     """Adds the 6-character geohash of (lon, lat) when usable, else null."""
-    staged = df.withColumns({"_glon": lon, "_glat": lat})
-    staged = staged.withColumns(
-        {
-            "_gx": F.when(usable_position(F.col("_glon"), F.col("_glat")), cell_index(F.col("_glon"), -180.0, 360.0)),
-            "_gy": cell_index(F.col("_glat"), -90.0, 180.0),
-        }
-    )
-    staged = staged.withColumn("_gbits", cell_bits(F.col("_gx"), F.col("_gy")))
-    return staged.withColumn(out, bits_to_text(F.col("_gbits"))).drop("_glon", "_glat", "_gx", "_gy", "_gbits")
+    return df.withColumn(out, geocell(lon, lat))
+
+
+def decode_cell(geohash: Column) -> tuple[Column, Column]:
+    """Cell indices (x, y) of a 6-character geohash; null for any other text."""
+    valid = geohash.rlike("^[" + BASE32 + "]{6}$")
+    binary = F.lpad(F.conv(F.translate(geohash, BASE32, CONV_DIGITS), 32, 2), 30, "0")
+    x = F.conv(F.regexp_replace(binary, "(.).", "$1"), 2, 10).cast("long")
+    y = F.conv(F.regexp_replace(binary, ".(.)", "$1"), 2, 10).cast("long")
+    return F.when(valid, x), F.when(valid, y)
 
 
 def with_cell_centre(df: DataFrame, geohash: str = "geohash", lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Adds the centre (lon, lat) of each 6-character geohash; null for any other text."""
-    digits = [F.instr(F.lit(BASE32), F.substr(F.col(geohash), F.lit(j + 1), F.lit(1))) - 1 for j in range(6)]
-    valid = F.length(F.col(geohash)) == 6
-    for d in digits:
-        valid = valid & (d >= 0)
-    bits = None
-    for j, d in enumerate(digits):
-        part = F.shiftleft(d.cast("long"), 25 - 5 * j)
-        bits = part if bits is None else bits.bitwiseOR(part)
-    staged = df.withColumn("_gbits", F.when(valid, bits))
-    staged = staged.withColumns(
-        {"_gx": compact_bits(F.shiftright(F.col("_gbits"), 1)), "_gy": compact_bits(F.col("_gbits"))}
-    )
-    c_lon, c_lat = cell_centre(F.col("_gx"), F.col("_gy"))
-    return staged.withColumns({lon: c_lon, lat: c_lat}).drop("_gbits", "_gx", "_gy")
+    x, y = decode_cell(F.col(geohash))
+    c_lon, c_lat = cell_centre(x, y)
+    return df.withColumns({lon: c_lon, lat: c_lat})
 
 
 def cell_centre(x: Column, y: Column) -> tuple[Column, Column]:

@@ -37,7 +37,8 @@ KEYWORD_MAX_UNITS = 8
 
 FAMILIES = ("slot_type", "slot_name", "app", "channel", "os", "network", "carrier", "keyword", "region", "area")
 
-_NO_KW = F.lit(None).cast("string")
+def _no_kw() -> Column:
+    return F.lit(None).cast("string")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class TagSides:
 
 
 def _one(tag: Column, weight: int = 1) -> Column:
-    return F.array(F.struct(tag.alias("tag"), _NO_KW.alias("kw"), F.lit(weight).cast("long").alias("weight")))
+    return F.array(F.struct(tag.alias("tag"), _no_kw().alias("kw"), F.lit(weight).cast("long").alias("weight")))
 
 
 def _lookup(mapping: dict, key: Column, other: str) -> Column:
@@ -117,12 +118,12 @@ def region_tags() -> Column:
     return F.array(
         F.struct(
             F.when(text("provincename") != "", F.concat(F.lit("ZP"), F.col("provincename"))).alias("tag"),
-            _NO_KW.alias("kw"),
+            _no_kw().alias("kw"),
             F.lit(1).cast("long").alias("weight"),
         ),
         F.struct(
             F.when(text("cityname") != "", F.concat(F.lit("ZC"), F.col("cityname"))).alias("tag"),
-            _NO_KW.alias("kw"),
+            _no_kw().alias("kw"),
             F.lit(1).cast("long").alias("weight"),
         ),
     )
@@ -132,14 +133,14 @@ def area_tags(areas_col: str = "_areas") -> Column:
     """Each non-empty cached business-area name of the event's cell, no prefix."""
     pieces = F.coalesce(split_areas(areas_col), F.array().cast("array<string>"))
     return F.transform(
-        pieces, lambda a: F.struct(a.alias("tag"), _NO_KW.alias("kw"), F.lit(1).cast("long").alias("weight"))
+        pieces, lambda a: F.struct(a.alias("tag"), _no_kw().alias("kw"), F.lit(1).cast("long").alias("weight"))
     )
 
 
 def id_tags(ids_col: str = "ids") -> Column:
     """Every device ID of the event as a tag of weight 0."""
     return F.transform(
-        F.col(ids_col), lambda i: F.struct(i.alias("tag"), _NO_KW.alias("kw"), F.lit(0).cast("long").alias("weight"))
+        F.col(ids_col), lambda i: F.struct(i.alias("tag"), _no_kw().alias("kw"), F.lit(0).cast("long").alias("weight"))
     )
 
 
