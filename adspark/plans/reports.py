@@ -97,6 +97,14 @@ def kpi_by_region_bid_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_by_region_bid_flag(_log(spark, data_dir))
 
 
+KPI_BY_OS_BID_FLAG_SQL = f"select client, {BID_MEASURES_SQL} from ad_events group by 1"
+
+
+def kpi_by_os_bid_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine bid-rule measures per raw OS code."""
+    return kpi.kpi_report(_log(spark, data_dir), ["client"], "bid_flag")
+
+
 KPI_TOTALS_WIN_FLAG_SQL = f"select {WIN_MEASURES_SQL} from ad_events"
 
 
@@ -178,6 +186,24 @@ def top_apps_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.top_apps_by_spend(_log(spark, data_dir), 10)
 
 
+def java_double_sql(v: str) -> str:
+    """DuckDB text of a double in the export's form: plain for 0.001 <= |v| < 1e7, else 'E' notation."""
+    e = f"floor(log10(abs({v})))::int"
+    return (
+        f"(case when {v} = 0 then '0.0' when abs({v}) >= 0.001 and abs({v}) < 1e7 then {v}::double::varchar "
+        f"else ({v} / pow(10, {e}))::varchar || 'E' || {e}::varchar end)"
+    )
+
+
+KPI_BY_REGION_BID_FLAG_LINES_SQL = f"""
+select provincename, cityname,
+  '(' || provincename || ',' || cityname || '):<' || concat_ws(',',
+    {java_double_sql('raw_requests')}, {java_double_sql('valid_requests')}, {java_double_sql('ad_requests')},
+    {java_double_sql('bids')}, {java_double_sql('wins')}, {java_double_sql('spend')}, {java_double_sql('cost')},
+    {java_double_sql('impressions')}, {java_double_sql('clicks')}) || '>' as line
+from ({KPI_BY_REGION_BID_FLAG_SQL})"""
+
+
 def kpi_by_region_bid_flag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bid-rule region report as one text line per region."""
     report = kpi.kpi_by_region_bid_flag(_log(spark, data_dir))
@@ -194,6 +220,9 @@ DEFAULT_ADHOC_SQL = (
 )
 
 
+ADHOC_SQL_OVER_LOG_SQL = DEFAULT_ADHOC_SQL.replace("from log", "from ad_events")
+
+
 def adhoc_sql_over_log(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Runs a user-supplied SQL statement over the typed log registered as view ``log``."""
     return kpi.query_log(spark, _log(spark, data_dir), sql, "log")

@@ -180,6 +180,17 @@ def write_daily_profiles(
     return store.overlay_days(base.dropDuplicates(["user_key", "day"]), stored_days)
 
 
+UPSERT_DAILY_PROFILES_SQL = f"""
+with p as ({DAILY_USER_PROFILES_SQL}),
+new as (select user_key, '{DEFAULT_DAY}' as day, list_sort(list({{'tag': tag, 'weight': weight}})) as tags
+        from p group by user_key),
+stored as (select distinct on (user_key, day) user_key, day, tags from profile_store)
+select user_key, day, tags from stored
+where not (day = '{DEFAULT_DAY}' and user_key in (select user_key from new))
+union all
+select user_key, day, tags from new"""
+
+
 def upsert_daily_profiles(
     spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
 ) -> DataFrame:
