@@ -78,14 +78,15 @@ def connected_components(
 ) -> DataFrame:
     """``(id, component)`` for every vertex, component = smallest ID reachable ignoring direction.
 
-    ``vertices`` (column ``id``) adds vertices without edges; by default the
-    vertices are the edges' ends. Raises instead of returning partial labels
+    ``vertices`` (column ``id``) adds vertices without edges to the edges' ends. Raises instead of returning partial labels
     when ``max_rounds`` pass without convergence.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    if vertices is None:
-        vertices = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id"))).distinct()
+    ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
+    if vertices is not None:
+        ends = ends.unionByName(vertices.select("id"))
+    vertices = ends.distinct()
     e = _oriented(edges, src, dst).checkpoint()
     for _ in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
