@@ -50,8 +50,13 @@ def extract_areas(replies: DataFrame, body: str = "body") -> DataFrame:
 def event_cells(log: DataFrame, identified_only: bool = False) -> DataFrame:
     """``(geohash, events)`` over events with a usable position."""
     events = identified_events(log) if identified_only else log
-    cells = with_geocell(events.select("long", "lat"), "geohash").where(F.col("geohash").isNotNull())
-    return cells.groupBy("geohash").agg(F.count(F.lit(1)).alias("events"))
+    cells = with_geocell(events.select("long", "lat"), "geohash")
+    # Dropping the null cell after the aggregate, by a count the aggregate computes,
+    # keeps the optimizer from pushing a copy of the whole geocell expression into the scan.
+    counted = cells.groupBy("geohash").agg(
+        F.count(F.lit(1)).alias("events"), F.count("geohash").alias("_located")
+    )
+    return counted.where(F.col("_located") > 0).drop("_located")
 
 
 def with_cached_areas(cells: DataFrame, cache: DataFrame) -> DataFrame:
@@ -95,8 +100,9 @@ def nearby_areas(
     position are ignored).
     """
     band, n_bands, s = _band_layout(radius_m, earth_radius_m)
+    # A text that is not a geohash decodes to a null centre and null join keys, so it
+    # matches nothing; no filter is needed (one would be pushed into the encoder).
     centres = with_cell_centre(cells.select("geohash").distinct(), "geohash", "c_lon", "c_lat")
-    centres = centres.where(F.col("c_lat").isNotNull())
     centres = centres.withColumn("t", _band_of(F.col("c_lat"), band, n_bands))
     centres = centres.withColumn("k", _bucket_of(F.col("c_lon"), _buckets_in_band(F.col("t"), band, s)))
 
@@ -109,7 +115,10 @@ def nearby_areas(
     pts = pts.withColumn("k", F.explode(F.array_distinct(F.array(*[F.pmod(F.col("_k") + d, F.col("_n")) for d in (-1, 0, 1)]))))
     pts = pts.drop("_n", "_k")
 
-    pairs = centres.join(pts, ["t", "k"])
+    # Null-safe keys add no inferred not-null filters, which the optimizer would push
+    # through the decoder and the encoder into the scan; areas never have null keys.
+    pairs = centres.join(pts, centres["t"].eqNullSafe(pts["t"]) & centres["k"].eqNullSafe(pts["k"]))
+    pairs = pairs.select("geohash", "c_lon", "c_lat", "name", "a_lon", "a_lat")
     dist = haversine_m(F.col("c_lon"), F.col("c_lat"), F.col("a_lon"), F.col("a_lat"), earth_radius_m)
     near = pairs.select("geohash", "name", dist.alias("distance_m")).where(F.col("distance_m") <= radius_m)
     return near.groupBy("geohash", "name").agg(F.min("distance_m").alias("distance_m"))

@@ -212,8 +212,8 @@ def event_tags(
     parts = [_FAMILY_EXPR[f]() for f in families] + list(extra)
     if with_ids:
         parts.append(id_tags("ids"))
-    tags = F.filter(F.concat(*parts), lambda t: t["tag"].isNotNull())
-    exploded = events.select(*keep, F.explode(tags).alias("_t")).select(*keep, "_t.tag", "_t.kw", "_t.weight")
+    exploded = events.select(*keep, F.explode(F.concat(*parts)).alias("_t"))
+    exploded = exploded.select(*keep, "_t.tag", "_t.kw", "_t.weight").where(F.col("tag").isNotNull())
     if "keyword" in families:
         stop = sides.stopwords.select(F.col("word").alias("_stopword"))
         exploded = exploded.join(stop, F.col("kw") == F.col("_stopword"), "left_anti")

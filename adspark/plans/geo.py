@@ -18,7 +18,7 @@ where geohash is not null group by 1"""
 
 def geocell_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per 6-character geohash cell of their reported position."""
-    return geo.event_cells(read_log_table(spark, data_dir))
+    return geo.event_cells(read_log_table(spark, data_dir, spread=True))
 
 
 GEOCODER_AREAS_SQL = """
@@ -46,7 +46,7 @@ from cells left join area_cache c on cells.geohash = c.geohash"""
 
 def event_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business areas cached for each geocell where events occur."""
-    cells = geo.event_cells(read_log_table(spark, data_dir))
+    cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
     cache = dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache"))
     return geo.with_cached_areas(cells, cache)
 
@@ -78,7 +78,7 @@ with cells as (select distinct geohash from ({GEOCELL_EVENT_COUNTS_SQL}))
 
 def nearby_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business areas within 3000 m of the centre of each geocell where events occur."""
-    cells = geo.event_cells(read_log_table(spark, data_dir))
+    cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
     return geo.nearby_areas(cells, read_table(spark, data_dir, "business_areas"))
 
 
@@ -96,7 +96,7 @@ select cells.geohash, coalesce((select string_agg(distinct name, ',' order by na
 
 
 def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = geo.event_cells(read_log_table(spark, data_dir))
+    cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
     cache = dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache"))
     return geo.refresh_area_cache(cache, cells, read_table(spark, data_dir, "business_areas"))
 
@@ -121,4 +121,4 @@ def area_tags_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = refresh_area_cache(spark, data_dir)
     sides = load_sides(spark, data_dir)
     sides = tags.TagSides(app_dict=sides.app_dict, stopwords=sides.stopwords, area_cache=refreshed)
-    return tags.tag_counts(tags.event_tags(read_log_table(spark, data_dir), sides, families=("area",)))
+    return tags.tag_counts(tags.event_tags(read_log_table(spark, data_dir, spread=True), sides, families=("area",)))

@@ -16,7 +16,7 @@ from (select {DEVICE_IDS_SQL} as ids from ad_events where {IDENTIFIED_SQL})"""
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges of the device identity graph: each event's first ID to each of its IDs."""
-    return graph.identity_edges(read_log_table(spark, data_dir))
+    return graph.identity_edges(read_log_table(spark, data_dir, spread=True))
 
 
 IDENTITY_VERTICES_SQL = f"""{EVENT_TAGS_SQL}
@@ -29,7 +29,7 @@ group by 1, 2"""
 
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's tags, and its IDs at weight 0, gathered on its first ID."""
-    return graph.identity_vertices(read_log_table(spark, data_dir), load_sides(spark, data_dir))
+    return graph.identity_vertices(read_log_table(spark, data_dir, spread=True), load_sides(spark, data_dir))
 
 
 # Reachability closure over the undirected graph; labels are the smallest reachable ID.
@@ -41,7 +41,7 @@ select a as id, min(b) as component from reach group by a"""
 
 
 def device_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.connected_components(graph.identity_edges(read_log_table(spark, data_dir)))
+    return graph.connected_components(graph.identity_edges(read_log_table(spark, data_dir, spread=True)))
 
 
 def device_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ select l.component, v.tag, sum(v.weight)::bigint as weight from v join l using (
 
 def identity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights per identity (component of linked device IDs), its IDs at weight 0."""
-    return graph.identity_profiles(read_log_table(spark, data_dir), load_sides(spark, data_dir))
+    return graph.identity_profiles(read_log_table(spark, data_dir, spread=True), load_sides(spark, data_dir))

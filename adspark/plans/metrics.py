@@ -38,12 +38,12 @@ group by 1, 2"""
 
 def distinct_devices_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct device IDs seen per province and city."""
-    return sketches.distinct_devices_by_region(read_log_table(spark, data_dir))
+    return sketches.distinct_devices_by_region(read_log_table(spark, data_dir, spread=True))
 
 
 def approx_distinct_devices_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct device IDs per province and city (HyperLogLog++, 1% standard error)."""
-    return sketches.approx_distinct_devices_by_region(read_log_table(spark, data_dir))
+    return sketches.approx_distinct_devices_by_region(read_log_table(spark, data_dir, spread=True))
 
 
 def approx_distinct_users_by_app(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def load_sides(spark: SparkSession, data_dir: str) -> tags.TagSides:
 
 
 def family_tag_counts(spark: SparkSession, data_dir: str, families: tuple[str, ...]) -> DataFrame:
-    log = read_log_table(spark, data_dir)
+    log = read_log_table(spark, data_dir, spread=True)
     sides = load_sides(spark, data_dir)
     return tags.tag_counts(tags.event_tags(log, sides, families=families))
 
@@ -130,7 +130,7 @@ select {USER_KEY_SQL} as user_key, count(*)::bigint as events from ad_events whe
 
 def user_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identified events per user key."""
-    log = read_log_table(spark, data_dir)
+    log = read_log_table(spark, data_dir, spread=True)
     return log.where(is_identified()).groupBy(user_key().alias("user_key")).agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -140,12 +140,12 @@ select {DEVICE_IDS_SQL} as ids, count(*)::bigint as events from ad_events where
 
 def device_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct kind-prefixed device ID lists of identified events, with event counts."""
-    log = read_log_table(spark, data_dir)
+    log = read_log_table(spark, data_dir, spread=True)
     return log.where(is_identified()).groupBy(device_ids().alias("ids")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def user_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags.user_profiles(read_log_table(spark, data_dir), load_sides(spark, data_dir))
+    return tags.user_profiles(read_log_table(spark, data_dir, spread=True), load_sides(spark, data_dir))
 
 
 DAILY_USER_PROFILES_SQL = f"""{EVENT_TAGS_SQL}
@@ -157,13 +157,26 @@ def daily_user_profiles(
 ) -> DataFrame:
     """Tag the day's identified events, sum weights per (user_key, tag), upsert the day's profiles.
 
-    The caller picks the day's input; ``day`` labels the stored rows. Returns the profile rows.
+    The caller picks the day's input; ``day`` labels the stored rows. The
+    profile rows are computed once, written, and both the upsert and the
+    returned result read them back.
     """
-    rows = user_profile_rows(spark, data_dir)
+    rows = materialize(spark, user_profile_rows(spark, data_dir), "user_profiles")
     write_daily_profiles(spark, data_dir, rows, day, store_path)
     return rows
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the output root and reads it back.
+
+    Later steps then start from stored rows instead of recomputing them, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    path = new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def write_daily_profiles(
     spark: SparkSession, data_dir: str, rows: DataFrame, day: str, store_path: str | None = None
 ) -> DataFrame:
@@ -195,7 +208,8 @@ def upsert_daily_profiles(
     spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
 ) -> DataFrame:
     """Stores the day's user profiles: the day's rows of written users replaced, all else kept."""
-    return write_daily_profiles(spark, data_dir, user_profile_rows(spark, data_dir), day, store_path)
+    rows = materialize(spark, user_profile_rows(spark, data_dir), "user_profiles")
+    return write_daily_profiles(spark, data_dir, rows, day, store_path)
 
 
 PROFILE_LINES_SQL = f"""

@@ -25,5 +25,22 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def read_log_table(spark: SparkSession, data_dir: str, name: str = "ad_events") -> DataFrame:
-    return read_log(spark, table_path(data_dir, name))
+def spread_partitions(df: DataFrame, target: int | None = None) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the session can run at once.
+
+    A small log stored as one or two row groups is read by one or two tasks,
+    which then do all per-row work (tagging, geocells) alone. Below
+    ``target`` (default: twice the default parallelism) splits, rows are
+    redistributed round-robin; a large scan, with many more splits than
+    cores, is returned unchanged and pays no shuffle.
+    """
+    target = target or 2 * df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_log_table(spark: SparkSession, data_dir: str, name: str = "ad_events", spread: bool = False) -> DataFrame:
+    """The typed log of a data folder; ``spread`` parallelises a scan with few splits."""
+    log = read_log(spark, table_path(data_dir, name))
+    return spread_partitions(log) if spread else log
