@@ -19,7 +19,7 @@ from adspark.functions.geohash import parsed_position
 from adspark.functions.geohash import with_geocell as add_geocell
 from adspark.functions.ids import device_ids, is_identified, user_key
 from adspark.functions.parse import text
-from adspark.operators.lookups import OTHER_APP
+from adspark.operators.lookups import OTHER_APP, drop_stopwords
 from adspark.sources.dictionaries import split_areas
 
 # Operating-system tags by client code, and the tag of every other code.
@@ -215,8 +215,7 @@ def event_tags(
     exploded = events.select(*keep, F.explode(F.concat(*parts)).alias("_t"))
     exploded = exploded.select(*keep, "_t.tag", "_t.kw", "_t.weight").where(F.col("tag").isNotNull())
     if "keyword" in families:
-        stop = sides.stopwords.select(F.col("word").alias("_stopword"))
-        exploded = exploded.join(stop, F.col("kw") == F.col("_stopword"), "left_anti")
+        exploded = drop_stopwords(exploded, sides.stopwords, "kw")
     return exploded.drop("kw")
 
 

@@ -28,7 +28,7 @@ from adspark.sources.tables import table_path
 
 # Part of every default stream folder name; changing an aggregation changes
 # its state layout, so a new layout must start from a new folder.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 REQUEST_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ?([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -63,18 +63,20 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def default_stream_dir(spark: SparkSession, name: str, source: str) -> str:
+def default_stream_dir(spark: SparkSession, name: str, source: str, layout: str = "") -> str:
     """A stable folder for one stream over one source: ``checkpoint/`` and ``table/`` inside.
 
     Taken from ``spark.sql.streaming.checkpointLocation`` or ``spark.checkpoint.dir``,
-    so a rerun with the same settings resumes the same stream.
+    so a rerun with the same settings resumes the same stream. ``layout`` (the
+    output schema) is part of the name, so a changed aggregation starts afresh
+    instead of resuming state of another shape.
     """
     root = spark.conf.get("spark.sql.streaming.checkpointLocation", None) or spark.conf.get(
         "spark.checkpoint.dir", None
     )
     if not root:
         root = checkpoint_root(spark)
-    digest = hashlib.sha1(f"{source}|{STATE_VERSION}".encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{source}|{STATE_VERSION}|{layout}".encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/adspark-streams/{name}-{digest}"
 
 
@@ -112,7 +114,7 @@ def current_view(spark: SparkSession, stream_dir: str, keys: list[str], template
 
 
 def _run(spark, name, source, stream_dir, aggregated, keys):
-    stream_dir = stream_dir or default_stream_dir(spark, name, source)
+    stream_dir = stream_dir or default_stream_dir(spark, name, source, aggregated.schema.simpleString())
     run_update_stream(aggregated, stream_dir, name)
     return current_view(spark, stream_dir, keys, aggregated)
 
