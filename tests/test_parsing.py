@@ -87,3 +87,13 @@ def test_partitioned_json_refuses_existing_folder(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [("P", "", 2), ("P", "C/x", 1)]
     with pytest.raises(Exception):
         sinks.write_partitioned_json(df, path, ["provincename", "cityname"])
+
+
+def test_region_report_json_export_caps_files_and_round_trips(spark, sf001, tmp_path):
+    from adspark.plans import exports, reports
+    from tests.compare import spark_rows
+
+    path = str(tmp_path / "kpi_json")
+    back = exports.kpi_by_region_json_export(spark, sf001, dst=path, max_files=3)
+    assert exports.json_file_count(spark, path) <= 3
+    assert spark_rows(back) == spark_rows(reports.kpi_by_region(spark, sf001))
