@@ -69,7 +69,9 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every vertex has at most one smaller neighbour and that one is a root."""
     multi_parent = e.groupBy("hi").count().where(F.col("count") > 1).select("hi")
-    roots_not_root = e.join(e.select(F.col("hi").alias("v")), e["lo"] == F.col("v"), "left_semi").select("hi")
+    # Deduplicated first, so a hub vertex is one row on this side, not one per edge.
+    children = e.select(F.col("hi").alias("v")).distinct()
+    roots_not_root = e.join(children, e["lo"] == F.col("v"), "left_semi").select("hi")
     return multi_parent.unionByName(roots_not_root).limit(1).count() == 0
 
 
