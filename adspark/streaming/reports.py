@@ -36,8 +36,9 @@ REQUEST_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ?([0-9]{2}):([0-9]{2}
 def request_hour() -> Column:
     """The request time truncated to the hour as a zone-free timestamp; null for other text."""
     s = text("requestdate")
-    part = [F.regexp_extract(s, REQUEST_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    valid = s.rlike(REQUEST_TIME_PATTERN)
+    part = [F.regexp_extract(s, REQUEST_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    # make_timestamp would roll a second of 60 into the next minute; the text form has no such second.
+    valid = s.rlike(REQUEST_TIME_PATTERN) & (part[5] < 60)
     seconds_ok = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]).isNotNull()
     hour = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], F.lit(0), F.lit(0))
     return F.when(valid & seconds_ok, hour)

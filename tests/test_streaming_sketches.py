@@ -58,9 +58,10 @@ def test_hourly_stream_reads_both_time_forms(spark, tmp_path):
         {"requestdate": "2026-03-0411:59:59", "requestmode": 1, "processnode": 1},
         {"requestdate": "2026-02-30 11:00:00", "requestmode": 1, "processnode": 1},
         {"requestdate": "", "requestmode": 1, "processnode": 1},
+        {"requestdate": "2026-03-04 11:59:60", "requestmode": 1, "processnode": 1},
     ]
     out = log_rows(spark, rows).select(streams.request_hour().alias("h")).collect()
-    assert [str(r.h) if r.h else None for r in out] == ["2026-03-04 11:00:00", "2026-03-04 11:00:00", None, None]
+    assert [str(r.h) if r.h else None for r in out] == ["2026-03-04 11:00:00", "2026-03-04 11:00:00", None, None, None]
 
 
 def test_batch_latency(spark):
