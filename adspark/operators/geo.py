@@ -133,6 +133,21 @@ def refresh_area_cache(
     not cached, get the sorted distinct nearby names joined by ',' ('' when
     none). Refreshing the result again changes nothing.
     """
+    return refresh_cache_with(cache, cells, lambda todo: nearby_areas(todo, areas, radius_m).select("geohash", "name"))
+
+
+def reply_names(replies: DataFrame) -> DataFrame:
+    """``(geohash, name)``: every non-empty area name of every stored geocoder reply."""
+    names = extract_areas(replies).select("geohash", F.explode("areas").alias("name"))
+    return names.where(F.col("name") != "")
+
+
+def refresh_cache_with(cache: DataFrame, cells: DataFrame, resolve) -> DataFrame:
+    """Fills missing and empty cache cells with ``resolve(cells) -> (geohash, name)``.
+
+    Each such cell gets its resolved names, distinct and sorted, joined by ','
+    ('' when none); non-empty entries stay unchanged.
+    """
     cache = cache.select("geohash", F.coalesce("areas", F.lit("")).alias("areas"))
     filled = cache.where(F.col("areas") != "")
     todo = (
@@ -141,7 +156,7 @@ def refresh_area_cache(
         .distinct()
         .join(filled.select("geohash"), "geohash", "left_anti")
     )
-    near = nearby_areas(todo, areas, radius_m)
-    names = near.groupBy("geohash").agg(F.array_join(F.sort_array(F.collect_set("name")), ",").alias("areas"))
+    found = resolve(todo).join(todo, "geohash", "left_semi")
+    names = found.groupBy("geohash").agg(F.array_join(F.sort_array(F.collect_set("name")), ",").alias("areas"))
     resolved = todo.join(names, "geohash", "left").select("geohash", F.coalesce("areas", F.lit("")).alias("areas"))
     return filled.unionByName(resolved)

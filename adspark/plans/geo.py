@@ -122,3 +122,31 @@ def area_tags_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = load_sides(spark, data_dir)
     sides = tags.TagSides(app_dict=sides.app_dict, stopwords=sides.stopwords, area_cache=refreshed)
     return tags.tag_counts(tags.event_tags(read_log_table(spark, data_dir, spread=True), sides, families=("area",)))
+
+
+REFRESH_AREA_CACHE_FROM_REPLIES_SQL = f"""
+with filled as (select geohash, areas from area_cache where areas <> ''),
+cells as (
+  select geohash from area_cache where areas = ''
+  union select geohash from ({GEOCELL_EVENT_COUNTS_SQL})
+  except select geohash from filled),
+names as (select geohash, unnest(areas) as name from ({GEOCODER_AREAS_SQL}))
+select geohash, areas from filled
+union all
+select cells.geohash, coalesce((select string_agg(distinct name, ',' order by name) from names
+                                where names.geohash = cells.geohash and name <> ''), '') from cells"""
+
+
+def refresh_area_cache_from_replies(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Fills missing or empty cache cells from the stored geocoder replies of each cell.
+
+    A cell's entry becomes all area names of all its replies, distinct and
+    sorted, joined by ',' ('' when none). Writes the refreshed cache and returns it.
+    """
+    cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
+    cache = dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache"))
+    replies = geo.reply_names(read_table(spark, data_dir, "geocoder_replies"))
+    refreshed = geo.refresh_cache_with(cache, cells, lambda todo: replies)
+    path = store_path or new_output_dir(spark, "area_cache_from_replies")
+    store.write_snapshot(refreshed, path)
+    return store.read_latest_snapshot(spark, path)

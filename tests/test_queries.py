@@ -45,7 +45,7 @@ JOBS = [
     ("geo", n)
     for n in (
         "geocell_event_counts geocoder_areas event_area_lookup nearby_business_areas refresh_area_cache "
-        "area_tags_after_refresh"
+        "refresh_area_cache_from_replies area_tags_after_refresh"
     ).split()
 ] + [
     ("exports", n)
