@@ -67,12 +67,17 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one smaller neighbour and that one is a root."""
-    multi_parent = e.groupBy("hi").count().where(F.col("count") > 1).select("hi")
-    # Deduplicated first, so a hub vertex is one row on this side, not one per edge.
-    children = e.select(F.col("hi").alias("v")).distinct()
-    roots_not_root = e.join(children, e["lo"] == F.col("v"), "left_semi").select("hi")
-    return multi_parent.unionByName(roots_not_root).limit(1).count() == 0
+    """True when every vertex has at most one smaller neighbour and that one is a root.
+
+    One grouped aggregate over both ends of every edge: per vertex, how many
+    parents it has (edges where it is ``hi``) and whether it is a parent.
+    """
+    ends = e.select(F.col("hi").alias("v"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        e.select(F.col("lo").alias("v"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_vertex = ends.groupBy("v").agg(F.sum("child").alias("parents"), F.max("parent").alias("is_parent"))
+    bad = per_vertex.where((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(
