@@ -148,3 +148,31 @@ def test_refresh_twice_changes_nothing(spark):
     a = sorted(tuple(r) for r in once.collect())
     assert a == sorted(tuple(r) for r in twice.collect())
     assert ("wx4g0c", "Kept") in a and ("s00000", "") in a
+
+
+def test_ids_with_equal_string_hashes_stay_apart(spark):
+    # "IMAa" and "IMBB" share a 32-bit string hash; labels are the ID strings themselves.
+    assert _components(spark, [("IMAa", "IMAa"), ("IMBB", "IMBB")]) == {"IMAa": "IMAa", "IMBB": "IMBB"}
+
+
+def _python_geohash(lon: float, lat: float) -> str:
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    x = min(math.floor((lon + 180) / 360 * 32768), 32767)
+    y = min(math.floor((lat + 90) / 180 * 32768), 32767)
+    bits = 0
+    for i in range(14, -1, -1):
+        bits = (bits << 2) | (((x >> i) & 1) << 1) | ((y >> i) & 1)
+    return "".join(alphabet[(bits >> (25 - 5 * j)) & 31] for j in range(6))
+
+
+def test_geohash_matches_a_bit_by_bit_encoder(spark):
+    rng = random.Random(11)
+    pts = [(rng.uniform(-180, 180), rng.uniform(-90, 90)) for _ in range(300)]
+    pts += [(180.0, 0.5), (-180.0, 0.5), (0.0, 90.0), (0.0, -90.0), (1e-9, 0.0), (-1e-9, -1e-9)]
+    df = spark.createDataFrame(pts, "lon double, lat double")
+    got = [(r.lon, r.lat, r.geohash) for r in with_geocell(df, F.col("lon"), F.col("lat")).collect()]
+    assert all(g == _python_geohash(lon, lat) for lon, lat, g in got)
+    from adspark.functions.geohash import with_cell_centre
+
+    centres = with_cell_centre(with_geocell(df, F.col("lon"), F.col("lat")), "geohash", "clon", "clat").collect()
+    assert all(_python_geohash(r.clon, r.clat) == r.geohash for r in centres)

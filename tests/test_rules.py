@@ -161,3 +161,12 @@ def test_drop_stopwords_keeps_repeats_of_other_words(spark):
     stop = spark.createDataFrame([("stop",)], "word string")
     got = sorted((r.word or "") for r in drop_stopwords(words, stop).collect())
     assert got == ["", "Stop", "x", "x"]
+
+
+def test_stored_lookup_leaves_unknown_apps_null(spark):
+    from adspark.operators import lookups
+
+    log = log_rows(spark, [{"appid": "app.u"}, {"appid": "app.k"}, {"appid": "app.e"}, {"appname": "Logged"}])
+    stored = spark.createDataFrame([("app.k", "Known"), ("app.e", "")], "appid string, appname string")
+    got = sorted((r.appname is None, r.appname or "") for r in lookups.fill_app_name_stored(log, stored).collect())
+    assert got == [(False, ""), (False, "Known"), (False, "Logged"), (True, "")]
