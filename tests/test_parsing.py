@@ -97,3 +97,28 @@ def test_region_report_json_export_caps_files_and_round_trips(spark, sf001, tmp_
     back = exports.kpi_by_region_json_export(spark, sf001, dst=path, max_files=3)
     assert exports.json_file_count(spark, path) <= 3
     assert spark_rows(back) == spark_rows(reports.kpi_by_region(spark, sf001))
+
+
+def test_convert_text_log_round_trips(spark, tmp_path):
+    src = tmp_path / "raw"
+    src.mkdir()
+    lines = [raw_line({"sessionid": f"s{i}", "requestmode": i % 3 + 1, "winprice": "6228.0"}) for i in range(50)]
+    lines += ["too,short", raw_line({"sessionid": "x", "adorderid": "7.9"}, 90)]
+    (src / "part-0.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    dst = str(tmp_path / "typed")
+    ingest.convert_log(spark, str(src), dst)
+    back = spark.read.parquet(dst)
+    assert back.count() == 51
+    assert back.where("sessionid = 'x'").first().adorderid == 0
+    assert back.agg(F.sum("winprice")).first()[0] == 50 * 6228.0
+    with pytest.raises(Exception):
+        ingest.convert_log(spark, str(src), dst)
+
+
+def test_dictionary_text_file_keeps_file_order(spark, tmp_path):
+    path = tmp_path / "dict.txt"
+    rows = [f"{i}\tName{i}\tcat\t1.0\tapp.{i % 7}" for i in range(200)]
+    path.write_text("\n".join(rows) + "\n", encoding="utf-8")
+    numbered = dictionaries.app_dict_lines_from_text(spark.read.text(str(path)))
+    d = {r.appid: r.appname for r in dictionaries.read_app_dict(numbered).collect()}
+    assert d == {f"app.{k}": f"Name{max(i for i in range(200) if i % 7 == k)}" for k in range(7)}
