@@ -51,7 +51,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     """
     mins = e.groupBy(F.col("hi").alias("v")).agg(F.min("lo").alias("m"))
     joined = e.join(mins, e["lo"] == mins["v"], "left")
-    return joined.select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    # One output row per input edge; repeats are removed by the small-star step that follows.
+    return joined.select("hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
