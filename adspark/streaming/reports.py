@@ -103,17 +103,56 @@ def run_update_stream(aggregated: DataFrame, stream_dir: str, name: str) -> None
         raise query.exception()
 
 
+def _latest_compaction(spark: SparkSession, stream_dir: str):
+    """The newest compacted view and the last batch it covers, or (None, -1)."""
+    try:
+        compacted = spark.read.parquet(f"{stream_dir}/compacted")
+    except AnalysisException:
+        return None, -1
+    upto = compacted.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return compacted.where(F.col("upto") == upto), upto
+
+
 def current_view(spark: SparkSession, stream_dir: str, keys: list[str], template: DataFrame) -> DataFrame:
-    """The latest row per key over all appended batches; empty before the first batch."""
+    """The latest row per key: the newest compacted view overlaid by every later batch.
+
+    Batches at or below the compaction point are pruned by partition and never read.
+    Empty before the first batch.
+    """
     values = [c for c in template.columns if c not in keys]
+    base, upto = _latest_compaction(spark, stream_dir)
+    parts = []
+    if base is not None:
+        parts.append(base.select(*keys, *values, F.col("upto").alias("batch_id")))
     try:
         rows = spark.read.parquet(f"{stream_dir}/table")
+        parts.append(rows.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id"))
     except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], template.schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_stream(spark: SparkSession, stream_dir: str, keys: list[str], template: DataFrame) -> int:
+    """Writes the current view as ``compacted/upto=<last batch>/run=<id>``; returns that batch id.
+
+    Later views start from it instead of re-reading every batch. Nothing is
+    deleted; compacting twice at the same point writes the same rows again.
+    """
+    try:
+        last = spark.read.parquet(f"{stream_dir}/table").agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return -1
+    view = current_view(spark, stream_dir, keys, template)
+    view.write.mode("errorifexists").parquet(f"{stream_dir}/compacted/upto={last}/run={run_id()}")
+    return last
+
+
 def _run(spark, name, source, stream_dir, aggregated, keys):
     stream_dir = stream_dir or default_stream_dir(spark, name, source, aggregated.schema.simpleString())
     run_update_stream(aggregated, stream_dir, name)

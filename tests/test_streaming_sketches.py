@@ -38,9 +38,13 @@ def test_stream_resumes_without_double_counting(spark, sf0001, tmp_path):
         streams.run_update_stream(agg, stream_dir, "resume_test")
         return streams.current_view(spark, stream_dir, ["provincename", "cityname"], agg)
 
+    keys = ["provincename", "cityname"]
     for p in parts[:2]:
         os.rename(p, source / os.path.basename(p))
-    run()
+    first = run()
+    template = first
+    assert streams.compact_stream(spark, stream_dir, keys, template) >= 0
+    assert spark_rows(streams.current_view(spark, stream_dir, keys, template)) == spark_rows(first)
     for p in parts[2:]:
         os.rename(p, source / os.path.basename(p))
     resumed = run()
@@ -48,6 +52,9 @@ def test_stream_resumes_without_double_counting(spark, sf0001, tmp_path):
     want = spark_rows(kpi.kpi_by_region(spark.read.parquet(os.path.join(sf0001, "ad_events.parquet"))))
     assert spark_rows(resumed) == want
     assert spark_rows(again) == want
+    streams.compact_stream(spark, stream_dir, keys, template)
+    streams.compact_stream(spark, stream_dir, keys, template)
+    assert spark_rows(streams.current_view(spark, stream_dir, keys, template)) == want
 
 
 def test_hourly_stream_reads_both_time_forms(spark, tmp_path):
