@@ -47,6 +47,34 @@ def kpi_report(
     return log.groupBy(*[key_column(c, null_as_empty) for c in by]).agg(*aggs)
 
 
+def kpi_by_app_name(log: DataFrame, app_dict: DataFrame, rules: KpiRules | str = BID_FLAG, other: str | None = None) -> DataFrame:
+    """The nine measures per display app name: the logged name, else the dictionary's, else ``other``.
+
+    Measures are first aggregated per (appid, appname) on the log, so only
+    those groups meet the dictionary, whatever its size, and a hot app is one
+    partial row per task. Counts and raw price sums add up exactly; spend and
+    cost are divided by 1000 once, after the last sum. ``other=None`` leaves
+    unknown apps in a null group.
+    """
+    r = rules_for(rules)
+    counts = [F.count_if(cond).alias(name) for name, cond in measure_conditions(r).items()]
+    raw = log.groupBy(text("appid").alias("appid"), text("appname").alias("appname")).agg(
+        *counts,
+        F.coalesce(F.sum(F.when(r.paid(), F.col("winprice"))), F.lit(0.0)).alias("_winprice"),
+        F.coalesce(F.sum(F.when(r.paid(), F.col("adpayment"))), F.lit(0.0)).alias("_adpayment"),
+    )
+    d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
+    joined = raw.join(d, F.col("appid") == F.col("_dict_appid"), "left")
+    looked_up = F.col("_dict_name") if other is None else F.coalesce("_dict_name", F.lit(other))
+    name = F.when(F.col("appname") != "", F.col("appname")).otherwise(looked_up)
+    count_names = list(measure_conditions(r))
+    return joined.groupBy(name.alias("appname")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in count_names],
+        (F.sum("_winprice") / 1000.0).alias("spend"),
+        (F.sum("_adpayment") / 1000.0).alias("cost"),
+    )
+
+
 def region_counts(log: DataFrame) -> DataFrame:
     """Events per province and city."""
     return log.groupBy(key_column("provincename"), key_column("cityname")).agg(F.count(F.lit(1)).alias("ct"))

@@ -32,9 +32,18 @@ def test_tagging_scans_the_log_once_without_python(spark, sf001):
     assert not any(n in p for n in PYTHON_NODES)
 
 
-def test_app_dictionary_is_broadcast(spark, sf001):
+def test_app_report_joins_the_dictionary_after_aggregating(spark, sf001):
     p = plan(lookups.kpi_by_app(spark, sf001))
-    assert "BroadcastHashJoin" in p
+    lines = p.splitlines()
+    join = next(i for i, line in enumerate(lines) if "HashJoin" in line)
+    below = "\n".join(lines[join:])
+    assert "HashAggregate" in below and p.count("ad_events.parquet") == 1
+
+
+def test_tagging_broadcasts_small_lookups(spark, sf001):
+    p = plan(tagging.event_tag_counts(spark, sf001))
+    joins = [line for line in p.splitlines() if re.match(r"^\(\d+\) BroadcastHashJoin", line)]
+    assert len(joins) == 3
 
 
 def test_identity_jobs_have_no_python_nodes(spark, sf001):

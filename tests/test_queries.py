@@ -72,3 +72,20 @@ def test_matches_duckdb_sf001(spark, sf001, module, name, tmp_path):
 def test_matches_duckdb_odd(spark, odd, module, name, tmp_path):
     df, sql = _run(spark, odd, module, name, tmp_path)
     assert_same_rows(df, duck(odd), sql)
+
+
+LOOKUP_JOBS = [
+    ("tagging", n)
+    for n in "app_tag_counts area_tag_counts event_tag_counts daily_user_profiles profile_lines".split()
+] + [("identity", "identity_vertices"), ("identity", "identity_profiles"), ("geo", "area_tags_after_refresh")]
+
+
+@pytest.mark.parametrize("module,name", LOOKUP_JOBS, ids=[n for _, n in LOOKUP_JOBS])
+def test_large_lookup_path_matches_duckdb(spark, odd, module, name, tmp_path):
+    """With lookups above the broadcast bound, tags come from pre-aggregated counts; results are equal."""
+    spark.conf.set("adspark.broadcast.maxRows", "0")
+    try:
+        df, sql = _run(spark, odd, module, name, tmp_path)
+        assert_same_rows(df, duck(odd), sql)
+    finally:
+        spark.conf.unset("adspark.broadcast.maxRows")
