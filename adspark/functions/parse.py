@@ -30,7 +30,7 @@ def parse_double(col: str | Column, numeric: str = "decimal") -> Column:
 
     ``numeric='decimal'`` accepts finite decimal and exponent forms.
     ``numeric='integer_only'`` accepts only whole numbers, so ``7.9`` and even
-    ``6228.0`` read as 0; it reproduces the historic parser for comparisons.
+    ``6228.0`` read as 0, for comparing with logs typed by a whole-number reader.
     """
     c = F.col(col) if isinstance(col, str) else col
     if numeric == "integer_only":

@@ -8,7 +8,7 @@ from adspark.operators import kpi
 from adspark.session import new_output_dir
 from adspark.sources.tables import read_log_table
 
-# DuckDB fragments shared by the reference SQL below.
+# DuckDB fragments shared by the check SQL below.
 _BILLED = "iseffective = 1 and isbilling = 1"
 _WIN_PAID = f"{_BILLED} and iswin = 1"
 _BID_PAID = f"{_BILLED} and isbid = 1 and adorderid <> 0"

@@ -1,4 +1,4 @@
-"""DuckDB fragments shared by the reference SQL of the jobs.
+"""DuckDB fragments shared by the check SQL of the jobs.
 
 They restate the row rules of the jobs in DuckDB so each job can be checked
 against an independent engine over the same tables.

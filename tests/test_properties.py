@@ -65,7 +65,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
 
 
 def test_sample_row_tags(spark):
-    # The one complete row of the original job's sample output; device IDs are made up for the test.
+    # A complete sample event with known tags; its device IDs are made up for the test.
     row = {
         "requestmode": 2, "processnode": 2, "iseffective": 0, "isbilling": 1, "isbid": 1, "iswin": 0,
         "adorderid": 0, "adspacetype": 2, "adspacetypename": "插屏", "appname": "马上赚钱",

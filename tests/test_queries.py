@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement agrees with DuckDB over the same tables.
+"""Every job with a DuckDB check statement agrees with DuckDB over the same tables.
 
 Runs on the sf0.01 tables and on the small odd copy with nulls, repeated
 rows and repeated keys.
