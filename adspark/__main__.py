@@ -2,6 +2,8 @@
 
     python -m adspark kpi_by_region /data/adlog --out /data/reports/kpi_by_region
     python -m adspark event_tag_counts /data/adlog --show 20
+    python -m adspark adhoc_sql_over_log /data/adlog --param "sql=select count(*) from log" --show 1
+    python -m adspark daily_user_profiles /data/adlog --param day=2026-03-08 --out /data/profiles/rows
     python -m adspark --list
 
 Results go to ``--out`` as Parquet (or JSON with ``--format json``); with
@@ -26,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, metavar="N", help="print the first N rows instead of writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="job parameter, e.g. day=2026-03-08")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
 
@@ -36,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job, a data folder, and --out or --show")
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"adspark-{args.job}", master=args.master, conf=conf)
-    result = job(args.job)(spark, args.data_dir)
+    params = dict(item.split("=", 1) for item in args.param)
+    result = job(args.job)(spark, args.data_dir, **params)
     if args.show:
         result.show(args.show, truncate=False)
     else:

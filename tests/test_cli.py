@@ -24,3 +24,14 @@ def test_cli_writes_a_report(sf0001, tmp_path):
     done = subprocess.run(cmd, cwd=REPO, capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(name.endswith(".parquet") for name in os.listdir(out))
+
+
+def test_cli_passes_job_parameters(sf0001, tmp_path):
+    out = tmp_path / "adhoc"
+    cmd = [sys.executable, "-m", "adspark", "adhoc_sql_over_log", sf0001, "--out", str(out), "--format", "json",
+           "--param", "sql=select count(*) as n from log", "--master", "local[2]",
+           "--conf", f"adspark.output.dir={tmp_path / 'store'}"]
+    done = subprocess.run(cmd, cwd=REPO, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    text = "".join(p.read_text() for p in out.glob("*.json"))
+    assert '"n":1000' in text
