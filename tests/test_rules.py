@@ -170,3 +170,32 @@ def test_stored_lookup_leaves_unknown_apps_null(spark):
     stored = spark.createDataFrame([("app.k", "Known"), ("app.e", "")], "appid string, appname string")
     got = sorted((r.appname is None, r.appname or "") for r in lookups.fill_app_name_stored(log, stored).collect())
     assert got == [(False, ""), (False, "Known"), (False, "Logged"), (True, "")]
+
+
+def test_per_event_measures_sum_to_the_report(spark, odd):
+    import os
+
+    log = spark.read.parquet(os.path.join(odd, "ad_events.parquet"))
+    for rules in ("win_flag", "bid_flag"):
+        per_event = kpi.with_kpis(log, rules).agg(*[F.sum(m).alias(m) for m in
+                                                    ("raw_requests", "wins", "clicks", "spend", "cost")]).first()
+        report = kpi.kpi_report(log, [], rules).first()
+        for m in ("raw_requests", "wins", "clicks"):
+            assert per_event[m] == report[m]
+        for m in ("spend", "cost"):
+            assert abs(per_event[m] - report[m]) < 1e-6
+
+
+def test_extra_tag_columns_are_emitted(spark):
+    sides = TagSides(stopwords=spark.createDataFrame([], "word string"))
+    extra = F.array(F.struct(F.lit("EXTRA").alias("tag"), F.lit(None).cast("string").alias("kw"),
+                             F.lit(1).cast("long").alias("weight")))
+    rows = [{"imei": "d", "client": 1}, {"imei": "e", "client": 2}]
+    out = tags.tag_counts(tags.event_tags(log_rows(spark, rows), sides, families=("os",), extra=(extra,)))
+    assert {r.tag: r.weight for r in out.collect()} == {"EXTRA": 2, "1Android D00010001": 1, "2 IOS D00010002": 1}
+
+
+def test_preview_is_ordered(spark):
+    df = spark.createDataFrame([(i, f"k{i % 3}") for i in range(30)], "v int, k string")
+    got = [r.v for r in kpi.preview(df, 5, [F.col("v").desc()]).collect()]
+    assert got == [29, 28, 27, 26, 25]
