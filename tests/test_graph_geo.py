@@ -176,3 +176,11 @@ def test_geohash_matches_a_bit_by_bit_encoder(spark):
 
     centres = with_cell_centre(with_geocell(df, F.col("lon"), F.col("lat")), "geohash", "clon", "clat").collect()
     assert all(_python_geohash(r.clon, r.clat) == r.geohash for r in centres)
+
+
+def test_hub_vertex_with_thousands_of_neighbours(spark):
+    # A placeholder ID shared by many devices: one hub linked to 3,000 leaves, plus unrelated parts.
+    leaves = [f"L{i:05d}" for i in range(3000)]
+    edges = [("H", leaf) for leaf in leaves] + [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(200)] + [("x", "y")]
+    vertices = ["H", *leaves, *[f"c{i:03d}" for i in range(201)], "x", "y", "alone"]
+    assert _components(spark, edges, ["alone"]) == _union_find(edges, vertices)
