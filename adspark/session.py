@@ -9,8 +9,10 @@ session without a checkpoint folder gets a fresh temporary one.
 from __future__ import annotations
 
 import datetime as _dt
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +72,16 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/adspark"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Gives executors a copy of this package, for jobs with Python functions; once per Spark context."""
+    sc = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    if getattr(sc, "_shipped_package", None) != package.name and package.is_dir():
+        target = Path(tempfile.mkdtemp(prefix=f"{package.name}-code-")) / package.name
+        sc.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+        sc._shipped_package = package.name
+
+
 def run_id() -> str:
     """A sortable, unique name for one write: UTC time then a random suffix."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
