@@ -16,8 +16,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _codes = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * U(2) + U(1)
 _codes[65:91] = _codes[97:123]
-_space = np.zeros(256, bool)
-_space[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -36,57 +36,61 @@ def _powers(base: int, n: int) -> np.ndarray:
 _up, _down = _powers(_BASE, CHUNK + 1), _powers(_INVERSE, CHUNK + 1)
 
 
-def _chunk_words(data: np.ndarray, space: np.ndarray) -> np.ndarray:
+def _chunk_words(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(data)
     up, down = (_up, _down) if n <= CHUNK else (_powers(_BASE, n), _powers(_INVERSE, n))
     edge = np.empty(n + 1, bool)
-    edge[0], edge[n] = not space[0], not space[-1]
-    np.not_equal(space[1:], space[:-1], out=edge[1:n])
+    edge[0], edge[n] = not gap[0], not gap[-1]
+    np.not_equal(gap[1:], gap[:-1], out=edge[1:n])
     at = np.flatnonzero(edge)
     start, end = at[::2], at[1::2]
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_codes[data] * up[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start], 1)
+    return mix((sums[end] - sums[start]) * down[start], 1), start, end
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word of a text given as UTF-8 bytes, in text order.
+def words(data: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash, the start and the end of each word of a text given as UTF-8 bytes.
 
-    Long texts go in chunks cut at white space, so memory beyond the text's
-    own size stays fixed unless a single word is longer than a chunk.
+    ``gaps`` says of each byte whether it separates words. Long texts go in
+    chunks cut at gaps, so memory beyond the text's own size stays fixed
+    unless a single word is longer than a chunk.
     """
     parts, at, n = [], 0, len(data)
     while at < n:
         end = min(at + CHUNK, n)
-        space = _space[data[at:end]]
-        while end < n and not space[-1]:
-            cut = np.flatnonzero(space)
+        gap = gaps[data[at:end]]
+        while end < n and not gap[-1]:
+            cut = np.flatnonzero(gap)
             if len(cut):
-                space = space[: cut[-1] + 1]
-                end = at + len(space)
+                gap = gap[: cut[-1] + 1]
+                end = at + len(gap)
             else:
-                end = min(end + CHUNK, n)
-                space = _space[data[at:end]]
-        parts.append(_chunk_words(data[at:end], space))
+                end = min(at + 2 * (end - at), n)
+                gap = gaps[data[at:end]]
+        found, start, stop = _chunk_words(data[at:end], gap)
+        parts.append((found, start + at, stop + at))
         at = end
-    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+    if len(parts) == 1:
+        return parts[0]
+    return tuple(np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, np.int64 if i else np.uint64) for i in range(3))
 
 
-def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` words; none when there are fewer words."""
-    n = len(words) - width + 1
+    n = len(hashes) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = words[:n].copy()
+    out = hashes[:n].copy()
     for i in range(1, width):
-        out = out * U(_BASE) + words[i : n + i]
+        out = out * U(_BASE) + hashes[i : n + i]
     return mix(out, 3)
 
 
 def shingle_set(data: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct shingle hashes; a text of fewer than ``width`` words is one shingle."""
-    words = word_hashes(data)
-    out = window_hashes(words, min(width, len(words)) if len(words) else width)
+    hashes = words(data)[0]
+    out = window_hashes(hashes, min(width, len(hashes)) or width)
     out.sort()
     return out[np.r_[True, out[1:] != out[:-1]]] if len(out) else out
 
