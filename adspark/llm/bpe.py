@@ -129,8 +129,10 @@ class BytePairCoder:
         return text.decode("utf-8", "replace")
 
 
-#: One coder per worker process and vocabulary; its memory of words serves later tasks too.
-coder = functools.lru_cache(maxsize=2)(BytePairCoder)
+@functools.lru_cache(maxsize=2)
+def coder(spec: str) -> BytePairCoder:
+    """One coder per worker process and vocabulary; its memory of words serves later tasks too."""
+    return BytePairCoder(spec)
 
 
 def _append(df: DataFrame, name: str, kind: str, make) -> DataFrame:

@@ -86,7 +86,10 @@ class LibraryEncoder:
         return out
 
 
-encoder = functools.lru_cache(maxsize=2)(LibraryEncoder)
+@functools.lru_cache(maxsize=2)
+def encoder(spec: str) -> LibraryEncoder:
+    """One encoder per worker process and tokenizer."""
+    return LibraryEncoder(spec)
 
 
 class ArchiveWriter:
