@@ -22,6 +22,7 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -30,10 +31,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm.pieces import Remembered, pieces
+from adspark.llm.pieces import pieces
 from adspark.session import checkpoint_root, ship_package
 
 FRAME_BYTES = 1 << 20
+#: Pieces of text whose IDs a worker process remembers, about 250 bytes each.
+REMEMBERED = 1_200_000
 DIRECTORY_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 FILES = "file string, first_id bigint, docs bigint, tokens bigint"
 DIRECTORY = np.dtype([("id", "<i8"), ("valid", "u1"), ("n", "<u8")])
@@ -63,27 +66,42 @@ class LibraryEncoder:
         spaced = any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         #: Other kinds of tokenizer may join text across spaces, and get whole texts.
         self.by_piece = byte_level and not spec["normalizer"] and not spaced
-        self.after_space = Remembered(lambda piece: self._ids([" " + piece])[0])
+        self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._ids(texts)
-        known, out = self.after_space, []
-        for text in texts:
-            parts = pieces(text)
-            ids = self._ids(next(parts))
+        cut = [pieces(text) for text in texts]
+        out = [[ids] for ids in self._ids([next(parts)[0] for parts in cut])]
+        waiting, size = [], 0
+        for ids, parts in zip(out, cut, strict=True):
             for part in parts:
-                new = list(set(part).difference(known))
-                if len(known) + len(new) > known.most:
-                    known.clear()
-                    new = list(set(part))
-                known.update(zip(new, self._ids([" " + p for p in new]), strict=True))
-                ids.append(b"".join(map(known.__getitem__, part)))
-            out.append(b"".join(ids))
-        return out
+                waiting.append((ids, part))
+                size += len(part)
+                if size > 500_000:
+                    self._look_up(waiting)
+                    waiting, size = [], 0
+        self._look_up(waiting)
+        return [b"".join(ids) for ids in out]
+
+    def _look_up(self, waiting: list[tuple[list[bytes], list[str]]]) -> None:
+        """Appends the IDs of each list of pieces; the library gets all new pieces at once."""
+        known, used = self.known, set().union(*(part for _, part in waiting))
+        new = [p for p in used if p not in known]
+        if len(known) + 2 * len(new) > REMEMBERED:
+            known.clear()
+            new = list(used)
+        # A single mark after a letter is a token of its own, so only the word before it is encoded.
+        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
+        plain = list({p[:-1] for p in marked if p[:-1] not in known}.union(new).difference(marked))
+        known.update(zip(plain, self._ids([" " + p for p in plain]), strict=True))
+        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        for ids, part in waiting:
+            ids.append(b"".join(map(known.__getitem__, part)))
 
 
 @functools.lru_cache(maxsize=2)
