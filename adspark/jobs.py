@@ -23,6 +23,8 @@ JOB_NAMES = (
     "ingest_log_to_parquet region_counts_json_export region_counts_to_jdbc kpi_by_region_json_export "
     "batch_latency distinct_devices_by_region approx_distinct_devices_by_region approx_distinct_users_by_app "
     "win_price_quantiles_by_province "
+    "tag_audience_sizes device_id_sharing upsert_identity_profile_rows kpi_by_region_json_partitioned "
+    "reach_and_frequency_by_advertiser "
     "streaming_kpi_by_region streaming_hourly_kpis streaming_user_profiles"
 ).split()
 

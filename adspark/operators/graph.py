@@ -6,9 +6,9 @@ the same sets with at most five edges per event.
 
 Components are found with the alternating large-star / small-star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014).
-Each round is a few grouped minimums and joins, so a hub vertex with a huge
-degree is a skewed join key that adaptive execution splits, never a list held
-by one task. Every round's edges are checkpointed to the shared checkpoint
+Each round is a few grouped minimums and joins. The minimums are checkpointed
+before they are joined: adaptive execution splits a hub vertex's rows only when
+neither side of the join is a grouped aggregate. Every round's edges are checkpointed to the shared checkpoint
 folder, so lineage stays short and a lost executor recomputes one round.
 Labels are the smallest ID string of each component.
 """
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from adspark.operators.tags import TagSides, event_tags, identified_events, with_device_ids
 from adspark.session import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def identity_edges(log: DataFrame) -> DataFrame:
     """``(src, dst)``: each identified event's first ID linked to each of its IDs, itself included."""
@@ -49,7 +47,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     For an edge (hi, lo) the output is (hi, m(lo)) with m(v) the smallest of v
     and its smaller neighbours.
     """
-    mins = e.groupBy(F.col("hi").alias("v")).agg(F.min("lo").alias("m"))
+    mins = e.groupBy(F.col("hi").alias("v")).agg(F.min("lo").alias("m")).checkpoint()
     joined = e.join(mins, e["lo"] == mins["v"], "left")
     # One output row per input edge; repeats are removed by the small-star step that follows.
     return joined.select("hi", F.coalesce("m", "lo").alias("lo"))
@@ -61,7 +59,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     For a vertex v with smaller neighbours S and m = min(S), each edge (v, u)
     becomes (u, m) when u != m and (v, m) when u == m.
     """
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    mins = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     joined = e.join(mins, "hi")
     new_hi = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
     return joined.select(new_hi.alias("hi"), F.col("m").alias("lo")).distinct()
@@ -82,12 +80,11 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS
+    edges: DataFrame, vertices: DataFrame | None = None, src: str = "src", dst: str = "dst"
 ) -> DataFrame:
     """``(id, component)`` for every vertex, component = smallest ID reachable ignoring direction.
 
-    ``vertices`` (column ``id``) adds vertices without edges to the edges' ends. Raises instead of returning partial labels
-    when ``max_rounds`` pass without convergence.
+    ``vertices`` (column ``id``) adds vertices without edges to the edges' ends.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -96,14 +93,10 @@ def connected_components(
         ends = ends.unionByName(vertices.select("id"))
     vertices = ends.distinct()
     e = _oriented(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    while not _is_star_forest(e):
+        e = _small_star(_large_star(e).checkpoint()).checkpoint()
     parent = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
-    return vertices.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return vertices.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component")).checkpoint()
 
 
 def attach_component(rows: DataFrame, labels: DataFrame, id_col: str = "id") -> DataFrame:
@@ -122,7 +115,7 @@ def component_member_rows(labels: DataFrame) -> DataFrame:
     Members stay rows rather than one list per component: a placeholder ID
     shared by many devices makes one component hold a large share of all IDs.
     """
-    return labels.join(component_sizes(labels), "component").select("component", "id", "size")
+    return labels.join(component_sizes(labels).checkpoint(), "component").select("component", "id", "size")
 
 
 def component_size_histogram(labels: DataFrame) -> DataFrame:
@@ -130,13 +123,37 @@ def component_size_histogram(labels: DataFrame) -> DataFrame:
     return component_sizes(labels).groupBy("size").agg(F.count(F.lit(1)).alias("components"))
 
 
-def identity_profiles(log: DataFrame, sides: TagSides) -> DataFrame:
+def identity_profiles(log: DataFrame, sides: TagSides, labels: DataFrame | None = None) -> DataFrame:
     """``(component, tag, weight)``: tag weights per identity, member IDs at weight 0.
 
     Tags are first summed per (first ID, tag), then moved to the first ID's
-    component and summed again; each event counts once.
+    component and summed again; each event counts once. ``labels`` are the
+    log's components where the caller has them.
     """
-    labels = connected_components(identity_edges(log))
+    labels = connected_components(identity_edges(log)) if labels is None else labels
     vertices = identity_vertices(log, sides)
     joined = attach_component(vertices, labels, "id")
     return joined.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
+
+
+def tag_audience_sizes(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(tag, identities, devices, weight)``: identities with each tag, their device IDs and the tag's weight."""
+    tagged = profiles.where("weight > 0").join(component_sizes(labels).checkpoint(), "component")
+    return tagged.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("identities"), F.sum("size").alias("devices"), F.sum("weight").alias("weight")
+    )
+
+
+def device_id_sharing(log: DataFrame) -> DataFrame:
+    """``(id, events, linked_ids, max_per_kind)``: how many other IDs appear with each ID, at most of one kind.
+
+    An event has at most one ID of each kind, so more than one linked ID of a
+    kind means that devices share the ID.
+    """
+    sets = with_device_ids(identified_events(log)).groupBy("ids").agg(F.count(F.lit(1)).alias("events"))
+    rows = sets.select("ids", "events", F.explode("ids").alias("id"))
+    events = rows.groupBy("id").agg(F.sum("events").alias("events"))
+    pairs = rows.select("id", F.explode("ids").alias("other")).where("id != other").distinct()
+    kinds = pairs.groupBy("id", F.substring_index("other", ":", 1).alias("kind")).agg(F.count(F.lit(1)).alias("n"))
+    linked = kinds.groupBy("id").agg(F.sum("n").alias("linked_ids"), F.max("n").alias("max_per_kind"))
+    return events.join(linked, "id", "left").na.fill(0, ["linked_ids", "max_per_kind"])

@@ -1,6 +1,6 @@
 """Distinct counts and quantiles per group, exact and approximate.
 
-The approximate versions use Spark's mergeable sketches (HyperLogLog++ for
+The approximate versions use Spark's mergeable sketches (HyperLogLog for
 distinct counts, Greenwald-Khanna summaries for quantiles): each task builds
 a small sketch per group and only sketches are shuffled, so a hot group costs
 one sketch per task instead of all its values in one place.
@@ -15,9 +15,8 @@ from adspark.functions.kpi import WIN_FLAG
 from adspark.functions.parse import text
 from adspark.operators.tags import identified_events, with_device_ids, with_user_key
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps any
-# group within 5% by a wide margin.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a full sketch's registers: 14 gives a standard error of 0.8%. Small groups keep small sketches.
+SKETCH_LG_SIZE = 14
 # Quantile summary accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -39,16 +38,16 @@ def distinct_devices_by_region(log: DataFrame) -> DataFrame:
     return pairs.groupBy("provincename", "cityname").agg(F.count(F.lit(1)).alias("devices"))
 
 
-def approx_distinct_devices_by_region(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_devices_by_region(log: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
     return _region_devices(log).groupBy("provincename", "cityname").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("devices_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(lg_size))).cast("double").alias("devices_est")
     )
 
 
-def approx_distinct_users_by_app(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_by_app(log: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
     events = with_user_key(identified_events(log))
     return events.groupBy(text("appid").alias("appid")).agg(
-        F.approx_count_distinct("user_key", rsd).cast("double").alias("users_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_key", F.lit(lg_size))).cast("double").alias("users_est")
     )
 
 

@@ -51,19 +51,6 @@ class TagSides:
     area_cache: DataFrame | None = None
 
 
-MAX_BROADCAST_ROWS_CONF = "adspark.broadcast.maxRows"
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when ``df`` has at most ``adspark.broadcast.maxRows`` rows (default one million).
-
-    Counting stops one row past the bound, so a large table is not read in full.
-    """
-    bound = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    return df.limit(bound + 1).count() <= bound
-
-
 def _one(tag: Column, weight: int = 1) -> Column:
     return F.array(F.struct(tag.alias("tag"), _no_kw().alias("kw"), F.lit(weight).cast("long").alias("weight")))
 
@@ -202,31 +189,6 @@ def with_areas(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     return cells.join(c, F.col("_geohash") == F.col("_cache_geohash"), "left").drop("_cache_geohash", "_geohash")
 
 
-def _app_tags_preaggregated(events: DataFrame, app_dict: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """App tags from counts per (keep, appid, appname): only these meet the dictionary."""
-    emitting = events.where((text("appname") != "") | (text("appid") != ""))
-    counted = emitting.groupBy(*keep, text("appid").alias("appid"), text("appname").alias("appname")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
-    joined = with_app_dict_name(counted, app_dict)
-    name = F.when(F.col("appname") != "", F.col("appname")).otherwise(F.coalesce("_dict_name", F.lit(OTHER_APP)))
-    return joined.select(*keep, F.concat(F.lit("APP"), name).alias("tag"), "weight")
-
-
-def _area_tags_preaggregated(events: DataFrame, area_cache: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Area tags from counts per (keep, geocell): only these meet the cache."""
-    cells = with_geocell(events, "_geohash")
-    counted = cells.groupBy(*keep, "_geohash").agg(
-        F.count(F.lit(1)).alias("weight"), F.count("_geohash").alias("_located")
-    )
-    # Filtering on a computed count, and joining null-safely, keeps the optimizer
-    # from pushing copies of the geocell expression into the scan.
-    counted = counted.where(F.col("_located") > 0)
-    c = area_cache.select(F.col("geohash").alias("_cache_geohash"), F.col("areas").alias("_areas"))
-    joined = counted.join(c, counted["_geohash"].eqNullSafe(c["_cache_geohash"]))
-    return joined.select(*keep, F.explode(split_areas("_areas")).alias("tag"), "weight")
-
-
 def event_tags(
     log: DataFrame,
     sides: TagSides,
@@ -240,45 +202,24 @@ def event_tags(
     ``with_ids`` adds the event's device IDs as weight-0 tags; ``extra`` takes
     more ``array<struct<tag, kw, weight>>`` columns to emit as well.
 
-    With lookup tables under the broadcast bound, all families are one
-    projection exploded once, the lookups broadcast. A larger app dictionary
-    or area cache is joined instead to counts pre-aggregated per (``keep``,
-    lookup key); those rows carry the count as ``weight``, so sums of weight
-    are the same either way and the log is never shuffled for a lookup.
+    All families are one projection exploded once. The lookups are plain left
+    joins, which Spark broadcasts when the table is small enough.
     """
     events = identified_events(log)
     if with_ids and "ids" not in events.columns:
         events = with_device_ids(events)
-    branches = []
-    inline = [f for f in families if f not in ("app", "area")]
     if "app" in families:
-        if fits_broadcast(sides.app_dict):
-            events_in = with_app_dict_name(events, F.broadcast(sides.app_dict))
-            inline.append("app")
-        else:
-            events_in = events
-            branches.append(_app_tags_preaggregated(events, sides.app_dict, keep))
-    else:
-        events_in = events
+        events = with_app_dict_name(events, sides.app_dict)
     if "area" in families:
-        if fits_broadcast(sides.area_cache):
-            events_in = with_areas(events_in, F.broadcast(sides.area_cache))
-            inline.append("area")
-        else:
-            branches.append(_area_tags_preaggregated(events, sides.area_cache, keep))
-    parts = [_FAMILY_EXPR[f]() for f in inline] + list(extra)
+        events = with_areas(events, sides.area_cache)
+    parts = [_FAMILY_EXPR[f]() for f in families] + list(extra)
     if with_ids:
         parts.append(id_tags("ids"))
-    if parts:
-        exploded = events_in.select(*keep, F.explode(F.concat(*parts)).alias("_t"))
-        exploded = exploded.select(*keep, "_t.tag", "_t.kw", "_t.weight").where(F.col("tag").isNotNull())
-        if "keyword" in inline:
-            exploded = drop_stopwords(exploded, sides.stopwords, "kw")
-        branches.insert(0, exploded.drop("kw"))
-    result = branches[0]
-    for b in branches[1:]:
-        result = result.unionByName(b)
-    return result
+    exploded = events.select(*keep, F.explode(F.concat(*parts)).alias("_t"))
+    exploded = exploded.select(*keep, "_t.tag", "_t.kw", "_t.weight").where(F.col("tag").isNotNull())
+    if "keyword" in families:
+        exploded = drop_stopwords(exploded, sides.stopwords, "kw")
+    return exploded.drop("kw")
 
 
 def tag_counts(tags: DataFrame) -> DataFrame:

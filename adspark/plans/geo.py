@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adspark.operators import geo, tags
 from adspark.plans.sql_fragments import GEOHASH_OF_EVENT_SQL, IDENTIFIED_SQL, decode_sql
 from adspark.plans.tagging import load_sides
-from adspark.session import new_output_dir
+from adspark.session import store_dir
 from adspark.sources import dictionaries, store
 from adspark.sources.tables import read_log_table, read_table
 
@@ -95,16 +95,22 @@ select cells.geohash, coalesce((select string_agg(distinct name, ',' order by na
                                 where near.geohash = cells.geohash), '') from cells"""
 
 
-def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_area_cache(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The cache as last stored at ``path``, before the first write the input table."""
+    stored = store.read_latest_snapshot(spark, path)
+    return dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache")) if stored is None else stored
+
+
+def refreshed_area_cache(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
-    cache = dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache"))
+    cache = stored_area_cache(spark, data_dir, path)
     return geo.refresh_area_cache(cache, cells, read_table(spark, data_dir, "business_areas"))
 
 
 def refresh_area_cache(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Fills missing or empty cache cells from nearby areas, writes the refreshed cache, returns it."""
-    path = store_path or new_output_dir(spark, "area_cache")
-    store.write_snapshot(refreshed_area_cache(spark, data_dir), path)
+    path = store_path or store_dir(spark, "area_cache", data_dir)
+    store.write_snapshot(refreshed_area_cache(spark, data_dir, path), path)
     return store.read_latest_snapshot(spark, path)
 
 
@@ -143,10 +149,10 @@ def refresh_area_cache_from_replies(spark: SparkSession, data_dir: str, store_pa
     A cell's entry becomes all area names of all its replies, distinct and
     sorted, joined by ',' ('' when none). Writes the refreshed cache and returns it.
     """
+    path = store_path or store_dir(spark, "area_cache_from_replies", data_dir)
     cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
-    cache = dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache"))
+    cache = stored_area_cache(spark, data_dir, path)
     replies = geo.reply_names(read_table(spark, data_dir, "geocoder_replies"))
     refreshed = geo.refresh_cache_with(cache, cells, lambda todo: replies)
-    path = store_path or new_output_dir(spark, "area_cache_from_replies")
     store.write_snapshot(refreshed, path)
     return store.read_latest_snapshot(spark, path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adspark.operators import graph
 from adspark.plans.sql_fragments import DEVICE_IDS_SQL, EVENT_TAGS_SQL, IDENTIFIED_SQL
-from adspark.plans.tagging import load_sides
-from adspark.sources.tables import read_log_table
+from adspark.plans.tagging import DEFAULT_DAY, load_sides
+from adspark.session import store_dir
+from adspark.sources import store
+from adspark.sources.tables import read_log_table, read_table
 
 IDENTITY_EDGES_SQL = f"""
 select distinct ids[1] as src, unnest(ids) as dst
@@ -79,3 +82,58 @@ select l.component, v.tag, sum(v.weight)::bigint as weight from v join l using (
 def identity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag weights per identity (component of linked device IDs), its IDs at weight 0."""
     return graph.identity_profiles(read_log_table(spark, data_dir, spread=True), load_sides(spark, data_dir))
+
+
+TAG_AUDIENCE_SIZES_SQL = f"""
+with p as ({IDENTITY_PROFILES_SQL}), l as ({DEVICE_COMPONENTS_SQL}),
+n as (select component, count(*) as size from l group by 1)
+select tag, count(*)::bigint as identities, sum(size)::bigint as devices, sum(weight)::bigint as weight
+from p join n using (component) where weight > 0 group by 1"""
+
+
+def tag_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many identities and device IDs each tag reaches."""
+    labels = device_labels(spark, data_dir)
+    log = read_log_table(spark, data_dir, spread=True)
+    return graph.tag_audience_sizes(graph.identity_profiles(log, load_sides(spark, data_dir), labels), labels)
+
+
+DEVICE_ID_SHARING_SQL = f"""
+with src as (select {DEVICE_IDS_SQL} as ids from ad_events where {IDENTIFIED_SQL}),
+r as (select ids, unnest(ids) as id from src),
+p as (select distinct id, other from (select id, unnest(ids) as other from r) where id <> other),
+k as (select id, split_part(other, ':', 1) as kind, count(*) as n from p group by 1, 2),
+m as (select id, sum(n) as linked, max(n) as most from k group by 1)
+select e.id, e.events::bigint as events, coalesce(m.linked, 0)::bigint as linked_ids, coalesce(m.most, 0)::bigint as max_per_kind
+from (select id, count(*) as events from r group by 1) e left join m using (id)"""
+
+
+def device_id_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each device ID, how many other IDs appear with it; finds placeholders and shared IDs."""
+    return graph.device_id_sharing(read_log_table(spark, data_dir, spread=True))
+
+
+UPSERT_IDENTITY_PROFILE_ROWS_SQL = f"""
+with p as ({IDENTITY_PROFILES_SQL})
+select user_key, day, t.tag as tag, t.weight as weight from (select user_key, day, unnest(tags) as t from profile_store
+  where not (day = '{DEFAULT_DAY}' and coalesce(user_key in (select component from p), false)) or day is null)
+union all
+select component, '{DEFAULT_DAY}', tag, weight from p"""
+
+
+def upsert_identity_profile_rows(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
+) -> DataFrame:
+    """Stores the day's identity profiles, one row per tag: the rows of written identities replaced, all else kept."""
+    path = store_path or store_dir(spark, "identity_profile_rows", data_dir)
+    base = read_table(spark, data_dir, "profile_store").select("user_key", "day", F.explode("tags").alias("t"))
+    base = base.select("user_key", "day", "t.tag", "t.weight")
+    stored = store.read_day_store(spark, path)
+    if stored is not None:
+        base = store.overlay_days(base, stored)
+    rows = store.materialize(spark, identity_profiles(spark, data_dir), "identity_profiles")
+    written = rows.select(F.col("component").alias("user_key")).distinct()
+    kept = base.where(F.col("day") == day).join(written, "user_key", "left_anti")
+    new = rows.select(F.col("component").alias("user_key"), F.lit(day).alias("day"), "tag", "weight")
+    store.write_day_snapshot(kept.select("user_key", "day", "tag", "weight").unionByName(new), path, day)
+    return store.overlay_days(base, store.read_day_store(spark, path))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adspark.operators.reach import reach_and_frequency
 from adspark.operators import metrics, sketches
-from adspark.plans.sql_fragments import DEVICE_IDS_SQL, IDENTIFIED_SQL
+from adspark.plans.sql_fragments import DEVICE_IDS_SQL, IDENTIFIED_SQL, USER_KEY_SQL
 from adspark.sources.tables import read_log_table, read_table
 
 BATCH_LATENCY_SQL = """
@@ -54,3 +55,17 @@ def approx_distinct_users_by_app(spark: SparkSession, data_dir: str) -> DataFram
 def win_price_quantiles_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of win price per province over won, billed events."""
     return sketches.win_price_quantiles_by_province(read_log_table(spark, data_dir))
+
+
+REACH_AND_FREQUENCY_BY_ADVERTISER_SQL = f"""
+with u as (select advertisersid, {USER_KEY_SQL} as user_key,
+    sum(case when requestmode = 2 and iseffective = 1 then 1 else 0 end)::bigint as impressions,
+    sum(case when requestmode = 3 and iseffective = 1 then 1 else 0 end)::bigint as clicks
+  from ad_events where {IDENTIFIED_SQL} group by 1, 2)
+select advertisersid, impressions, count(*)::bigint as users, sum(clicks)::bigint as clicks
+from u where impressions + clicks > 0 group by 1, 2"""
+
+
+def reach_and_frequency_by_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser, how many users saw its ads once, twice and so on, and their clicks."""
+    return reach_and_frequency(read_log_table(spark, data_dir))

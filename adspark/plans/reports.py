@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adspark.operators import kpi
+from adspark.sources import store
 from adspark.session import new_output_dir
 from adspark.sources.tables import read_log_table
 
@@ -208,6 +209,7 @@ def kpi_by_region_bid_flag_lines(spark: SparkSession, data_dir: str) -> DataFram
     """The bid-rule region report as one text line per region."""
     report = kpi.kpi_by_region_bid_flag(_log(spark, data_dir))
     lines = kpi.report_lines(report, ["provincename", "cityname"], "region")
+    lines = store.materialize(spark, lines, "kpi_by_region_bid_flag_rows")
     kpi.write_lines(lines, new_output_dir(spark, "kpi_by_region_bid_flag_lines"))
     return lines
 

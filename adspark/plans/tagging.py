@@ -14,7 +14,7 @@ from adspark.plans.sql_fragments import (
     USER_KEY_SQL,
     family_counts_sql,
 )
-from adspark.session import new_output_dir
+from adspark.session import store_dir
 from adspark.sources import dictionaries, store
 from adspark.sources.tables import read_log_table, read_table
 
@@ -161,22 +161,11 @@ def daily_user_profiles(
     profile rows are computed once, written, and both the upsert and the
     returned result read them back.
     """
-    rows = materialize(spark, user_profile_rows(spark, data_dir), "user_profiles")
+    rows = store.materialize(spark, user_profile_rows(spark, data_dir), "user_profiles")
     write_daily_profiles(spark, data_dir, rows, day, store_path)
     return rows
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a new folder under the output root and reads it back.
-
-    Later steps then start from stored rows instead of recomputing them, and
-    a lost executor costs a re-read, not a recomputation.
-    """
-    path = new_output_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def write_daily_profiles(
     spark: SparkSession, data_dir: str, rows: DataFrame, day: str, store_path: str | None = None
 ) -> DataFrame:
@@ -185,8 +174,11 @@ def write_daily_profiles(
     Only the day's snapshot is written; other days are neither rewritten nor lost.
     Returns the whole stored table as it reads after the write.
     """
+    path = store_path or store_dir(spark, "profile_store", data_dir)
     base = read_table(spark, data_dir, "profile_store").select("user_key", "day", "tags")
-    path = store_path or new_output_dir(spark, "profile_store")
+    stored_days = store.read_day_store(spark, path)
+    if stored_days is not None:
+        base = store.overlay_days(base, stored_days)
     merged = profiles.upsert_profiles(base, rows, day)
     store.write_day_snapshot(merged.where(F.col("day") == day), path, day)
     stored_days = store.read_day_store(spark, path)
@@ -208,7 +200,7 @@ def upsert_daily_profiles(
     spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
 ) -> DataFrame:
     """Stores the day's user profiles: the day's rows of written users replaced, all else kept."""
-    rows = materialize(spark, user_profile_rows(spark, data_dir), "user_profiles")
+    rows = store.materialize(spark, user_profile_rows(spark, data_dir), "user_profiles")
     return write_daily_profiles(spark, data_dir, rows, day, store_path)
 
 
@@ -239,7 +231,7 @@ def approx_keyword_frequencies(spark: SparkSession, data_dir: str, support: floa
     The counts come from one partially aggregated group-by, so they carry no
     error; tags under the support threshold are left out.
     """
-    counts = keyword_tag_counts(spark, data_dir)
+    counts = store.materialize(spark, keyword_tag_counts(spark, data_dir), "keyword_tag_counts")
     total = counts.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     return counts.where(F.col("weight") >= F.lit(support * total)).select(
         "tag", F.col("weight").cast("double").alias("weight_est")

@@ -9,6 +9,7 @@ session without a checkpoint folder gets a fresh temporary one.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import shutil
 import tempfile
 import uuid
@@ -69,9 +70,16 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    if not _is_local(spark) and not spark.sparkContext.getConf().get("spark.sql.warehouse.dir"):
+        raise RuntimeError("set adspark.output.dir or spark.sql.warehouse.dir to a folder shared by all executors")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/adspark"
 
 
+def store_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a stored table that is kept for one source folder."""
+    return f"{output_root(spark)}/stores/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Gives executors a copy of this package, for jobs with Python functions; once per Spark context."""
     sc = spark.sparkContext

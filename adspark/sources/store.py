@@ -9,10 +9,24 @@ rewrites nor risks the others.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.session import run_id
+from adspark.session import new_output_dir, run_id
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the output root and reads it back.
+
+    Later steps then start from stored rows instead of recomputing them, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    path = new_output_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_snapshot(df: DataFrame, store_path: str) -> str:
@@ -22,11 +36,26 @@ def write_snapshot(df: DataFrame, store_path: str) -> str:
     return path
 
 
-def read_latest_snapshot(spark: SparkSession, store_path: str) -> DataFrame:
-    """The latest snapshot of a whole-table store, without the snapshot column."""
-    df = spark.read.option("basePath", store_path).parquet(store_path)
-    latest = df.agg(F.max("snapshot").alias("snapshot"))
-    return df.join(F.broadcast(latest), "snapshot", "left_semi").drop("snapshot")
+def _stored(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """All snapshots of a store, or None before the first write."""
+    try:
+        return spark.read.option("basePath", store_path).parquet(store_path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_latest_snapshot(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The latest snapshot of a whole-table store, without the snapshot column; None before the first write.
+
+    The name comes from the file listing, so older snapshots are not read.
+    """
+    df = _stored(spark, store_path)
+    if df is None:
+        return None
+    latest = max(re.search(r"/snapshot=([^/]+)/", f)[1] for f in df.inputFiles())
+    return df.where(F.col("snapshot") == latest).drop("snapshot")
 
 
 def write_day_snapshot(df: DataFrame, store_path: str, day: str) -> str:
@@ -36,15 +65,17 @@ def write_day_snapshot(df: DataFrame, store_path: str, day: str) -> str:
     return path
 
 
-def read_day_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The latest snapshot of every day in a day-partitioned store.
-
-    The per-day maxima have one row per stored day, a small bounded side.
-    """
-    df = spark.read.option("basePath", store_path).parquet(store_path)
-    df = df.withColumn("day", F.col("day").cast("string"))
-    latest = df.groupBy("day").agg(F.max("snapshot").alias("snapshot"))
-    return df.join(F.broadcast(latest), ["day", "snapshot"], "left_semi").drop("snapshot")
+def read_day_store(spark: SparkSession, store_path: str) -> DataFrame | None:
+    """The latest snapshot of every day in a day-partitioned store; None before the first write."""
+    df = _stored(spark, store_path)
+    if df is None:
+        return None
+    latest: dict[str, str] = {}
+    for file in df.inputFiles():
+        day, snapshot = re.search(r"/day=([^/]+)/snapshot=([^/]+)/", file).groups()
+        latest[day] = max(snapshot, latest.get(day, ""))
+    # Run IDs are unique, so the snapshot alone names the day.
+    return df.where(F.col("snapshot").isin(list(latest.values()))).withColumn("day", F.col("day").cast("string")).drop("snapshot")
 
 
 def overlay_days(base: DataFrame, stored_days: DataFrame) -> DataFrame:

@@ -25,19 +25,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def spread_partitions(df: DataFrame, target: int | None = None) -> DataFrame:
-    """Spreads a scan that yields fewer splits than the session can run at once.
-
-    A small log stored as one or two row groups is read by one or two tasks,
-    which then do all per-row work (tagging, geocells) alone. Below
-    ``target`` (default: twice the default parallelism) splits, rows are
-    redistributed round-robin; a large scan, with many more splits than
-    cores, is returned unchanged and pays no shuffle.
+SCAN_PARTITIONS_CONF = "adspark.scan.partitions"
+
+
+def spread_partitions(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deals the rows out to ``partitions`` (default: the setting ``adspark.scan.partitions``); unset leaves them as read.
+
+    Of use for a log stored in a few large row groups, which few tasks would read.
     """
-    target = target or 2 * df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_log_table(spark: SparkSession, data_dir: str, name: str = "ad_events", spread: bool = False) -> DataFrame:

@@ -76,7 +76,8 @@ def default_stream_dir(spark: SparkSession, name: str, source: str, layout: str
         "spark.checkpoint.dir", None
     )
     if not root:
-        root = checkpoint_root(spark)
+        # The context's folder has a part of its own for each session; progress must outlast the session.
+        root = checkpoint_root(spark).rstrip("/").rsplit("/", 1)[0]
     digest = hashlib.sha1(f"{source}|{STATE_VERSION}|{layout}".encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/adspark-streams/{name}-{digest}"
 

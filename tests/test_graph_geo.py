@@ -38,13 +38,36 @@ def _union_find(edges, vertices):
     return {v: min(members) for members in groups.values() for v in members}
 
 
-def test_sample_graph(spark):
-    # Twelve vertices and ten edges; IDs are zero-padded so string order is numeric order.
-    pairs = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138), (5, 158), (7, 158)]
-    edges = [(f"{a:03d}", f"{b:03d}") for a, b in pairs]
-    labels = _components(spark, edges)
-    assert {v for v, c in labels.items() if c == "001"} == {"001", "002", "006", "009", "016", "021", "044", "133", "138"}
-    assert {v for v, c in labels.items() if c == "005"} == {"005", "007", "158"}
+def test_two_components_joined_at_their_largest_ids(spark):
+    labels = _components(spark, [("a", "z"), ("b", "z"), ("y", "b"), ("c", "x"), ("x", "d")])
+    assert labels == dict.fromkeys("abyz", "a") | dict.fromkeys("cdx", "c")
+
+
+def test_hub_rows_are_split_between_tasks(spark):
+    from adspark.operators.graph import attach_component, connected_components
+
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        labels = connected_components(spark.range(200).selectExpr("'hub' src", "cast(id as string) dst"))
+        hub = spark.range(0, 200_000, 1, 8).selectExpr("if(id < 199000, 'hub', string(id % 200)) id", "uuid() value")
+        joined = attach_component(hub, labels)
+        joined.write.format("noop").mode("overwrite").save()
+        assert joined.count() == 200_000
+        rows = joined.selectExpr("component", "value")
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_singletons_self_loops_and_chains(spark):

@@ -51,12 +51,11 @@ def test_identity_jobs_have_no_python_nodes(spark, sf001):
     assert not any(n in p for n in PYTHON_NODES)
 
 
-def test_spreading_only_touches_scans_with_few_splits(spark):
+def test_rows_are_spread_only_when_asked(spark):
     from adspark.sources.tables import spread_partitions
 
-    wide = spark.range(0, 1000, numPartitions=64)
-    assert spread_partitions(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_partitions(narrow)
-    assert spread.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, numPartitions=1)
+    assert spread_partitions(rows) is rows
+    spread = spread_partitions(rows, 6)
+    assert spread.rdd.getNumPartitions() == 6
     assert sorted(r.id for r in spread.collect()) == list(range(1000))

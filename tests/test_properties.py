@@ -64,27 +64,19 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     assert spark_rows(kpi.kpi_by_region(log.repartition(1))) == spark_rows(kpi.kpi_by_region(log.repartition(7)))
 
 
-def test_sample_row_tags(spark):
-    # A complete sample event with known tags; its device IDs are made up for the test.
+def test_tags_of_one_event(spark):
+    # Made up for the test.
     row = {
-        "requestmode": 2, "processnode": 2, "iseffective": 0, "isbilling": 1, "isbid": 1, "iswin": 0,
-        "adorderid": 0, "adspacetype": 2, "adspacetypename": "插屏", "appname": "马上赚钱",
-        "adplatformproviderid": 100002, "client": 1, "networkmannername": "Wifi", "ispname": "未知",
-        "provincename": "河南省", "cityname": "郑州市", "long": "116.495232899", "lat": "24.978614572",
-        "imei": "860000000000001", "mac": "52:54:00:00:00:01", "idfa": "id-1", "openudid": "op-1", "androidid": "ad-1",
+        "adspacetype": 11, "adspacetypename": "视频", "appname": "Chess", "adplatformproviderid": 7, "client": 2,
+        "networkmannername": "5G", "ispname": "联通", "provincename": "P", "cityname": "C", "keywords": "abc|stop", "mac": "m",
     }
-    log = log_rows(spark, [row])
-    assert all(v == 0 for v in kpi.kpi_report(log, [], "win_flag").first())
-    assert all(v == 0 for v in kpi.kpi_report(log, [], "bid_flag").first())
     sides = TagSides(
         app_dict=spark.createDataFrame([], "appid string, appname string"),
-        stopwords=spark.createDataFrame([], "word string"),
+        stopwords=spark.createDataFrame([("stop",)], "word string"),
         area_cache=spark.createDataFrame([], "geohash string, areas string"),
     )
-    got = sorted(r.tag for r in tags.event_tags(log, sides).collect())
-    assert got == sorted(["LC02", "LN插屏", "APP马上赚钱", "CN100002", "1Android D00010001", "WifiD00020001",
-                          "_ D00030004", "ZP河南省", "ZC郑州市"])
-    assert tags.with_geocell(log).first().geohash == "ws6y4g"
+    got = sorted(r.tag for r in tags.event_tags(log_rows(spark, [row]), sides).collect())
+    assert got == sorted(["LC11", "LN视频", "APPChess", "CN7", "2 IOS D00010002", "_ D00020005", "联通D00030002", "Kabc", "ZPP", "ZCC"])
 
 
 EVENT = st.fixed_dictionaries(

@@ -39,7 +39,7 @@ JOBS = [
     ("identity", n)
     for n in (
         "identity_edges identity_vertices device_components identity_component_member_rows "
-        "component_size_histogram identity_profiles"
+        "component_size_histogram identity_profiles tag_audience_sizes device_id_sharing upsert_identity_profile_rows"
     ).split()
 ] + [
     ("geo", n)
@@ -49,8 +49,8 @@ JOBS = [
     ).split()
 ] + [
     ("exports", n)
-    for n in "ingest_log_to_parquet region_counts_json_export region_counts_to_jdbc kpi_by_region_json_export".split()
-] + [("metrics", n) for n in "batch_latency distinct_devices_by_region".split()] + [
+    for n in "ingest_log_to_parquet region_counts_json_export region_counts_to_jdbc kpi_by_region_json_export kpi_by_region_json_partitioned".split()
+] + [("metrics", n) for n in "batch_latency distinct_devices_by_region reach_and_frequency_by_advertiser".split()] + [
     ("streams", n) for n in "streaming_kpi_by_region streaming_hourly_kpis streaming_user_profiles".split()
 ]
 
@@ -77,15 +77,31 @@ def test_matches_duckdb_odd(spark, odd, module, name, tmp_path):
 LOOKUP_JOBS = [
     ("tagging", n)
     for n in "app_tag_counts area_tag_counts event_tag_counts daily_user_profiles profile_lines".split()
-] + [("identity", "identity_vertices"), ("identity", "identity_profiles"), ("geo", "area_tags_after_refresh")]
+] + [("identity", "identity_vertices"), ("identity", "identity_profiles"), ("geo", "area_tags_after_refresh"), ("streams", "streaming_user_profiles")]
 
 
 @pytest.mark.parametrize("module,name", LOOKUP_JOBS, ids=[n for _, n in LOOKUP_JOBS])
-def test_large_lookup_path_matches_duckdb(spark, odd, module, name, tmp_path):
-    """With lookups above the broadcast bound, tags come from pre-aggregated counts; results are equal."""
-    spark.conf.set("adspark.broadcast.maxRows", "0")
+def test_tags_match_duckdb_without_broadcasting(spark, odd, module, name, tmp_path):
+    """Lookups too large to broadcast give the same rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df, sql = _run(spark, odd, module, name, tmp_path)
         assert_same_rows(df, duck(odd), sql)
     finally:
-        spark.conf.unset("adspark.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_two_writes_to_one_store_keep_both(spark, sf0001, tmp_path):
+    from adspark.plans.lookups import upsert_app_dict
+    from adspark.plans.tagging import write_daily_profiles
+    from adspark.sources.store import write_snapshot
+
+    path, day = str(tmp_path / "profiles"), "2026-03-08"
+    for user in ("IM:first", "IM:second", "IM:second"):
+        rows = spark.createDataFrame([(user, "T", 1)], "user_key string, tag string, weight bigint")
+        stored = write_daily_profiles(spark, sf0001, rows, day, path)
+    assert stored.where("user_key in ('IM:first', 'IM:second')").count() == 2
+
+    path = str(tmp_path / "apps")
+    write_snapshot(spark.createDataFrame([("app.old", "Old")], "appid string, appname string"), path)
+    assert upsert_app_dict(spark, sf0001, path).where("appid = 'app.old' and appname = 'Old'").count() == 1

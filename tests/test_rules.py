@@ -148,10 +148,10 @@ def test_region_report_line_shape(spark):
     assert named.first().line.startswith("null : <4.0,")
 
 
-def test_keyed_mean_of_sample_pairs(spark):
-    pairs = spark.createDataFrame([("a", 1), ("b", 3), ("a", 3), ("b", 5), ("c", 4)], "key string, value int")
-    got = {r.key: (r.total, r.n, r.mean) for r in kpi.keyed_mean(pairs, "key", "value").collect()}
-    assert got == {"a": (4, 2, 2.0), "b": (8, 2, 4.0), "c": (4, 1, 4.0)}
+def test_keyed_mean_ignores_nulls(spark):
+    pairs = spark.createDataFrame([("u", -6), ("u", 10), ("u", None), ("v", 7), ("w", None)], "key string, value int")
+    got = {r.key: (r.total, r.mean) for r in kpi.keyed_mean(pairs, "key", "value").collect()}
+    assert got == {"u": (4, 2.0), "v": (7, 7.0), "w": (None, None)}
 
 
 def test_drop_stopwords_keeps_repeats_of_other_words(spark):
