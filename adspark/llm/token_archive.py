@@ -31,6 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adspark.llm.bpe import byte_symbols
 from adspark.llm.pieces import pieces
 from adspark.session import checkpoint_root, ship_package
 
@@ -66,12 +67,21 @@ class LibraryEncoder:
         spaced = any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
         #: Other kinds of tokenizer may join text across spaces, and get whole texts.
         self.by_piece = byte_level and not spec["normalizer"] and not spaced
+        self.tokenize = self.library.model.tokenize
+        self.symbols = {byte: char for char, byte in byte_symbols().items()}
+        #: IDs of pieces after a space, and of words after a line end with that line end.
         self.known: dict[str, bytes] = {}
+        self.lines: dict[str, bytes] = {}
         self.marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word(self, word: str) -> bytes:
+        """IDs of letters after a space: one word, which goes to the library's model as it is, without search for word limits."""
+        symbols = word.encode().decode("latin-1").translate(self.symbols)
+        return array("I", [t.id for t in self.tokenize(symbols)]).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._ids(texts)
@@ -90,18 +100,29 @@ class LibraryEncoder:
 
     def _look_up(self, waiting: list[tuple[list[bytes], list[str]]]) -> None:
         """Appends the IDs of each list of pieces; the library gets all new pieces at once."""
-        known, used = self.known, set().union(*(part for _, part in waiting))
-        new = [p for p in used if p not in known]
-        if len(known) + 2 * len(new) > REMEMBERED:
+        known, lines, used = self.known, self.lines, set().union(*(part for _, part in waiting))
+        new = {p for p in used if p not in known}
+        if len(known) + len(lines) + 2 * len(new) > REMEMBERED:
             known.clear()
-            new = list(used)
-        # A single mark after a letter is a token of its own, so only the word before it is encoded.
+            lines.clear()
+            new = used
+        # A single line end between words is a token of its own. Such pieces hardly recur, so only their words are kept.
+        broken = {p: words for p in new if "\n" in p and p.split() == (words := p.split("\n"))}
+        new = {words[0] for words in broken.values() if words[0] not in known}.union(new.difference(broken))
+        after = list({w for words in broken.values() for w in words[1:] if w not in lines})
+        lines.update(zip(after, self._ids(["\n" + w for w in after]), strict=True))
+        # So is a single mark after a letter; only the word before it is encoded.
         marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
         plain = list({p[:-1] for p in marked if p[:-1] not in known}.union(new).difference(marked))
-        known.update(zip(plain, self._ids([" " + p for p in plain]), strict=True))
+        mixed = [p for p in plain if not p.isalpha()]
+        known.update(zip(mixed, self._ids([" " + p for p in mixed]), strict=True))
+        known.update((p, self._word(" " + p)) for p in plain if p.isalpha())
         known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        known.update((p, b"".join([known[words[0]], *map(lines.__getitem__, words[1:])])) for p, words in broken.items())
         for ids, part in waiting:
             ids.append(b"".join(map(known.__getitem__, part)))
+        for p in broken:
+            del known[p]
 
 
 @functools.lru_cache(maxsize=2)
