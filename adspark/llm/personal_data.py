@@ -35,7 +35,7 @@ _LOOKALIKES = dict(zip("АВЕКМНОРСТХІЈЅасеорхуіјѕԁԛԝΑ
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 # Endings that make "name at host dot com" an address although it could be prose.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|us"
-_INVISIBLE = "­​-‏⁠﻿"
+_INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"
 _DIGIT_WORD = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
 _SIGNS = re.compile(
     rf"[{_INVISIBLE}Ͱ-ԯ٠-٩۰-۹०-९․﹒﹫！-～]"
