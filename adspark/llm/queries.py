@@ -35,8 +35,8 @@ def held_out() -> F.Column:
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> Examples:
     """The toxicity model of the documents with labels that may be learnt from."""
-    learnt = labels.where(~held_out()).where("toxic is not null").dropDuplicates(["doc_id"])
-    return fit_examples(docs.join(learnt.select("doc_id", "toxic"), "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    key = F.col("doc_id").alias("id")
+    return fit_examples(docs.select(key, "text"), labels.where(~held_out()).select(key, "toxic"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,19 +139,25 @@ def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array([s[0] for s in steps]), np.array([s[1] for s in steps])
 
 
-def fit_examples(labelled: DataFrame, max_examples: int = 20_000, k: int = 15, max_terms: int = 4_000, least_z: float = 6.0, least_share: float = 0.01) -> Examples:
-    """Fits terms, weights, index and calibration on labelled texts ``(id, text, toxic)``.
-
-    At most ``max_examples`` rows are used, chosen by a hash of their ID, so
-    the model fits in memory whatever the number of labels. Rows with a null
-    ID or label are left out.
+def fit_examples(
+    texts: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int = 15, max_terms: int = 4_000, least_z: float = 6.0, least_share: float = 0.01
+) -> Examples:
+    """Fits terms, weights, index and calibration on ``texts`` ``(id, text)`` with ``labels`` ``(id, toxic)``.
+
+    At most ``max_examples`` different texts are used, chosen by a hash of
+    their ID, so the model fits in memory whatever the number of labels. Copies
+    count once, with their smallest ID. Of repeated labels the largest holds;
+    rows with a null ID or label are left out.
     """
-    spark = labelled.sparkSession
+    spark = texts.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    usable = labelled.where("id is not null and toxic is not null")
-    chosen = usable.dropDuplicates(["text"]).select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(max_examples)
-    sample = usable.join(F.broadcast(chosen), "id", "left_semi").selectExpr("id", "text", "int(toxic) toxic").checkpoint()
+    labels = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    # Only IDs and hashes are shuffled to choose the examples; their texts are read afterwards.
+    hashed = texts.select("id", "text", F.xxhash64("text").alias("content"))
+    copies = hashed.select("id", "content").join(labels, "id").groupBy("content").agg(F.min(F.struct("id", "toxic")).alias("first"))
+    chosen = copies.select("content", "first.*").orderBy(F.xxhash64("id"), "id", "content").limit(max_examples)
+    sample = hashed.join(F.broadcast(chosen), ["id", "content"]).dropDuplicates(["id", "content"]).select("id", "text", "toxic").checkpoint()
 
     def count(batches):
         for batch in batches:

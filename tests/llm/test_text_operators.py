@@ -214,9 +214,13 @@ def test_toxic_terms_are_learnt_and_held_out_texts_recognised(spark):
     word = lambda: "".join(rng.choices("aeioulmnrst", k=6))
     make = lambda bad: " ".join([word() for _ in range(30)] + ["zzgrr", "qqbah"] * bad)
     rows = [(i, make(i % 5 == 0), int(i % 5 == 0)) for i in range(400)]
-    model = fit_examples(spark.createDataFrame(rows, "id bigint, text string, toxic int"))
+    # Copies, rows that share an ID, and rows without an ID or a label.
+    rows += [(1000 + i, rows[0][1], 1) for i in range(50)] + [rows[1], (1, "other text", 0), (None, "x", 1), (2000, "x", None)]
+    labelled = spark.createDataFrame(rows, "id bigint, text string, toxic int")
+    model = fit_examples(labelled.select("id", "text"), labelled.select("id", "toxic"))
+    assert len(model.ids) == len(set(model.ids.tolist())) == 80
     new = [make(True), make(False), None, ""]
     scores = {r.doc_id: r.score for r in score_toxicity(docs(spark, new), model).collect()}
     assert scores[0] > 0.8 and max(scores[i] for i in (1, 2, 3)) < 0.2
-    none = fit_examples(spark.createDataFrame([], "id bigint, text string, toxic int"))
+    none = fit_examples(labelled.select("id", "text").limit(0), labelled.select("id", "toxic").limit(0))
     assert score_toxicity(docs(spark, new), none).count() == 4
