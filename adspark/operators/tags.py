@@ -3,7 +3,7 @@
 All families are built in one projection as an array of ``(tag, kw, weight)``
 structs and exploded once, so tagging is a single pass over the log. The
 keyword family carries its piece in ``kw`` so that stop words are removed
-with one anti join on that field; rows of other families have a null ``kw``
+with one anti join on that field; rows of other families match no stop word
 and are always kept. Repeated tags are kept: each emission has weight 1, and
 device IDs listed as tags of an identity have weight 0.
 """
@@ -218,7 +218,9 @@ def event_tags(
     exploded = events.select(*keep, F.explode(F.concat(*parts)).alias("_t"))
     exploded = exploded.select(*keep, "_t.tag", "_t.kw", "_t.weight").where(F.col("tag").isNotNull())
     if "keyword" in families:
-        exploded = drop_stopwords(exploded, sides.stopwords, "kw")
+        # Other tags get a key that no stop word has (a piece never holds '|'), so that they don't all share the null key.
+        exploded = exploded.withColumn("kw", F.coalesce("kw", F.concat(F.lit("|"), "tag")))
+        exploded = drop_stopwords(exploded, sides.stopwords.where(~F.contains("word", F.lit("|"))), "kw")
     return exploded.drop("kw")
 
 
