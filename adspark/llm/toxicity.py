@@ -211,7 +211,7 @@ def score_toxicity(docs: DataFrame, examples: Examples, text_col: str = "text")
             out = []
             for text in batch["__text"]:
                 words = WORD.findall((text.as_py() or "").lower())
-                found = {w: words.count(w) for w in model.idf.keys() & words}
+                found = Counter(filter((model.idf.keys() & words).__contains__, words))
                 long = Counter(s for w in words if len(w) > STEM and (s := w[:STEM]) in stems)
                 v = model.vector(found | {s + "*": n for s, n in long.items()})
                 if v not in known:
