@@ -13,6 +13,7 @@ import functools
 import heapq
 import json
 import re
+import struct
 import sys
 import unicodedata
 from pathlib import Path
@@ -68,7 +69,11 @@ class BytePairCoder:
             raise ValueError("only byte-level vocabularies without normaliser and prefix space can be used")
         symbols, vocab = byte_symbols(), model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.rank_of = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(merges)}
+        ranks: dict[int, dict[int, int]] = {i: {} for i in vocab.values()}
+        for rank, (a, b) in enumerate(merges):
+            ranks[vocab[a]][vocab[b]] = rank
+        #: For each left symbol, the function that gives its merge rank with a right one, or None.
+        self.rank_of = {a: following.get for a, following in ranks.items()}
         self.result = [vocab[a + b] for a, b in merges]
         self.first = [vocab[s] for s, _ in sorted(symbols.items(), key=lambda x: x[1])]
         self.text = {i: bytes(symbols[c] for c in token) for token, i in vocab.items()}
@@ -78,33 +83,48 @@ class BytePairCoder:
         self.cut = re.compile("|".join(map(re.escape, longest_first))) if longest_first else None
         if any(re.search(r"\s", t) for t in self.added):
             raise ValueError("added tokens with white space can't be used")
+        #: Whether words of letters, also with a mark behind them, can't hold an added token.
+        self.whole = not any(t.rstrip(".,").isalpha() or not t.rstrip(".,") for t in self.added)
         self.words = Remembered(self._word)
-        self.after_space = Remembered(lambda piece: self._piece(" " + piece))
+        self.after_space = Remembered(self._after_space)
 
     def _word(self, word: str) -> bytes:
         """Token IDs of one word, by merging its bytes."""
         rank_of, result = self.rank_of, self.result
         ids = [self.first[b] for b in word.encode()]
-        last = len(ids)
+        n = len(ids)
         ids.append(-1)
-        left, right = list(range(-1, last)), list(range(1, last + 2))
-        # An entry is a rank and the position of the pair's left symbol, in one number.
-        queue = [r << 32 | i for i in range(last) if (r := rank_of.get(ids[i] << 32 | ids[i + 1])) is not None]
+        # The rank of each symbol with the next one; a queue entry is such a rank and the symbol's position, in one number.
+        ranks = [rank_of[a](b) for a, b in zip(ids, ids[1:], strict=False)]
+        queue = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
+        ranks.append(None)
+        left, right = list(range(-1, n)), list(range(1, n + 2))
         heapq.heapify(queue)
         while queue:
-            entry = heapq.heappop(queue)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
-            j = right[i]
-            if ids[i] < 0 or rank_of.get(ids[i] << 32 | ids[j]) != rank:
+            rank, i = divmod(heapq.heappop(queue), n)
+            if ranks[i] != rank:
                 continue
-            ids[i], ids[j] = result[rank], -1
+            j = right[i]
+            ids[i], ids[j], ranks[j] = result[rank], -1, None
             right[i] = j = right[j]
             left[j] = i
-            if (r := rank_of.get(ids[i] << 32 | ids[j])) is not None:
-                heapq.heappush(queue, r << 32 | i)
-            if (h := left[i]) >= 0 and (r := rank_of.get(ids[h] << 32 | ids[i])) is not None:
-                heapq.heappush(queue, r << 32 | h)
-        return b"".join([i.to_bytes(4, "little") for i in ids if i >= 0])
+            ranks[i] = rank = rank_of[ids[i]](ids[j])
+            if rank is not None:
+                heapq.heappush(queue, rank * n + i)
+            if (h := left[i]) >= 0:
+                ranks[h] = rank = rank_of[ids[h]](ids[i])
+                if rank is not None:
+                    heapq.heappush(queue, rank * n + h)
+        merged = [i for i in ids if i >= 0]
+        return struct.pack(f"<{len(merged)}I", *merged)
+
+    def _after_space(self, piece: str) -> bytes:
+        """Token IDs of a piece and the space before it; letters are one word, and a single mark behind them is another."""
+        if self.whole and piece.isalpha():
+            return self._word(" " + piece)
+        if self.whole and piece[-1:] in (".", ",") and piece[:-1].isalpha():
+            return self.after_space[piece[:-1]] + self.words[piece[-1]]
+        return self._piece(" " + piece)
 
     def _piece(self, piece: str) -> bytes:
         ids, at = [], 0
