@@ -1,21 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and the first six letters of longer ones. The terms kept are
-those that toxic texts contain significantly more often than others. A text's
-vector holds their TF-IDF weights; its neighbours are the labelled examples
-with the highest cosine, found exactly in an inverted index whose blocks know
-the largest weight of each term, so most blocks are skipped. Neighbours vote
-in proportion to similarity, and an isotonic fit of the examples' own votes
-(each without itself) turns votes into probabilities.
+Terms are words and the first six letters of longer ones. A text's vector holds
+the TF-IDF weights of all its terms, raised for those that toxic texts contain
+more often than others. Its neighbours are the labelled examples with the
+highest cosine, found exactly: an inverted index adds up the rarer terms, and
+a matrix product the most common ones for many texts at a time. Neighbours vote by similarity, and an isotonic fit of the examples' own votes (each
+without itself, and as a copy of itself) turns votes into probabilities.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,10 @@ from adspark.session import checkpoint_root, ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 6
-BLOCK = 64
+#: The most common terms have a dense matrix of weights instead of postings.
+COMMON = 256
+#: Texts that are compared with the examples at a time.
+GROUP = 64
 
 
 def terms(text: str) -> Iterator[tuple[str, int]]:
@@ -40,91 +42,92 @@ def terms(text: str) -> Iterator[tuple[str, int]]:
     yield from stems.items()
 
 
+def vector(text: str | None, index: dict[str, int], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of a text's known terms, rising, and their weights; the vector has length 1."""
+    words = WORD.findall((text or "").lower())
+    words += [w[:STEM] + "*" for w in words if len(w) > STEM]
+    at, counts = np.unique(np.fromiter(map(index.get, words, repeat(-1)), np.int32, len(words)), return_counts=True)
+    at, counts = at[at >= 0], counts[at >= 0]
+    v = (1 + np.log(counts)) * weights[at]
+    return at, (v / np.sqrt(v @ v)).astype(np.float32) if len(at) else np.zeros(0, np.float32)
+
+
 @dataclass
 class Examples:
-    """Labelled examples in an inverted index of TF-IDF weights with block maxima."""
+    """Labelled examples in an inverted index; the terms are numbered from the most common on."""
 
-    idf: dict[str, tuple[int, float]]
+    index: dict[str, int]
+    weights: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    postings: list[tuple[np.ndarray, np.ndarray]]
-    most: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
+    held: np.ndarray
+    common: np.ndarray
     k: int
     votes: np.ndarray
     rates: np.ndarray
     without: float
 
     @classmethod
-    def build(cls, idf: dict[str, float], rows: list[tuple[int, int, dict[str, int]]], k: int) -> Examples:
-        numbered = {t: (i, w) for i, (t, w) in enumerate(sorted(idf.items()))}
-        self = cls(numbered, *[np.zeros(0)] * 2, [], np.zeros((0, 0)), k, np.array([0.0]), np.array([0.0]), 0.0)
-        vectors = [(self.vector(counts), toxic, doc_id) for doc_id, toxic, counts in rows]
-        bare = [toxic for v, toxic, _ in vectors if not v]
-        self.without = (sum(bare) + 0.5) / (len(bare) + 10)
-        # Similar examples stand together, which makes the blocks' maxima tight.
-        held = sorted((v, toxic, doc_id) for v, toxic, doc_id in vectors if v)
-        self.ids = np.array([d for _, _, d in held], np.int64)
-        self.toxic = np.array([t for _, t, _ in held], float)
-        listed: list[tuple[list, list]] = [([], []) for _ in numbered]
-        self.most = np.zeros((len(numbered), -(-len(held) // BLOCK)))
-        for i, (v, _, _) in enumerate(held):
-            for t, w in v:
-                listed[t][0].append(i)
-                listed[t][1].append(w)
-                self.most[t, i // BLOCK] = max(self.most[t, i // BLOCK], w)
-        self.postings = [(np.array(i, np.int64), np.array(w)) for i, w in listed]
-        if held:
-            own = [self.vote(v, i) for i, (v, _, _) in enumerate(held)]
-            self.votes, self.rates = isotonic(np.array(own), self.toxic)
-        return self
-
-    def vector(self, counts: dict[str, int]) -> tuple[tuple[int, float], ...]:
-        """(term, weight) of length 1, sorted by term."""
-        v = sorted((self.idf[t][0], (1 + math.log(n)) * self.idf[t][1]) for t, n in counts.items() if t in self.idf)
-        size = math.sqrt(sum(w * w for _, w in v))
-        return tuple((t, round(w / size, 6)) for t, w in v)
-
-    def nearest(self, v: tuple[tuple[int, float], ...], skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def build(cls, index: dict[str, int], weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Examples:
+        bare = toxic[[not len(at) for at, _ in vectors]] if vectors else toxic
+        owner = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(at) for at, _ in vectors])
+        at = np.concatenate([np.zeros(0, np.int32), *(a for a, _ in vectors)])
+        held = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
+        common = np.zeros((len(vectors), min(COMMON, len(index))), np.float32)
+        often = at < COMMON
+        common[owner[often], at[often]] = held[often]
+        owner, at, held = owner[~often], at[~often], held[~often]
+        order = np.argsort(at, kind="stable")
+        starts = np.r_[0, np.cumsum(np.bincount(at, minlength=len(index)))]
+        nothing = np.array([0.0])
+        return cls(index, weights, ids, toxic, starts, owner[order], held[order], common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """For each vector its cosines with all examples."""
+        for first in range(0, len(vectors), GROUP):
+            group = vectors[first : first + GROUP]
+            often = np.zeros((len(group), self.common.shape[1]), np.float32)
+            for row, (at, weights) in zip(often, group, strict=True):
+                split = np.searchsorted(at, COMMON)
+                row[at[:split]] = weights[:split]
+            for sums, (at, weights) in zip(often @ self.common.T, group, strict=True):
+                split = np.searchsorted(at, COMMON)
+                rare = at[split:]
+                ranges = list(zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist(), strict=True))
+                if ranges:
+                    held = np.concatenate([self.held[a:b] for a, b in ranges])
+                    held *= np.repeat(weights[split:], [b - a for a, b in ranges])
+                    sums = sums + np.bincount(np.concatenate([self.holders[a:b] for a, b in ranges]), held, len(sums))
+                yield sums
+
+    def nearest(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest examples, and of all that are as near as the last of them."""
-        t = [i for i, _ in v]
-        bounds = np.array([w for _, w in v]) @ self.most[t]
-        found, scores, least = [], [], 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] + 1e-9 < least:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in v:
-                at, weights = self.postings[term]
-                a, b = np.searchsorted(at, (block * BLOCK, block * BLOCK + BLOCK))
-                sums[at[a:b] - block * BLOCK] += weight * weights[a:b]
-            if 0 <= skip - block * BLOCK < BLOCK:
-                sums[skip - block * BLOCK] = 0
-            here = np.flatnonzero(sums > 0)
-            found.append(here + block * BLOCK)
-            scores.append(sums[here])
-            if sum(map(len, scores)) >= self.k:
-                every = np.concatenate(scores)
-                least = np.partition(every, -self.k)[-self.k]
-        if not found:
-            return np.zeros(0, int), np.zeros(0)
-        found, scores = np.concatenate(found), np.concatenate(scores)
-        near = np.flatnonzero(scores + 1e-9 >= least)
-        near = near[np.lexsort((self.ids[found[near]], -scores[near].round(9)))]
-        return found[near], scores[near]
-
-    def vote(self, v, skip: int = -1) -> float:
-        at, scores = self.nearest(v, skip)
-        return float((scores * self.toxic[at]).sum() / scores.sum()) if len(at) else self.without
-
-    def score(self, v) -> tuple[float, list[int], list[float]]:
-        """Calibrated probability, and the three nearest examples with their cosines."""
-        if not v:
-            return self.without, [], []
-        at, scores = self.nearest(v)
-        if not len(at):
-            return self.without, [], []
-        vote = (scores * self.toxic[at]).sum() / scores.sum()
-        return float(np.interp(vote, self.votes, self.rates)), self.ids[at[:3]].tolist(), scores[:3].round(6).tolist()
+        least = np.partition(cosines, -self.k)[-self.k] if len(cosines) > self.k else 0.0
+        at = np.flatnonzero((cosines > 0) & (cosines + 1e-6 >= least))
+        at = at[np.lexsort((self.ids[at], -cosines[at].round(6)))]
+        return at, cosines[at].astype(float)
+
+    def vote(self, at: np.ndarray, cosines: np.ndarray) -> float | None:
+        """The share of toxic neighbours; the fourth power lets a copy outvote texts that are only a little alike."""
+        power = cosines**4
+        return float(power @ self.toxic[at] / power.sum()) if len(at) else None
+
+    def own_votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], places: list[int]) -> Iterator[tuple[float | None, float | None]]:
+        """For the examples at ``places``: the vote on each without itself, and on a copy of it."""
+        for place, cosines in zip(places, self.cosines(vectors), strict=True):
+            copy = self.vote(*self.nearest(cosines))
+            cosines[place] = 0
+            yield self.vote(*self.nearest(cosines)), copy
+
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int], list[float]]]:
+        """For each text its calibrated probability, and the three nearest examples with their cosines."""
+        for cosines in self.cosines([vector(t, self.index, self.weights) for t in texts]):
+            at, near = self.nearest(cosines)
+            vote = self.vote(at, near)
+            score = self.without if vote is None else float(np.interp(vote, self.votes, self.rates))
+            yield score, self.ids[at[:3]].tolist(), near[:3].round(6).tolist()
 
 
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +143,7 @@ def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_examples(
-    texts: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int = 15, max_terms: int = 4_000, least_z: float = 6.0, least_share: float = 0.01
+    texts: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int = 15
 ) -> Examples:
     """Fits terms, weights, index and calibration on ``texts`` ``(id, text)`` with ``labels`` ``(id, toxic)``.
 
@@ -173,27 +176,46 @@ def fit_examples(
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = toxic / max(n, 1)
     counted = sample.mapInArrow(count, "term string, docs bigint, positive bigint").groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("positive").alias("positive"))
-    expected = F.col("docs") * share
-    z = (F.col("positive") - 0.5 - expected) / F.sqrt(expected * (1 - share) + 1e-9)
-    # Terms of a few copied texts are left out by the least share of toxic examples that a term must be in.
-    kept = counted.where(F.col("positive") >= max(3, least_share * toxic)).withColumn("z", z).where(F.col("z") >= least_z).orderBy(F.desc("z"), "term").limit(max_terms).collect()
-    idf = {r["term"]: math.log((n + 1) / r["docs"]) for r in kept}
+    found = counted.toArrow().sort_by([("docs", "descending"), ("term", "ascending")])
+    docs, positive = (found[c].to_numpy().astype(float) for c in ("docs", "positive"))
+    z = (positive - 0.5 - docs * share) / np.sqrt(docs * share * (1 - share) + 1e-9)
+    # Terms of a few copied texts say less about others: their link counts by how many toxic examples have them.
+    link = np.maximum(z, 0) * positive / (positive + max(3, 0.03 * toxic))
+    weights = np.log((n + 1) / docs) * (1 + link**3 / 5)
+    index = {t: i for i, t in enumerate(found["term"].to_pylist())}
+    shared = spark.sparkContext.broadcast((index, weights))
 
     def vectors(batches):
         for batch in batches:
-            found = [{t: c for t, c in terms(text.as_py() or "") if t in idf} for text in batch["text"]]
-            columns = [batch["id"], batch["toxic"], pa.array([list(f) for f in found], pa.list_(pa.string())), pa.array([list(f.values()) for f in found], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "counts"])
+            pairs = [vector(text.as_py(), *shared.value) for text in batch["text"]]
+            columns = [batch["id"], batch["toxic"], *(pa.array([p[i].tobytes() for p in pairs], pa.binary()) for i in (0, 1))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "at", "weights"])
+
+    rows = sample.mapInArrow(vectors, "id bigint, toxic int, at binary, weights binary").toArrow().sort_by([("id", "ascending"), ("at", "ascending")])
+    pairs = [(np.frombuffer(a, np.int32), np.frombuffer(w, np.float32)) for a, w in zip(rows["at"].to_pylist(), rows["weights"].to_pylist(), strict=True)]
+    model = Examples.build(index, weights, rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(float), pairs, k)
+    fitted = spark.sparkContext.broadcast((model, pairs))
+
+    def votes(batches):
+        for batch in batches:
+            model, pairs = fitted.value
+            places = batch["id"].to_pylist()
+            own = list(model.own_votes([pairs[i] for i in places], places))
+            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array([o[i] for o in own], pa.float64()) for i in (0, 1))], ["id", "new", "copy"])
 
-    rows = sample.mapInArrow(vectors, "id bigint, toxic int, terms array<string>, counts array<bigint>").collect()
-    return Examples.build(idf, [(r["id"], r["toxic"], dict(zip(r["terms"], r["counts"], strict=True))) for r in rows], k)
+    own = spark.range(len(pairs)).mapInArrow(votes, "id bigint, new double, copy double").toArrow().sort_by("id")
+    x = np.concatenate([own[c].to_numpy().astype(float) for c in ("new", "copy")])
+    y = np.tile(model.toxic, 2)[~np.isnan(x)]
+    if len(y):
+        model.votes, model.rates = isotonic(x[~np.isnan(x)], y)
+    return model
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, text_col: str = "text") -> DataFrame:
     """``docs`` with ``score`` (probability of being toxic), ``near_ids`` and ``near_cosines`` (the evidence).
 
-    Only the text is looked at. A text with none of the model's terms, a null
-    or an empty one gets the rate of toxic examples without such terms.
+    Only the text is looked at. A text with no word of any example, a null or
+    an empty one gets the rate of toxic examples without words.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -205,20 +227,8 @@ def score_toxicity(docs: DataFrame, examples: Examples, text_col: str = "text")
     schema = passed.selectExpr("*", *(f"cast(null as {c.split(' ', 1)[1]}) {c.split(' ', 1)[0]}" for c in added.split(", "))).schema
 
     def run(batches):
-        model, known = shared.value, {}
-        stems = {t[:-1] for t in model.idf if t[-1] == "*"}
         for batch in batches:
-            out = []
-            for text in batch["__text"]:
-                words = WORD.findall((text.as_py() or "").lower())
-                found = Counter(filter((model.idf.keys() & words).__contains__, words))
-                long = Counter(s for w in words if len(w) > STEM and (s := w[:STEM]) in stems)
-                v = model.vector(found | {s + "*": n for s, n in long.items()})
-                if v not in known:
-                    if len(known) > 50_000:
-                        known.clear()
-                    known[v] = model.score(v)
-                out.append(known[v])
+            out = list(shared.value.scores(batch["__text"].to_pylist()))
             columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate(kinds)]
             keep = batch.drop_columns(["__text"])
             yield pa.RecordBatch.from_arrays([*keep.columns, *columns], [*keep.schema.names, *names])

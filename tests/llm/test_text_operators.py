@@ -218,9 +218,23 @@ def test_toxic_terms_are_learnt_and_held_out_texts_recognised(spark):
     rows += [(1000 + i, rows[0][1], 1) for i in range(50)] + [rows[1], (1, "other text", 0), (None, "x", 1), (2000, "x", None)]
     labelled = spark.createDataFrame(rows, "id bigint, text string, toxic int")
     model = fit_examples(labelled.select("id", "text"), labelled.select("id", "toxic"))
-    assert len(model.ids) == len(set(model.ids.tolist())) == 80
+    # Every different text counts once; ID 1 has two.
+    assert sorted(model.ids.tolist()) == sorted([*range(400), 1])
     new = [make(True), make(False), None, ""]
     scores = {r.doc_id: r.score for r in score_toxicity(docs(spark, new), model).collect()}
     assert scores[0] > 0.8 and max(scores[i] for i in (1, 2, 3)) < 0.2
     none = fit_examples(labelled.select("id", "text").limit(0), labelled.select("id", "toxic").limit(0))
     assert score_toxicity(docs(spark, new), none).count() == 4
+
+
+def test_copies_of_toxic_examples_are_found_by_rare_words(spark):
+    from adspark.llm.toxicity import fit_examples, score_toxicity
+
+    # Invented words; no two texts share one, so none is linked to the label.
+    rng = random.Random(6)
+    rows = [(i, " ".join("".join(rng.choices("aeioulmnrst", k=12)) for _ in range(30)), int(i % 10 == 0)) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "id bigint, text string, toxic int")
+    model = fit_examples(labelled.select("id", "text"), labelled.select("id", "toxic"))
+    found = {r.doc_id: r for r in score_toxicity(docs(spark, [rows[i][1] for i in range(20)]), model).collect()}
+    assert all(found[i].near_ids[0] == i and found[i].near_cosines[0] > 0.999 for i in found)
+    assert all((found[i].score > 0.8) == (i % 10 == 0) for i in found)
