@@ -21,6 +21,10 @@ from adspark.session import checkpoint_root
 from adspark.sources.tables import read_table
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose text is probably toxic."""
     examples = labelled_examples(docs, read_table(spark, data_dir, "labels"))
@@ -28,12 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ID of each group of near copies.
+    """Keeps one document of each group of near copies, and all that have none; IDs may repeat or be null.
 
-    Of rows that share that ID, all with text stay as they are: the ID doesn't tell them apart.
+    Each row gets a key of its own, written first so that it stays the same.
+    The row with the smallest key of its group is kept.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    folder = _new_folder(spark)
+    docs.withColumn("__key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    kept = near_duplicates(keyed, "__key").where("__key = component_id").select("__key")
+    return keyed.join(kept, "__key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table; each result stays in a new folder beside the session's checkpoints."""
-    folder = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = _new_folder(spark)
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")

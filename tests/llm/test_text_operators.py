@@ -238,3 +238,13 @@ def test_copies_of_toxic_examples_are_found_by_rare_words(spark):
     found = {r.doc_id: r for r in score_toxicity(docs(spark, [rows[i][1] for i in range(20)]), model).collect()}
     assert all(found[i].near_ids[0] == i and found[i].near_cosines[0] > 0.999 for i in found)
     assert all((found[i].score > 0.8) == (i % 10 == 0) for i in found)
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    from corpus_pipeline import keep_one_of_each_group
+
+    copy, other, alone = ("one two three four five six seven", "a b c d e f g h", "red green blue white black brown")
+    rows = [(1, copy), (1, copy), (2, copy), (None, copy), (None, other), (None, other), (None, alone), (1, "same ID but another text here"), (None, None), (3, "")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(r.text or "" for r in kept.collect()) == sorted(["", "", copy, other, alone, "same ID but another text here"])
