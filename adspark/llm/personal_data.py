@@ -1,9 +1,9 @@
 """Finding personal data in texts, plain or disguised, with offsets into the original.
 
 Plain e-mail addresses, IP addresses, card and phone numbers are found first.
-Texts with signs of disguise are then normalised: look-alike letters and wide
-digits, invisible characters, ``(at)`` and ``dot``, digits and plus written as
-words. Every replacement keeps the source span it came from, so what the same
+Texts that normalising changes are then searched again. It undoes look-alike
+letters and wide digits, invisible characters, ``(at)`` and ``dot``, digits and
+plus written as words. Every replacement keeps the source span it came from, so what the same
 detectors find in the normalised text is mapped back to source characters.
 """
 
@@ -30,19 +30,13 @@ _DOTTED = re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Cyrillic and Greek letters that look like the Latin letter at the same place.
-_LOOKALIKES = dict(zip("АВЕКМНОРСТХІЈЅасеорхуіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοѵ", "ABEKMHOPCTXIJSaceopxyijsdqwABEZHIKMNOPTYXov", strict=True))
+# Cyrillic, Greek and Turkish letters that look like the Latin letter at the same place.
+_LOOKALIKES = dict(zip("АВЕКМНОРСТХІЈЅасеорхуіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοѵıİ", "ABEKMHOPCTXIJSaceopxyijsdqwABEZHIKMNOPTYXoviI", strict=True))
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 # Endings that make "name at host dot com" an address although it could be prose.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|us"
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"
 _DIGIT_WORD = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
-_SIGNS = re.compile(
-    rf"[{_INVISIBLE}Ͱ-ԯ٠-٩۰-۹०-९․﹒﹫！-～]"
-    r"|[\[({<] *(?:at|@|dot|\.) *[\])}>]"
-    rf"|\bdot\b|\b{_DIGIT_WORD}[ -]+{_DIGIT_WORD}[ -]+{_DIGIT_WORD}\b",
-    re.IGNORECASE,
-)
 _DOT = r"(?: *[\[({<] *(?:dot|\.) *[\])}>] *| +dot +)"
 _HOST = rf"[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)*"
 _DISGUISES = re.compile(
@@ -53,6 +47,14 @@ _DISGUISES = re.compile(
     rf"|\b(?P<digit>{_DIGIT_WORD})(?![a-z])",
     re.IGNORECASE,
 )
+# Every match of the pattern above holds one of these, which are faster to look for.
+_MARKS = ("[", "(", "{", "<", "dot", "plus")
+_WHOLE_WORDS = {word: re.compile(rf"{word}(?![a-z])(?<=\b{word})") for word in _DIGIT_WORDS}
+
+
+def _may_be_disguised(text: str) -> bool:
+    low = text.lower()
+    return any(mark in low for mark in _MARKS) or any(word in low and whole.search(low) for word, whole in _WHOLE_WORDS.items())
 
 
 def _luhn(digits: str) -> bool:
@@ -107,7 +109,7 @@ class Normalised:
         self.changed = [i for i, c in enumerate(source) if ord(c) in letters] if letters else []
         text = source.translate(letters)
         shift = 0
-        for found in _DISGUISES.finditer(text):
+        for found in _DISGUISES.finditer(text) if _may_be_disguised(text) else ():
             kind = found.lastgroup
             new = {"at": "@", "prose": "@", "dot": ".", "plus": "+"}.get(kind) or _DIGIT_WORDS[found[0].lower()]
             parts += [text[at : found.start()], new]
@@ -140,14 +142,14 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     A disguised identifier counts where it doesn't overlap a plain one.
     """
     found = [(kind, a, b, False) for kind, a, b in plain_spans(text)]
-    if _SIGNS.search(text):
+    normal = Normalised(text)
+    if normal.changed or normal.spans:
         taken = sorted((a, b) for _, a, b, _ in found)
         # The furthest end so far: spans of different kinds may overlap.
         ends = []
         for _, b in taken:
             ends.append(max(b, ends[-1] if ends else 0))
         starts = [a for a, _ in taken]
-        normal = Normalised(text)
         for kind, start, end in plain_spans(normal.text):
             a, b, disguised = normal.source(start, end)
             before = bisect.bisect_left(starts, b)

@@ -151,6 +151,18 @@ def test_plain_and_disguised_personal_data(spark):
     assert rows[0].text == "[email], [ip] and 300.1.1.1" and rows[7].text is None
 
 
+def test_each_disguise_is_found_without_other_signs():
+    from adspark.llm.personal_data import find_spans
+
+    # All identifiers are made up for the test.
+    bold = "".join(chr(0x1D41A + ord(c) - 97) for c in "jane")
+    for kind, text in [
+        ("email", f"{bold}@example.com"), ("phone", "plus 49 151 23456789"), ("phone", "+49 151 two 3456789"), ("phone", "+49 151 two three 456789"),
+        ("phone", "+49 151 \u09e8\u09e9\u09ea\u09eb\u09ec\u09ed\u09ee"), ("phone", "+\u0e54\u0e59 151 2345678"), ("ip", "10.0.0.f\u0131ve"),
+    ]:
+        assert find_spans(f"so {text}, yes") == [(kind, 3, 3 + len(text), True)], text
+
+
 def test_page_text_lays_out_blocks_lists_and_tables():
     from adspark.llm.page_text import render
 
