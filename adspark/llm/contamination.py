@@ -2,7 +2,8 @@
 
 Words become a template: numbers, names (capitalised inside a sentence) and
 units of measure turn into typed placeholders. Windows of template words are
-joined by hash. Along each alignment of a text with an item, a value of the
+joined by hash; those that are mostly placeholders, and items shorter than a
+window, by their real words. Along each alignment of a text with an item, a value of the
 item must always stand for the same value of the text; else the likeness is
 chance. What remains is a copy, word for word or with other parameters.
 """
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adspark.llm.shingles import U, utf8_arrays, window_hashes, words
+from adspark.llm.shingles import U, mix, utf8_arrays, window_hashes, words
 from adspark.session import ship_package
 
 #: Words that count as units of measure.
@@ -40,7 +41,10 @@ def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def template_windows(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per window its hash and whether it has at least ``width / 2`` plain words; per word its own hash and whether it is a placeholder."""
+    """Per window its hash and whether it has at least ``width / 2`` plain words; per word its own hash and whether it is a placeholder.
+
+    The hash of a window with fewer plain words is that of its real words.
+    """
     own, start, end = words(data, _gap)
     if len(own) < width:
         return own[:0], np.zeros(0, bool), own, np.zeros(len(own), bool)
@@ -54,34 +58,55 @@ def template_windows(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     kinds[(_unit_hashes[at] == own) & (kinds == 0)] = 3
     slots = kinds > 0
     count = np.r_[0, np.cumsum(slots)]
-    return window_hashes(np.where(slots, kinds.astype(np.uint64), own), width), 2 * (count[width:] - count[:-width]) <= width, own, slots
+    hashes, plain = window_hashes(np.where(slots, kinds.astype(np.uint64), own), width), 2 * (count[width:] - count[:-width]) <= width
+    if not plain.all():
+        hashes = np.where(plain, hashes, mix(window_hashes(own, width), 5))
+    return hashes, plain, own, slots
+
 
+def _windows(texts: DataFrame, width: int, wanted=None, lengths: tuple[int, ...] = ()) -> DataFrame:
+    """``(id, at, plain, total, plain_total, length, hash, slots)`` per window of ``(id, text)``.
 
-def _windows(texts: DataFrame, width: int, wanted=None) -> DataFrame:
-    """``(id, at, total, hash, slots)`` per window of ``(id, text)``; ``slots`` has the hashes of the placeholders' words."""
+    ``slots`` has the hashes of the placeholders' words, none where the window's
+    hash is that of its real words. Without ``wanted``, a text of fewer than
+    ``width`` words is one window of its ``length``; else the first of each
+    different window of the ``lengths`` is listed as well.
+    """
     ship_package(texts.sparkSession)
-    schema = texts.selectExpr("id", "0L at", "0L total", "0L hash", "array(0L) slots").schema
+    schema = texts.selectExpr("id", "0L at", "true plain", "0L total", "0L plain_total", "0L length", "0L hash", "array(0L) slots").schema
 
     def run(batches):
         table = wanted and np.unpackbits(np.frombuffer(wanted.value, np.uint8), bitorder="little").view(bool)
+
+        def kept(hashes):
+            if table is None:
+                return np.arange(len(hashes))
+            a, b = _bits(hashes)
+            return np.flatnonzero(table[a] & table[b])
+
         for batch in batches:
-            rows, at, total, hashes, values = [], [], [], [], []
+            rows = {name: [] for name in schema.names}
             for i, text in enumerate(utf8_arrays(batch["text"])):
                 found, plain, own, slots = template_windows(text, width)
-                keep = plain
-                if table is not None:
-                    a, b = _bits(found)
-                    keep = plain & table[a] & table[b]
-                keep = np.flatnonzero(keep)
-                if len(keep):
-                    rows += [i] * len(keep)
-                    at += keep.tolist()
-                    total += [int(plain.sum())] * len(keep)
-                    hashes.append(found[keep].view(np.int64))
-                    values += [own[k : k + width][slots[k : k + width]].view(np.int64) for k in keep]
-            if rows:
-                columns = [batch["id"].take(pa.array(rows)), pa.array(at), pa.array(total), pa.array(np.concatenate(hashes)), pa.array(values, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "at", "total", "hash", "slots"])
+                keep = kept(found)
+                rows["id"] += [i] * len(keep)
+                rows["at"] += keep.tolist()
+                rows["plain"] += plain[keep].tolist()
+                rows["total"] += [len(found)] * len(keep)
+                rows["plain_total"] += [int(plain.sum())] * len(keep)
+                rows["length"] += [width] * len(keep)
+                rows["hash"] += found[keep].view(np.int64).tolist()
+                rows["slots"] += [own[k : k + width][slots[k : k + width]].view(np.int64) if plain[k] else [] for k in keep]
+                for length in lengths if table is not None else [len(own)] if 0 < len(own) < width else []:
+                    short = mix(window_hashes(own, length), 5 + length)
+                    keep = kept(short)
+                    different, first = np.unique(short[keep], return_index=True)
+                    for value, at in zip(different.view(np.int64).tolist(), keep[first].tolist(), strict=True):
+                        for name, x in zip(schema.names, (i, at, False, 1, 0, length, value, []), strict=True):
+                            rows[name].append(x)
+            if rows["id"]:
+                columns = [batch["id"].take(pa.array(rows.pop("id"))), *(pa.array(v, pa.list_(pa.int64()) if k == "slots" else None) for k, v in rows.items())]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return texts.mapInArrow(run, schema)
 
@@ -106,30 +131,40 @@ def benchmark_matches(
 ) -> DataFrame:
     """``(id, item, windows, matched, share, verbatim)``: each text that holds ``least_share`` of an item's template windows.
 
-    ``verbatim`` is false when some number, name or unit was replaced. Texts
-    and items that are null or have fewer than ``width`` words match nothing;
-    rows with the same ID count as one text in parts.
+    Windows that are mostly numbers, names or units count only where they are
+    the same word for word; they are left out of ``windows`` and ``matched``
+    where the share of the others is no smaller. An item of fewer than
+    ``width`` words is one window and must be there word for word, so an item
+    of one word matches every text with that word. ``verbatim`` is false when
+    some number, name or unit was replaced. Null texts and items match
+    nothing; rows with the same ID count as one text in parts.
     """
     pick = lambda df, key: df.select(F.col(key).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     items = _windows(pick(benchmark, item_col), width)
-    found = _windows(pick(docs, id_col), width, _filter(items)).drop("total")
-    items = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "total", "hash", F.col("slots").alias("item_slots"))
+    lengths = tuple(sorted(r.length for r in items.where(F.col("length") < width).select("length").distinct().collect()))
+    found = _windows(pick(docs, id_col), width, _filter(items), lengths).select("id", "at", "hash", "slots")
+    items = items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "plain", "total", "plain_total", "hash", F.col("slots").alias("item_slots"))
     joined = found.join(items, "hash").withColumn("pairs", F.arrays_zip("item_slots", "slots"))
     aligned = joined.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("offset")).agg(
-        F.max("total").alias("windows"),
-        F.collect_set("item_at").alias("places"),
+        F.max("total").alias("total"),
+        F.max("plain_total").alias("plain_total"),
+        F.collect_set(F.struct("item_at", "plain")).alias("places"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
     # One value of the item stands for one value of the text.
     steady = aligned.where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
     verbatim = F.forall("pairs", lambda p: p["item_slots"] == p["slots"])
-    places = steady.select("id", "item", "windows", verbatim.alias("verbatim"), F.explode("places").alias("place"))
+    places = steady.select("id", "item", "total", "plain_total", verbatim.alias("verbatim"), F.explode("places").alias("place"))
     matches = places.groupBy("id", "item").agg(
-        F.max("windows").alias("windows"), F.count_distinct("place").alias("matched"), F.min("verbatim").alias("verbatim")
+        F.struct((F.count_distinct("place") / F.max("total")).alias("share"), F.lit(0).alias("plain"), F.max("total").alias("windows"), F.count_distinct("place").alias("matched")).alias("all"),
+        F.struct(
+            F.when(F.max("plain_total") > 0, F.count_distinct(F.when(F.col("place.plain"), F.col("place"))) / F.greatest(F.max("plain_total"), F.lit(1))).otherwise(0.0).alias("share"),
+            F.lit(1).alias("plain"), F.max("plain_total").alias("windows"), F.count_distinct(F.when(F.col("place.plain"), F.col("place"))).alias("matched"),
+        ).alias("others"),
+        F.min("verbatim").alias("verbatim"),
     )
-    share = F.col("matched") / F.col("windows")
-    return matches.where(share >= least_share).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "windows", "matched", share.alias("share"), "verbatim"
+    return matches.withColumn("best", F.greatest("all", "others")).where(F.col("best.share") >= least_share).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "best.windows", "best.matched", "best.share", "verbatim"
     )
 
 

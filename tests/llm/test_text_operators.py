@@ -182,6 +182,17 @@ def test_benchmark_items_are_found_with_other_numbers(spark):
     assert sorted(r.doc_id for r in without_benchmark(docs(spark, texts), benchmark).collect()) == [2, 3, 4, 5]
 
 
+def test_short_items_and_items_of_numbers_or_names_are_found_word_for_word(spark):
+    from adspark.llm.contamination import benchmark_matches
+
+    items = ["What is the capital of France?", "1 1 2 3 5 8 13 21 34 55 89", "THE OLD MAN AND THE SEA BY ERNEST HEMINGWAY", "7 + 5 = 12"]
+    texts = [f"So: {item} And more words follow here." for item in items]
+    texts += [items[0], "What is the capital of Spain?", "So: 1 1 2 3 5 8 13 22 35 57 92 and more", None, ""]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = benchmark_matches(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.share, r.verbatim) for r in found) == [(0, 0, 1.0, True), (1, 1, 1.0, True), (2, 2, 1.0, True), (3, 3, 1.0, True), (4, 0, 1.0, True)]
+
+
 def test_code_search_matches_brute_force(spark):
     from adspark.llm.code_search import nearest_codes
 
