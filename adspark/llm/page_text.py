@@ -26,12 +26,19 @@ ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset(
-    "head script style template title noscript iframe object audio video canvas svg math datalist noembed noframes select textarea".split()
+    "head script style template title noscript iframe object audio video canvas datalist noembed noframes".split()
 )
+#: Parts of drawings and formulas that are never shown themselves.
+FOREIGN = {
+    "svg": frozenset("desc defs metadata symbol clippath mask marker pattern".split()),
+    "math": frozenset("annotation annotation-xml mphantom".split()),
+}
+#: Elements whose parts stand apart, above or beside each other, though nothing separates them in the source.
+_APART = frozenset("mfrac msub msup msubsup munder mover munderover mmultiscripts mroot mtable mtr".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 LINES = frozenset(
     "address article aside body caption center dd details dialog dir div dt figcaption footer form header hgroup html "
-    "legend li main menu nav optgroup option search section summary tbody td tfoot th thead tr".split()
+    "legend li main menu nav search section summary tbody td tfoot th thead tr".split()
 )
 BLOCKS = PARAGRAPHS | LINES
 #: Start tag -> the open elements that it ends, and the elements that shield those further out.
@@ -44,6 +51,8 @@ ENDS = {
     "td": ({"td", "th"}, {"table", "tr"}),
     "th": ({"td", "th"}, {"table", "tr"}),
     "body": ({"head"}, {"body"}),
+    "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 } | {t: ({*_ROWS, "caption", "tr"}, {"table"}) for t in _ROWS}
 _HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 
@@ -115,9 +124,12 @@ def parse(html: str) -> Node:
             end(*ENDS[tag])
         node = Node(tag, found[3])
         open_nodes[-1].children.append(node)
+        if found[3].endswith("/") and (tag in FOREIGN or counts.get("svg") or counts.get("math")):
+            continue  # only in drawings and formulas does a slash end an element
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(html, at)
-            node.children.append(html[at : stop.start() if stop else len(html)])
+            text = html[at : stop.start() if stop else len(html)]
+            node.children.append(unescape(text) if tag == "textarea" else text)
             at = stop.end() if stop else len(html)
         elif tag not in VOID:
             open_nodes.append(node)
@@ -136,6 +148,34 @@ def _close_last(open_nodes: list[Node], tag: str, shields: set[str], close) -> N
     return None
 
 
+def _shown_options(select: Node) -> list[str]:
+    """The chosen option of a drop-down list, or all lines of a list box."""
+    options, todo = [], [(c, False) for c in reversed(select.children)]
+    while todo:
+        node, disabled = todo.pop()
+        if isinstance(node, str) or node.hidden():
+            continue
+        disabled |= node.attribute("disabled") is not None
+        if node.tag != "option":
+            if node.tag == "optgroup":
+                options.append((node.attribute("label") or "", True, None))
+            todo += [(c, disabled) for c in reversed(node.children)]
+            continue
+        parts, inner = [], [node]
+        while inner:
+            part = inner.pop()
+            if isinstance(part, str):
+                parts.append(part)
+            elif not part.hidden():
+                inner += reversed(part.children)
+        options.append((node.attribute("label") or "".join(parts), disabled, node.attribute("selected") is not None))
+    size = select.attribute("size") or ""
+    if select.attribute("multiple") is not None or (re.fullmatch(r"[0-9]+", size) and size.lstrip("0") not in ("", "1")):
+        return [text for text, _, _ in options]
+    chosen = [text for text, _, selected in options if selected]
+    return chosen[-1:] or [text for text, disabled, _ in options if not disabled][:1]
+
+
 class Layout:
     """Collects text into lines; line ends and blank lines between blocks don't add up."""
 
@@ -199,6 +239,7 @@ def render(html: str) -> str:
     tables: list[list[list[tuple[str, int]]]] = []
     lists: list[list] = []  # kind and number of the open lists
     pre = 0
+    foreign: list[str] = []  # the open drawings and formulas
     todo: list = [(parse(html), False)]
     while todo:
         node, leaving = todo.pop()
@@ -210,8 +251,23 @@ def render(html: str) -> str:
             continue
         tag = node.tag
         if not leaving:
-            if node.hidden():
+            if node.hidden() or (foreign and tag in FOREIGN[foreign[-1]]):
+                continue
+            if tag == "select":
+                shown = _shown_options(node)
+                for text in shown:
+                    if len(shown) > 1:
+                        out.lines(1)
+                    out.flow(text)
+                if len(shown) > 1:
+                    out.lines(1)
+                continue
+            if tag == "textarea" and not "".join(node.children).strip():
                 continue
+            if tag in FOREIGN:
+                foreign.append(tag)
+            elif tag == "text" and foreign:
+                out.flow(" ")
             if tag == "br":
                 out.gap, out.space = out.gap + 1, False
                 continue
@@ -232,11 +288,16 @@ def render(html: str) -> str:
             elif tag in ("td", "th") and tables:
                 outputs.append(out)
                 out = Layout()
-            pre += tag == "pre"
+            pre += tag in ("pre", "textarea")
             todo.append((node, True))
-            todo += [(c, False) for c in reversed(node.children)]
+            for child in reversed(node.children):
+                todo += [(child, False), (" ", False)] if tag in _APART and child is not node.children[0] else [(child, False)]
             continue
-        pre -= tag == "pre"
+        pre -= tag in ("pre", "textarea")
+        if tag in FOREIGN:
+            foreign.pop()
+        elif tag == "text" and foreign:
+            out.flow(" ")
         if tag in ("td", "th") and tables:
             text, out = " ".join(out.text().split()), outputs.pop()
             span = (node.attribute("colspan") or "1") if node.attributes else "1"

@@ -171,6 +171,19 @@ def test_page_text_lays_out_blocks_lists_and_tables():
     assert render("") == "" and render("<div>" * 20000 + "x") == "x"
 
 
+def test_page_text_has_formulas_drawings_and_form_contents():
+    from adspark.llm.page_text import render
+
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>\\frac</annotation></semantics></math>"
+    assert render(f"So {formula}.") == "So x=1 2."
+    drawing = "<svg><title>no</title><defs/><desc>no</desc><path d='M0'/><defs><text>no</text></defs><text>North</text><text>So<tspan>uth</tspan></text></svg>"
+    assert render(f"<p>Map: {drawing} end") == "Map: North South end"
+    assert render("<p>Note: <textarea>a &lt; b\n  c</textarea> end<textarea></textarea>") == "Note: a < b\n  c end"
+    assert render("<p>In <select><option>May<option selected>June<option>July</select> only") == "In June only"
+    assert render("<p>In <select><option disabled>Month<option>May</option><option>June</select> only") == "In May only"
+    assert render("<select multiple><option>May<option>June</select>") == "May\nJune"
+
+
 def test_benchmark_items_are_found_with_other_numbers(spark):
     from adspark.llm.contamination import benchmark_matches, without_benchmark
 
