@@ -34,7 +34,18 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOKALIKES = dict(zip("АВЕКМНОРСТХІЈЅасеорхуіјѕԁԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧοѵıİ", "ABEKMHOPCTXIJSaceopxyijsdqwABEZHIKMNOPTYXoviI", strict=True))
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 # Endings that make "name at host dot com" an address although it could be prose.
-_ENDINGS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|us"
+_ENDINGS = "|".join(
+    (
+        "com org net edu gov info eu uk ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz "
+        "ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et fi fj fk fm fo fr ga gb gd ge gf gg "
+        "gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu ie il im io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz "
+        "lb lc li lk lr ls lt lu lv ly mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz "
+        "om pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st su sv sx sy sz "
+        "tc td tf tg th tj tk tl tm tn tr tt tv tw tz ua ug us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"
+    ).split()
+)
+# Country endings that are common words; they count when the name or host has a digit, dot or hyphen.
+_WORD_ENDINGS = "am|as|at|be|by|do|id|in|is|it|la|ma|me|my|no|pa|so|to"
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"
 _DIGIT_WORD = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
 _DOT = r"(?: *[\[({<] *(?:dot|\.) *[\])}>] *| +dot +)"
@@ -42,11 +53,23 @@ _HOST = rf"[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)*"
 _DISGUISES = re.compile(
     r"(?P<at> *[\[({<] *(?:at|@) *[\])}>] *)"
     rf"|(?P<prose> +at +)(?={_HOST}{_DOT}(?:{_ENDINGS})\b)"
+    rf"|(?P<unsure> +at +)(?={_HOST}{_DOT}(?:{_WORD_ENDINGS})\b)"
     rf"|(?<=[a-z0-9])(?P<dot>{_DOT})(?=[a-z0-9])"
     rf"|\b(?P<plus>plus *)(?={_DIGIT_WORD}\b|[0-9])"
     rf"|\b(?P<digit>{_DIGIT_WORD})(?![a-z])",
     re.IGNORECASE,
 )
+_UNSURE_HOST = re.compile(rf"({_HOST}){_DOT}(?:{_WORD_ENDINGS})\b", re.IGNORECASE)
+_NAME = re.compile(r"(?:[a-z0-9_%+.-]| +dot +(?=[a-z0-9]))+\Z", re.IGNORECASE)
+_SURE = re.compile(rf"[0-9.-]|{_DOT}", re.IGNORECASE)
+
+
+def _is_address(text: str, start: int, end: int) -> bool:
+    """Whether the name before or the host after an "at" has a digit, dot or hyphen."""
+    name = _NAME.search(text, max(0, start - 64), start)
+    return bool(name and (_SURE.search(name[0]) or _SURE.search(_UNSURE_HOST.match(text, end)[1])))
+
+
 # Every match of the pattern above holds one of these, which are faster to look for.
 _MARKS = ("[", "(", "{", "<", "dot", "plus")
 _WHOLE_WORDS = {word: re.compile(rf"{word}(?![a-z])(?<=\b{word})") for word in _DIGIT_WORDS}
@@ -111,7 +134,9 @@ class Normalised:
         shift = 0
         for found in _DISGUISES.finditer(text) if _may_be_disguised(text) else ():
             kind = found.lastgroup
-            new = {"at": "@", "prose": "@", "dot": ".", "plus": "+"}.get(kind) or _DIGIT_WORDS[found[0].lower()]
+            if kind == "unsure" and not _is_address(text, found.start(), found.end()):
+                continue
+            new = {"at": "@", "prose": "@", "unsure": "@", "dot": ".", "plus": "+"}.get(kind) or _DIGIT_WORDS[found[0].lower()]
             parts += [text[at : found.start()], new]
             spans.append((found.start() + shift, found.start(), found.end()))
             at = found.end()

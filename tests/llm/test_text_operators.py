@@ -163,6 +163,16 @@ def test_each_disguise_is_found_without_other_signs():
         assert find_spans(f"so {text}, yes") == [(kind, 3, 3 + len(text), True)], text
 
 
+def test_spelled_addresses_of_all_countries_are_found_but_not_prose():
+    from adspark.llm.personal_data import find_spans
+
+    # All addresses are made up for the test.
+    for text in ["jane at example dot ca", "jane at example dot ch", "jane7 at example dot it", "jane at my-example dot no", "jane dot doe at example dot at"]:
+        assert [s[0] for s in find_spans(f"Ask {text}, please")] == ["email"], text
+    for text in ["Look at the dot in the middle", "We stared at one dot to the left", "Point at that dot. No, at this dot is best"]:
+        assert find_spans(text) == [], text
+
+
 def test_page_text_lays_out_blocks_lists_and_tables():
     from adspark.llm.page_text import render
 
