@@ -80,6 +80,7 @@ class Examples:
         common[owner[often], at[often]] = held[often]
         owner, at, held = owner[~often], at[~often], held[~often]
         order = np.argsort(at, kind="stable")
+        owner = owner.astype(np.uint16 if len(vectors) <= 1 << 16 else np.int32)
         starts = np.r_[0, np.cumsum(np.bincount(at, minlength=len(index)))]
         nothing = np.array([0.0])
         return cls(index, weights, ids, toxic, starts, owner[order], held[order], common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
@@ -114,11 +115,12 @@ class Examples:
         power = cosines**4
         return float(power @ self.toxic[at] / power.sum()) if len(at) else None
 
-    def own_votes(self, vectors: list[tuple[np.ndarray, np.ndarray]], places: list[int]) -> Iterator[tuple[float | None, float | None]]:
-        """For the examples at ``places``: the vote on each without itself, and on a copy of it."""
-        for place, cosines in zip(places, self.cosines(vectors), strict=True):
+    def own_votes(self, ids: list[int], texts: list[str | None]) -> Iterator[tuple[float | None, float | None]]:
+        """For each of the examples: the vote on it without itself, and on a copy of it."""
+        for own, cosines in zip(ids, self.cosines([vector(t, self.index, self.weights) for t in texts]), strict=True):
             copy = self.vote(*self.nearest(cosines))
-            cosines[place] = 0
+            same = np.flatnonzero(self.ids == own)
+            cosines[same[np.argmax(cosines[same])]] = 0
             yield self.vote(*self.nearest(cosines)), copy
 
     def scores(self, texts: list[str | None]) -> Iterator[tuple[float, list[int], list[float]]]:
@@ -132,7 +134,7 @@ class Examples:
 
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rising step function of x nearest to y, as the middle and height of each step; adjacent violators are pooled."""
-    order = np.argsort(x, kind="stable")
+    order = np.lexsort((y, x))
     steps: list[list[float]] = []
     for a, b in zip(x[order], y[order], strict=True):
         steps.append([a, b, 1])
@@ -194,20 +196,20 @@ def fit_examples(
     rows = sample.mapInArrow(vectors, "id bigint, toxic int, at binary, weights binary").toArrow().sort_by([("id", "ascending"), ("at", "ascending")])
     pairs = [(np.frombuffer(a, np.int32), np.frombuffer(w, np.float32)) for a, w in zip(rows["at"].to_pylist(), rows["weights"].to_pylist(), strict=True)]
     model = Examples.build(index, weights, rows["id"].to_numpy(), rows["toxic"].to_numpy().astype(float), pairs, k)
-    fitted = spark.sparkContext.broadcast((model, pairs))
+    shared.destroy()
+    fitted = spark.sparkContext.broadcast(model)
 
     def votes(batches):
         for batch in batches:
-            model, pairs = fitted.value
-            places = batch["id"].to_pylist()
-            own = list(model.own_votes([pairs[i] for i in places], places))
-            yield pa.RecordBatch.from_arrays([batch["id"], *(pa.array([o[i] for o in own], pa.float64()) for i in (0, 1))], ["id", "new", "copy"])
+            own = list(fitted.value.own_votes(batch["id"].to_pylist(), batch["text"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], *(pa.array([o[i] for o in own], pa.float64()) for i in (0, 1))], ["toxic", "new", "copy"])
 
-    own = spark.range(len(pairs)).mapInArrow(votes, "id bigint, new double, copy double").toArrow().sort_by("id")
+    own = sample.mapInArrow(votes, "toxic int, new double, copy double").toArrow()
+    fitted.destroy()
     x = np.concatenate([own[c].to_numpy().astype(float) for c in ("new", "copy")])
-    y = np.tile(model.toxic, 2)[~np.isnan(x)]
-    if len(y):
-        model.votes, model.rates = isotonic(x[~np.isnan(x)], y)
+    y = np.tile(own["toxic"].to_numpy().astype(float), 2)
+    if not np.isnan(x).all():
+        model.votes, model.rates = isotonic(x[~np.isnan(x)], y[~np.isnan(x)])
     return model
 
 
