@@ -14,8 +14,11 @@ from adspark.llm.contamination import benchmark_matches
 from adspark.llm.near_duplicates import near_duplicates
 from adspark.llm.page_text import page_text
 from adspark.llm.personal_data import KINDS, personal_data
+from adspark.llm.secret_scan import secrets
+from adspark.llm.source_audit import source_divergence
 from adspark.llm.token_archive import new_archive_folder, read_token_archive, write_token_archive
 from adspark.llm.toxicity import Examples, fit_examples, score_toxicity
+from adspark.llm.whitening import fit_whitening, whiten, whole_vectors
 from adspark.llm.word_pieces import count_tokens
 from adspark.sources.tables import read_table
 
@@ -106,3 +109,28 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_texts(encoded, vocabulary()).select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each source uses most beyond the others."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind, a digest of the spans that fixed patterns find, and all spans."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    found = secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    line = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    joined = lambda spans: F.array_join(F.transform(spans, line), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"), count("random").alias("n_random"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their 16 leading components, each scaled to variance 1."""
+    whole = whole_vectors(read_table(spark, data_dir, "embeddings"))
+    return whiten(whole, fit_whitening(whole))
