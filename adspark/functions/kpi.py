@@ -83,9 +83,29 @@ def measure_conditions(rules: KpiRules | str) -> dict[str, Column]:
     }
 
 
+#: Sums of values below this are kept as decimals, which add up exactly in any order.
+EXACT_BELOW = 1e18
+
+
+def exact_part(value: Column) -> Column:
+    """Sum of the values in decimals of nine places; leaves out those that are too large for them."""
+    return F.coalesce(F.sum(F.when(F.abs(value) < EXACT_BELOW, value.cast("decimal(28,9)"))), F.lit(0).cast("decimal(38,9)"))
+
+
+def vast_part(value: Column) -> Column:
+    """Sum of the values that ``exact_part`` leaves out."""
+    return F.coalesce(F.sum(F.when(F.abs(value) >= EXACT_BELOW, value)), F.lit(0.0))
+
+
+def exact_sum(value: str | Column) -> Column:
+    """A sum of doubles that doesn't depend on the order of the rows; 0 without rows."""
+    value = F.col(value) if isinstance(value, str) else value
+    return exact_part(value).cast("double") + vast_part(value)
+
+
 def money(value: str, cond: Column) -> Column:
     """sum(value where cond) / 1000, and 0 when no row qualifies."""
-    return (F.coalesce(F.sum(F.when(cond, F.col(value))), F.lit(0.0)) / 1000.0)
+    return exact_sum(F.when(cond, F.col(value))) / 1000.0
 
 
 def kpi_aggregates(rules: KpiRules | str = WIN_FLAG) -> list[Column]:
@@ -93,3 +113,19 @@ def kpi_aggregates(rules: KpiRules | str = WIN_FLAG) -> list[Column]:
     r = rules_for(rules)
     counts = [F.count_if(cond).alias(name) for name, cond in measure_conditions(r).items()]
     return counts + [money("winprice", r.paid()).alias("spend"), money("adpayment", r.paid()).alias("cost")]
+
+
+def kpi_parts(rules: KpiRules | str = WIN_FLAG) -> list[Column]:
+    """The measures of a part of the log, in a form that ``kpi_totals`` adds up with other parts."""
+    r = rules_for(rules)
+    parts = [F.count_if(cond).alias(name) for name, cond in measure_conditions(r).items()]
+    for name, column in zip(MONEY_MEASURES, ("winprice", "adpayment"), strict=True):
+        value = F.when(r.paid(), F.col(column))
+        parts += [exact_part(value).alias(f"{name}_exact"), vast_part(value).alias(f"{name}_vast")]
+    return parts
+
+
+def kpi_totals() -> list[Column]:
+    """Nine aggregate expressions over rows of ``kpi_parts``; money is divided by 1000 once, after the last sum."""
+    total = lambda name: (F.sum(f"{name}_exact").cast("double") + F.sum(f"{name}_vast")) / 1000.0
+    return [F.sum(c).alias(c) for c in COUNT_MEASURES] + [total(c).alias(c) for c in MONEY_MEASURES]

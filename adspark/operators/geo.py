@@ -143,20 +143,24 @@ def reply_names(replies: DataFrame) -> DataFrame:
 
 
 def refresh_cache_with(cache: DataFrame, cells: DataFrame, resolve) -> DataFrame:
-    """Fills missing and empty cache cells with ``resolve(cells) -> (geohash, name)``.
+    """The cache with the cells of ``resolved_cells`` filled in; non-empty entries stay unchanged."""
+    filled = cache.where(F.col("areas") != "").select("geohash", "areas")
+    return filled.unionByName(resolved_cells(cache, cells, resolve))
+
+
+def resolved_cells(cache: DataFrame, cells: DataFrame, resolve) -> DataFrame:
+    """``(geohash, areas)`` of the missing and empty cache cells only, from ``resolve(cells) -> (geohash, name)``.
 
     Each such cell gets its resolved names, distinct and sorted, joined by ','
-    ('' when none); non-empty entries stay unchanged.
+    ('' when none).
     """
-    cache = cache.select("geohash", F.coalesce("areas", F.lit("")).alias("areas"))
     filled = cache.where(F.col("areas") != "")
     todo = (
-        cache.where(F.col("areas") == "").select("geohash")
+        cache.where(F.coalesce("areas", F.lit("")) == "").select("geohash")
         .unionByName(cells.select("geohash"))
         .distinct()
         .join(filled.select("geohash"), "geohash", "left_anti")
     )
     found = resolve(todo).join(todo, "geohash", "left_semi")
     names = found.groupBy("geohash").agg(F.array_join(F.sort_array(F.collect_set("name")), ",").alias("areas"))
-    resolved = todo.join(names, "geohash", "left").select("geohash", F.coalesce("areas", F.lit("")).alias("areas"))
-    return filled.unionByName(resolved)
+    return todo.join(names, "geohash", "left").select("geohash", F.coalesce("areas", F.lit("")).alias("areas"))

@@ -154,6 +154,6 @@ def device_id_sharing(log: DataFrame) -> DataFrame:
     rows = sets.select("ids", "events", F.explode("ids").alias("id"))
     events = rows.groupBy("id").agg(F.sum("events").alias("events"))
     pairs = rows.select("id", F.explode("ids").alias("other")).where("id != other").distinct()
-    kinds = pairs.groupBy("id", F.substring_index("other", ":", 1).alias("kind")).agg(F.count(F.lit(1)).alias("n"))
+    kinds = pairs.groupBy("id", F.substring("other", 1, 2).alias("kind")).agg(F.count(F.lit(1)).alias("n"))
     linked = kinds.groupBy("id").agg(F.sum("n").alias("linked_ids"), F.max("n").alias("max_per_kind"))
     return events.join(linked, "id", "left").na.fill(0, ["linked_ids", "max_per_kind"])

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adspark.functions.kpi import BID_FLAG, LINE_ORDER, WIN_FLAG, KpiRules, kpi_aggregates, measure_conditions, rules_for
+from adspark.functions.kpi import (
+    BID_FLAG, LINE_ORDER, WIN_FLAG, KpiRules, exact_sum, kpi_aggregates, kpi_parts, kpi_totals, measure_conditions, money, rules_for,
+)
 from adspark.functions.text import double_text
 from adspark.functions.parse import text
 
@@ -56,23 +58,12 @@ def kpi_by_app_name(log: DataFrame, app_dict: DataFrame, rules: KpiRules | str =
     cost are divided by 1000 once, after the last sum. ``other=None`` leaves
     unknown apps in a null group.
     """
-    r = rules_for(rules)
-    counts = [F.count_if(cond).alias(name) for name, cond in measure_conditions(r).items()]
-    raw = log.groupBy(text("appid").alias("appid"), text("appname").alias("appname")).agg(
-        *counts,
-        F.coalesce(F.sum(F.when(r.paid(), F.col("winprice"))), F.lit(0.0)).alias("_winprice"),
-        F.coalesce(F.sum(F.when(r.paid(), F.col("adpayment"))), F.lit(0.0)).alias("_adpayment"),
-    )
+    raw = log.groupBy(text("appid").alias("appid"), text("appname").alias("appname")).agg(*kpi_parts(rules))
     d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     joined = raw.join(d, F.col("appid") == F.col("_dict_appid"), "left")
     looked_up = F.col("_dict_name") if other is None else F.coalesce("_dict_name", F.lit(other))
     name = F.when(F.col("appname") != "", F.col("appname")).otherwise(looked_up)
-    count_names = list(measure_conditions(r))
-    return joined.groupBy(name.alias("appname")).agg(
-        *[F.sum(c).cast("long").alias(c) for c in count_names],
-        (F.sum("_winprice") / 1000.0).alias("spend"),
-        (F.sum("_adpayment") / 1000.0).alias("cost"),
-    )
+    return joined.groupBy(name.alias("appname")).agg(*kpi_totals())
 
 
 def region_counts(log: DataFrame) -> DataFrame:
@@ -113,12 +104,7 @@ def kpi_rule_differences(log: DataFrame, by: list[str]) -> DataFrame:
         for m in ("raw_requests", "valid_requests", "ad_requests", "wins")
     ]
     for name, col in (("spend", "winprice"), ("cost", "adpayment")):
-        aggs.append(
-            (
-                F.coalesce(F.sum(F.when(BID_FLAG.paid(), F.col(col))), F.lit(0.0)) / 1000.0
-                - F.coalesce(F.sum(F.when(WIN_FLAG.paid(), F.col(col))), F.lit(0.0)) / 1000.0
-            ).alias(f"d_{name}")
-        )
+        aggs.append((money(col, BID_FLAG.paid()) - money(col, WIN_FLAG.paid())).alias(f"d_{name}"))
     return log.groupBy(*[key_column(c) for c in by]).agg(*aggs)
 
 
@@ -147,7 +133,7 @@ def kpi_region_preview(log: DataFrame, n: int = 20) -> DataFrame:
 def keyed_mean(df: DataFrame, key: str, value: str) -> DataFrame:
     """Sum, count and mean of ``value`` per ``key``, in one partial aggregate."""
     return df.groupBy(key).agg(
-        F.sum(value).alias("total"), F.count(value).alias("n"), (F.sum(value) / F.count(value)).alias("mean")
+        exact_sum(value).alias("total"), F.count(value).alias("n"), (exact_sum(value) / F.count(value)).alias("mean")
     )
 
 
@@ -169,10 +155,20 @@ def kpi_by_day(log: DataFrame) -> DataFrame:
     return log.groupBy(request_day().alias("day")).agg(*kpi_aggregates(WIN_FLAG))
 
 
+def daily_region_parts(log: DataFrame) -> DataFrame:
+    """Win-rule measures per day, province and city of a part of the log, to be added up by ``daily_region_report``."""
+    return log.groupBy(request_day().alias("day"), key_column("provincename"), key_column("cityname")).agg(*kpi_parts(WIN_FLAG))
+
+
+def daily_region_report(parts: DataFrame) -> DataFrame:
+    """The nine measures per day, province and city over all parts."""
+    return parts.groupBy("day", "provincename", "cityname").agg(*kpi_totals())
+
+
 def top_apps_by_spend(log: DataFrame, n: int = 10) -> DataFrame:
     paid = WIN_FLAG.paid()
     per_app = log.groupBy(text("appid").alias("appid")).agg(
-        (F.coalesce(F.sum(F.when(paid, F.col("winprice"))), F.lit(0.0)) / 1000.0).alias("spend"),
+        money("winprice", paid).alias("spend"),
         F.count_if(WIN_FLAG.win()).alias("wins"),
     )
     return ranked(per_app, [F.col("spend").desc(), F.col("appid").asc()], n)

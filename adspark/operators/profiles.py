@@ -17,6 +17,25 @@ def pack_profiles(profiles: DataFrame, key: str = "user_key") -> DataFrame:
     return profiles.groupBy(key).agg(F.sort_array(F.collect_list(pair)).alias("tags"))
 
 
+def profile_rows(stored: DataFrame) -> DataFrame:
+    """``(user_key, day, tag, weight)``: one row per entry of the stored tag lists; a null entry gives a null tag and weight."""
+    entries = stored.select("user_key", "day", F.explode("tags").alias("_t"))
+    return entries.select("user_key", "day", "_t.tag", "_t.weight")
+
+
+def merge_days(rows: DataFrame) -> DataFrame:
+    """``(user_key, tag, weight, days, first_day, last_day)`` from the tags of single days.
+
+    Weights add up, a null one as 0; a day counts once however often it has the
+    tag. Rows without a tag are skipped. Each user's tags are added up by day
+    first, so a tag's days are counted without gathering them.
+    """
+    by_day = rows.where(F.col("tag").isNotNull()).groupBy("user_key", "tag", "day").agg(F.sum(F.coalesce("weight", F.lit(0))).alias("weight"))
+    return by_day.groupBy("user_key", "tag").agg(
+        F.sum("weight").alias("weight"), F.count("day").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+
+
 def profile_lines(profiles: DataFrame, key: str = "user_key") -> DataFrame:
     """``(key, tags)`` with tags written ``(tag,weight),(tag,weight)`` in tag order."""
     packed = pack_profiles(profiles, key)

@@ -229,7 +229,7 @@ def tag_counts(tags: DataFrame) -> DataFrame:
     return tags.groupBy("tag").agg(F.sum("weight").alias("weight"))
 
 
-def user_profiles(log: DataFrame, sides: TagSides) -> DataFrame:
-    """``(user_key, tag, weight)``: tag weights summed per user key over identified events."""
-    tagged = event_tags(with_user_key(log), sides, keep=("user_key",))
-    return tagged.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
+def user_profiles(log: DataFrame, sides: TagSides, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(user_key, *by, tag, weight)``: tag weights summed per user key, and per value of ``by``, over identified events."""
+    keys = ("user_key", *by)
+    return event_tags(with_user_key(log), sides, keep=keys).groupBy(*keys, "tag").agg(F.sum("weight").alias("weight"))

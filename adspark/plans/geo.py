@@ -95,23 +95,19 @@ select cells.geohash, coalesce((select string_agg(distinct name, ',' order by na
                                 where near.geohash = cells.geohash), '') from cells"""
 
 
-def stored_area_cache(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The cache as last stored at ``path``, before the first write the input table."""
-    stored = store.read_latest_snapshot(spark, path)
-    return dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache")) if stored is None else stored
-
-
-def refreshed_area_cache(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def update_area_cache(spark: SparkSession, data_dir: str, path: str, resolve) -> DataFrame:
+    """Stores the cells that the cache lacks or holds as empty, resolved by ``resolve``, and returns the whole cache."""
+    base = dictionaries.read_area_cache(read_table(spark, data_dir, "area_cache"))
     cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
-    cache = stored_area_cache(spark, data_dir, path)
-    return geo.refresh_area_cache(cache, cells, read_table(spark, data_dir, "business_areas"))
+    store.append_write(geo.resolved_cells(store.read_store(spark, path, ["geohash"], base), cells, resolve), path)
+    return store.read_store(spark, path, ["geohash"], base)
 
 
 def refresh_area_cache(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Fills missing or empty cache cells from nearby areas, writes the refreshed cache, returns it."""
+    """Fills missing or empty cache cells from nearby areas, stores them, and returns the refreshed cache."""
+    areas = read_table(spark, data_dir, "business_areas")
     path = store_path or store_dir(spark, "area_cache", data_dir)
-    store.write_snapshot(refreshed_area_cache(spark, data_dir, path), path)
-    return store.read_latest_snapshot(spark, path)
+    return update_area_cache(spark, data_dir, path, lambda todo: geo.nearby_areas(todo, areas).select("geohash", "name"))
 
 
 AREA_TAGS_AFTER_REFRESH_SQL = f"""
@@ -147,12 +143,8 @@ def refresh_area_cache_from_replies(spark: SparkSession, data_dir: str, store_pa
     """Fills missing or empty cache cells from the stored geocoder replies of each cell.
 
     A cell's entry becomes all area names of all its replies, distinct and
-    sorted, joined by ',' ('' when none). Writes the refreshed cache and returns it.
+    sorted, joined by ',' ('' when none). Stores those cells and returns the refreshed cache.
     """
-    path = store_path or store_dir(spark, "area_cache_from_replies", data_dir)
-    cells = geo.event_cells(read_log_table(spark, data_dir, spread=True))
-    cache = stored_area_cache(spark, data_dir, path)
     replies = geo.reply_names(read_table(spark, data_dir, "geocoder_replies"))
-    refreshed = geo.refresh_cache_with(cache, cells, lambda todo: replies)
-    store.write_snapshot(refreshed, path)
-    return store.read_latest_snapshot(spark, path)
+    path = store_path or store_dir(spark, "area_cache_from_replies", data_dir)
+    return update_area_cache(spark, data_dir, path, lambda todo: replies)

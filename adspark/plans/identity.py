@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.operators import graph
+from adspark.plans import tagging
 from adspark.plans.sql_fragments import DEVICE_IDS_SQL, EVENT_TAGS_SQL, IDENTIFIED_SQL
 from adspark.plans.tagging import DEFAULT_DAY, load_sides
 from adspark.session import store_dir
-from adspark.sources import store
-from adspark.sources.tables import read_log_table, read_table
+from adspark.sources.tables import read_log_table
 
 IDENTITY_EDGES_SQL = f"""
 select distinct ids[1] as src, unnest(ids) as dst
@@ -102,7 +102,7 @@ DEVICE_ID_SHARING_SQL = f"""
 with src as (select {DEVICE_IDS_SQL} as ids from ad_events where {IDENTIFIED_SQL}),
 r as (select ids, unnest(ids) as id from src),
 p as (select distinct id, other from (select id, unnest(ids) as other from r) where id <> other),
-k as (select id, split_part(other, ':', 1) as kind, count(*) as n from p group by 1, 2),
+k as (select id, substr(other, 1, 2) as kind, count(*) as n from p group by 1, 2),
 m as (select id, sum(n) as linked, max(n) as most from k group by 1)
 select e.id, e.events::bigint as events, coalesce(m.linked, 0)::bigint as linked_ids, coalesce(m.most, 0)::bigint as max_per_kind
 from (select id, count(*) as events from r group by 1) e left join m using (id)"""
@@ -125,15 +125,6 @@ def upsert_identity_profile_rows(
     spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
 ) -> DataFrame:
     """Stores the day's identity profiles, one row per tag: the rows of written identities replaced, all else kept."""
+    rows = identity_profiles(spark, data_dir).withColumnRenamed("component", "user_key")
     path = store_path or store_dir(spark, "identity_profile_rows", data_dir)
-    base = read_table(spark, data_dir, "profile_store").select("user_key", "day", F.explode("tags").alias("t"))
-    base = base.select("user_key", "day", "t.tag", "t.weight")
-    stored = store.read_day_store(spark, path)
-    if stored is not None:
-        base = store.overlay_days(base, stored)
-    rows = store.materialize(spark, identity_profiles(spark, data_dir), "identity_profiles")
-    written = rows.select(F.col("component").alias("user_key")).distinct()
-    kept = base.where(F.col("day") == day).join(written, "user_key", "left_anti")
-    new = rows.select(F.col("component").alias("user_key"), F.lit(day).alias("day"), "tag", "weight")
-    store.write_day_snapshot(kept.select("user_key", "day", "tag", "weight").unionByName(new), path, day)
-    return store.overlay_days(base, store.read_day_store(spark, path))
+    return tagging.store_profile_rows(spark, data_dir, rows.withColumn("day", F.lit(day)), path)

@@ -161,9 +161,10 @@ def mean_win_price_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.mean_win_price_by_app(_log(spark, data_dir))
 
 
+DAY_SQL = """(case when regexp_full_match(substr(coalesce(requestdate, ''), 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            then try_strptime(substr(requestdate, 1, 10), '%Y-%m-%d')::date end)"""
 KPI_BY_DAY_SQL = f"""
-select case when regexp_full_match(substr(coalesce(requestdate, ''), 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-            then try_strptime(substr(requestdate, 1, 10), '%Y-%m-%d')::date end as day,
+select {DAY_SQL} as day,
   {WIN_MEASURES_SQL}
 from ad_events group by 1"""
 

@@ -171,18 +171,14 @@ def write_daily_profiles(
 ) -> DataFrame:
     """Upserts ``rows`` for ``day`` into the profile store seeded by ``profile_store``.
 
-    Only the day's snapshot is written; other days are neither rewritten nor lost.
+    Only the written users' rows are added; all other rows are neither rewritten nor lost.
     Returns the whole stored table as it reads after the write.
     """
     path = store_path or store_dir(spark, "profile_store", data_dir)
-    base = read_table(spark, data_dir, "profile_store").select("user_key", "day", "tags")
-    stored_days = store.read_day_store(spark, path)
-    if stored_days is not None:
-        base = store.overlay_days(base, stored_days)
-    merged = profiles.upsert_profiles(base, rows, day)
-    store.write_day_snapshot(merged.where(F.col("day") == day), path, day)
-    stored_days = store.read_day_store(spark, path)
-    return store.overlay_days(base.dropDuplicates(["user_key", "day"]), stored_days)
+    new = profiles.pack_profiles(rows).select("user_key", F.lit(day).alias("day"), "tags")
+    store.append_write(new, path, by=["day"])
+    base = read_table(spark, data_dir, "profile_store").select("user_key", "day", "tags").dropDuplicates(["user_key", "day"])
+    return store.read_store(spark, path, ["user_key", "day"], base)
 
 
 UPSERT_DAILY_PROFILES_SQL = f"""
@@ -236,3 +232,40 @@ def approx_keyword_frequencies(spark: SparkSession, data_dir: str, support: floa
     return counts.where(F.col("weight") >= F.lit(support * total)).select(
         "tag", F.col("weight").cast("double").alias("weight_est")
     )
+
+
+def store_profile_rows(spark: SparkSession, data_dir: str, rows: DataFrame, path: str) -> DataFrame:
+    """Stores profiles ``(user_key, day, tag, weight)`` and returns the whole table, one row per tag.
+
+    The rows of each user and day written replace earlier ones, those in
+    ``profile_store`` included; all others stay.
+    """
+    store.append_write(rows.select("user_key", "day", "tag", "weight").hint("rebalance", "day"), path, by=["day"])
+    return store.read_store(spark, path, ["user_key", "day"], profiles.profile_rows(read_table(spark, data_dir, "profile_store")))
+
+
+DAILY_USER_PROFILE_ROWS_SQL = f"""
+with p as ({DAILY_USER_PROFILES_SQL})
+select user_key, day, t.tag as tag, t.weight as weight from (select user_key, day, unnest(tags) as t from profile_store
+  where not (day = '{DEFAULT_DAY}' and user_key in (select user_key from p)))
+union all
+select user_key, '{DEFAULT_DAY}', tag, weight from p"""
+
+
+def daily_user_profile_rows(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, store_path: str | None = None
+) -> DataFrame:
+    """Stores the day's user profiles, one row per tag, so that no user's tags need to fit in one value."""
+    rows = user_profile_rows(spark, data_dir).withColumn("day", F.lit(day))
+    return store_profile_rows(spark, data_dir, rows, store_path or store_dir(spark, "user_profile_rows", data_dir))
+
+
+MERGED_USER_PROFILES_SQL = """
+select user_key, t.tag as tag, sum(coalesce(t.weight, 0))::bigint as weight, count(distinct day)::bigint as days,
+  min(day) as first_day, max(day) as last_day
+from (select user_key, day, unnest(tags) as t from profile_store) where t.tag is not null group by 1, 2"""
+
+
+def merged_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's lasting profile: every tag's total weight over all stored days, and the days it was seen."""
+    return profiles.merge_days(profiles.profile_rows(read_table(spark, data_dir, "profile_store")))

@@ -20,10 +20,14 @@ def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds each line's comma-separated ``fields``, whatever their number."""
+    return lines.withColumn("fields", F.split(F.col(value_col), ",", -1))
+
+
 def split_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """``fields`` array of each line with at least 85 comma-separated fields."""
-    fields = F.split(F.col(value_col), ",", -1)
-    return lines.select(fields.alias("fields")).where(F.size("fields") >= N_FIELDS)
+    return with_fields(lines, value_col).select("fields").where(F.size("fields") >= N_FIELDS)
 
 
 def _typed_field(i: int, name: str, numeric: str) -> Column:
@@ -35,9 +39,14 @@ def _typed_field(i: int, name: str, numeric: str) -> Column:
     return raw.alias(name)
 
 
+def typed_fields(numeric: str = "decimal") -> list[Column]:
+    """The 85 columns of the log, from the array ``fields``; missing fields are null or 0."""
+    return [_typed_field(i, name, numeric) for i, name in enumerate(LOG_COLUMNS)]
+
+
 def type_log(fields: DataFrame, numeric: str = "decimal") -> DataFrame:
     """Names and types the first 85 fields in a single projection."""
-    return fields.select(*[_typed_field(i, name, numeric) for i, name in enumerate(LOG_COLUMNS)])
+    return fields.select(*typed_fields(numeric))
 
 
 def typed_lines(lines: DataFrame, value_col: str = "value", numeric: str = "decimal") -> DataFrame:
