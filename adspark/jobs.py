@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from adspark.plans import exports, geo, identity, lookups, metrics, reports, streams, tagging
+from adspark.plans import deliveries, exports, geo, identity, lookups, metrics, prediction, reports, streams, tagging
 
-_MODULES = (reports, lookups, tagging, identity, geo, exports, metrics)
+_MODULES = (reports, lookups, tagging, identity, geo, exports, metrics, deliveries, prediction)
 
 JOB_NAMES = (
     "region_counts kpi_by_region kpi_by_carrier kpi_by_network kpi_by_device_type kpi_by_os "
@@ -25,6 +25,8 @@ JOB_NAMES = (
     "win_price_quantiles_by_province "
     "tag_audience_sizes device_id_sharing upsert_identity_profile_rows kpi_by_region_json_partitioned "
     "reach_and_frequency_by_advertiser "
+    "raw_log_to_daily_profiles add_log_delivery daily_user_profile_rows merged_user_profiles "
+    "identity_changes_by_day predict_ad_clicks "
     "streaming_kpi_by_region streaming_hourly_kpis streaming_user_profiles"
 ).split()
 

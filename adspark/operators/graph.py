@@ -22,10 +22,10 @@ from adspark.operators.tags import TagSides, event_tags, identified_events, with
 from adspark.session import checkpoint_root
 
 
-def identity_edges(log: DataFrame) -> DataFrame:
-    """``(src, dst)``: each identified event's first ID linked to each of its IDs, itself included."""
+def identity_edges(log: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(src, dst, *by)``: each identified event's first ID linked to each of its IDs, itself included."""
     events = with_device_ids(identified_events(log))
-    return events.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
+    return events.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst"), *by).distinct()
 
 
 def identity_vertices(log: DataFrame, sides: TagSides) -> DataFrame:
@@ -99,6 +99,27 @@ def connected_components(
     return vertices.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component")).checkpoint()
 
 
+def join_components(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Adds new edges to labelled vertices: ``(changed labels, outdated labels)``.
+
+    ``labels`` is ``(id, component)`` as ``connected_components`` gives it, so
+    far. Each end of a new edge stands for its whole component, so only the
+    components that the edges touch are searched. ``(id, component)`` of the
+    first result are the new vertices and those whose label changed; the second
+    is ``(old_component, component)`` for labels that no longer hold.
+    """
+    checkpoint_root(labels.sparkSession)
+    end = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+    known = edges.select("src", "dst").join(end("src"), "src", "left").join(end("dst"), "dst", "left")
+    known = known.select("src", "dst", F.coalesce("src_component", "src").alias("a"), F.coalesce("dst_component", "dst").alias("b")).checkpoint()
+    merged = connected_components(known, src="a", dst="b")
+    moved = merged.where("id != component").select(F.col("id").alias("old_component"), "component")
+    outdated = moved.join(labels.select(F.col("component").alias("old_component")).distinct(), "old_component", "left_semi").checkpoint()
+    fresh = merged.join(labels.select("id"), "id", "left_anti")
+    relabelled = labels.withColumnRenamed("component", "old_component").join(outdated, "old_component").select("id", "component")
+    return fresh.unionByName(relabelled), outdated
+
+
 def attach_component(rows: DataFrame, labels: DataFrame, id_col: str = "id") -> DataFrame:
     """Adds each row's component label by joining on its vertex ID."""
     return rows.join(labels.withColumnRenamed("id", id_col), id_col, "inner")

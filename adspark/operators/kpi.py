@@ -132,9 +132,9 @@ def kpi_region_preview(log: DataFrame, n: int = 20) -> DataFrame:
 
 def keyed_mean(df: DataFrame, key: str, value: str) -> DataFrame:
     """Sum, count and mean of ``value`` per ``key``, in one partial aggregate."""
-    return df.groupBy(key).agg(
-        exact_sum(value).alias("total"), F.count(value).alias("n"), (exact_sum(value) / F.count(value)).alias("mean")
-    )
+    n = F.count(value)
+    total = F.when(n > 0, exact_sum(value))
+    return df.groupBy(key).agg(total.alias("total"), n.alias("n"), F.when(n > 0, total / n).alias("mean"))
 
 
 def mean_win_price_by_app(log: DataFrame) -> DataFrame:

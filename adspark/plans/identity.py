@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.operators import graph
+from adspark.operators import graph, kpi
 from adspark.plans import tagging
 from adspark.plans.sql_fragments import DEVICE_IDS_SQL, EVENT_TAGS_SQL, IDENTIFIED_SQL
 from adspark.plans.tagging import DEFAULT_DAY, load_sides
-from adspark.session import store_dir
+from adspark.session import new_output_dir, store_dir
+from adspark.sources import store
 from adspark.sources.tables import read_log_table
 
 IDENTITY_EDGES_SQL = f"""
@@ -128,3 +129,31 @@ def upsert_identity_profile_rows(
     rows = identity_profiles(spark, data_dir).withColumnRenamed("component", "user_key")
     path = store_path or store_dir(spark, "identity_profile_rows", data_dir)
     return tagging.store_profile_rows(spark, data_dir, rows.withColumn("day", F.lit(day)), path)
+
+
+def add_identity_day(spark: SparkSession, edges: DataFrame, day: str | None, store_path: str) -> None:
+    """Adds one day's identity edges to the stored identities; stores changed labels and which labels they replace.
+
+    Days must be added in order. Only identities that the edges touch are searched.
+    """
+    labels = store.read_store(spark, f"{store_path}/labels", ["id"], spark.createDataFrame([], "id string, component string"))
+    changed, outdated = graph.join_components(labels, edges)
+    store.append_write(outdated.select("old_component", F.lit(day).cast("date").alias("day"), "component"), f"{store_path}/changes")
+    store.append_write(changed, f"{store_path}/labels")
+
+
+def identity_changes_by_day(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Builds the device identities day by day and returns which identity each outdated label belongs to since when.
+
+    Following ``component`` from any outdated label leads to its identity's
+    current one, so histories stored under old labels stay together. Events
+    without a day are added before the first day.
+    """
+    path = store_path or new_output_dir(spark, "identities_by_day")
+    log = read_log_table(spark, data_dir, spread=True).withColumn("day", kpi.request_day().cast("string"))
+    # An edge matters on the first day that has it; '' stands for no day.
+    edges = graph.identity_edges(log, by=("day",)).groupBy("src", "dst").agg(F.min(F.coalesce("day", F.lit(""))).alias("day"))
+    edges = store.materialize(spark, edges, "identity_edges_by_day")
+    for row in edges.select("day").distinct().orderBy("day").collect():
+        add_identity_day(spark, edges.where(F.col("day") == row.day), row.day or None, path)
+    return store.read_store(spark, f"{path}/changes", base=spark.createDataFrame([], "old_component string, day date, component string"))

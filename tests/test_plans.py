@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
+from adspark.operators import kpi
 from adspark.plans import identity, lookups, reports, tagging
+from adspark.sources.tables import read_log_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -33,7 +35,7 @@ def test_tagging_scans_the_log_once_without_python(spark, sf001):
 
 
 def test_app_report_joins_the_dictionary_after_aggregating(spark, sf001):
-    p = plan(lookups.kpi_by_app(spark, sf001))
+    p = plan(kpi.kpi_by_app_name(read_log_table(spark, sf001), lookups.read_app_dict(spark, sf001)))
     lines = p.splitlines()
     join = next(i for i, line in enumerate(lines) if "HashJoin" in line)
     below = "\n".join(lines[join:])

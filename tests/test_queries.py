@@ -33,7 +33,7 @@ JOBS = [
         "slot_type_tag_counts slot_name_tag_counts app_tag_counts channel_tag_counts os_tag_counts "
         "network_tag_counts carrier_tag_counts keyword_tag_counts region_tag_counts area_tag_counts "
         "event_tag_counts user_key_counts device_id_sets daily_user_profiles upsert_daily_profiles "
-        "profile_lines top_keywords"
+        "profile_lines top_keywords daily_user_profile_rows merged_user_profiles"
     ).split()
 ] + [
     ("identity", n)
@@ -50,7 +50,7 @@ JOBS = [
 ] + [
     ("exports", n)
     for n in "ingest_log_to_parquet region_counts_json_export region_counts_to_jdbc kpi_by_region_json_export kpi_by_region_json_partitioned".split()
-] + [("metrics", n) for n in "batch_latency distinct_devices_by_region reach_and_frequency_by_advertiser".split()] + [
+] + [("deliveries", "raw_log_to_daily_profiles"), ("deliveries", "add_log_delivery")] + [("metrics", n) for n in "batch_latency distinct_devices_by_region reach_and_frequency_by_advertiser".split()] + [
     ("streams", n) for n in "streaming_kpi_by_region streaming_hourly_kpis streaming_user_profiles".split()
 ]
 
@@ -94,7 +94,7 @@ def test_tags_match_duckdb_without_broadcasting(spark, odd, module, name, tmp_pa
 def test_two_writes_to_one_store_keep_both(spark, sf0001, tmp_path):
     from adspark.plans.lookups import upsert_app_dict
     from adspark.plans.tagging import write_daily_profiles
-    from adspark.sources.store import write_snapshot
+    from adspark.sources.store import append_write
 
     path, day = str(tmp_path / "profiles"), "2026-03-08"
     for user in ("IM:first", "IM:second", "IM:second"):
@@ -103,5 +103,5 @@ def test_two_writes_to_one_store_keep_both(spark, sf0001, tmp_path):
     assert stored.where("user_key in ('IM:first', 'IM:second')").count() == 2
 
     path = str(tmp_path / "apps")
-    write_snapshot(spark.createDataFrame([("app.old", "Old")], "appid string, appname string"), path)
+    append_write(spark.createDataFrame([("app.old", "Old")], "appid string, appname string"), path)
     assert upsert_app_dict(spark, sf0001, path).where("appid = 'app.old' and appname = 'Old'").count() == 1

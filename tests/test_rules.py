@@ -138,14 +138,14 @@ def test_report_line_values_print_as_java_doubles(spark):
 
 def test_region_report_line_shape(spark):
     report = spark.createDataFrame(
-        [("浙江省", "金华市", 4, 2, 1, 2, 0, 3, 0, 0.0, 0.0)],
+        [("North", "Port Town", 9, 7, 5, 6, 3, 8, 1, 0.25, 12.5)],
         "provincename string, cityname string, raw_requests long, valid_requests long, ad_requests long, "
         "bids long, wins long, impressions long, clicks long, spend double, cost double",
     )
     line = kpi.report_lines(report, ["provincename", "cityname"], "region").first().line
-    assert line == "(浙江省,金华市):<4.0,2.0,1.0,2.0,0.0,0.0,0.0,3.0,0.0>"
+    assert line == "(North,Port Town):<9.0,7.0,5.0,6.0,3.0,0.25,12.5,8.0,1.0>"
     named = kpi.report_lines(report.withColumn("appname", F.lit(None).cast("string")), ["appname"], "name")
-    assert named.first().line.startswith("null : <4.0,")
+    assert named.first().line.startswith("null : <9.0,")
 
 
 def test_keyed_mean_ignores_nulls(spark):
