@@ -3,9 +3,11 @@
 Terms are words and the first six letters of longer ones. A text's vector holds
 the TF-IDF weights of all its terms, raised for those that toxic texts contain
 more often than others. Its neighbours are the labelled examples with the
-highest cosine, found exactly: an inverted index adds up the rarer terms, and
-a matrix product the most common ones for many texts at a time. Neighbours vote by similarity, and an isotonic fit of the examples' own votes (each
-without itself, and as a copy of itself) turns votes into probabilities.
+highest cosine, found exactly: a matrix product adds up the most common terms
+for many texts at a time, and a block-max inverted index the rarer ones. It
+skips blocks of examples that can't hold a near one. Neighbours vote by
+similarity, and an isotonic fit of the examples' own votes (each without
+itself, and as a copy of itself) turns votes into probabilities.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark.session import checkpoint_root, ship_package
@@ -29,6 +31,8 @@ STEM = 6
 COMMON = 256
 #: Texts that are compared with the examples at a time.
 GROUP = 64
+#: Examples in a block of the index, and blocks that are opened before any bound is tested.
+BLOCK, FIRST_BLOCKS = 128, 4
 
 
 def terms(text: str) -> Iterator[tuple[str, int]]:
@@ -52,9 +56,26 @@ def vector(text: str | None, index: dict[str, int], weights: np.ndarray) -> tupl
     return at, (v / np.sqrt(v @ v)).astype(np.float32) if len(at) else np.zeros(0, np.float32)
 
 
+def alike(vectors: np.ndarray) -> np.ndarray:
+    """An order of the rows that puts similar ones together: by the nearest of a few centres, moved three times."""
+    centres = vectors[:: max(1, len(vectors) // max(1, len(vectors) // BLOCK))]
+    nearest = np.zeros(len(vectors), int)
+    for _ in range(3 if len(vectors) > BLOCK else 0):
+        nearest = np.argmax(vectors @ centres.T, 1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, vectors)
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return np.argsort(nearest, kind="stable")
+
+
 @dataclass
 class Examples:
-    """Labelled examples in an inverted index; the terms are numbered from the most common on."""
+    """Labelled examples in a block-max inverted index; the terms are numbered from the most common on.
+
+    Examples that are alike stand next to each other, in blocks of ``BLOCK``.
+    ``bounds`` has each rarer term's largest weight in each block, and
+    ``starts`` where the term's postings in that block begin.
+    """
 
     index: dict[str, int]
     weights: np.ndarray
@@ -63,6 +84,7 @@ class Examples:
     starts: np.ndarray
     holders: np.ndarray
     held: np.ndarray
+    bounds: np.ndarray
     common: np.ndarray
     k: int
     votes: np.ndarray
@@ -72,35 +94,67 @@ class Examples:
     @classmethod
     def build(cls, index: dict[str, int], weights: np.ndarray, ids: np.ndarray, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Examples:
         bare = toxic[[not len(at) for at, _ in vectors]] if vectors else toxic
+        common = np.zeros((len(vectors), min(COMMON, len(index))), np.float32)
+        for row, (at, w) in zip(common, vectors, strict=True):
+            split = np.searchsorted(at, COMMON)
+            row[at[:split]] = w[:split]
+        order = alike(common)
+        ids, toxic, common, vectors = ids[order], toxic[order], common[order], [vectors[i] for i in order]
+        blocks = -(-len(vectors) // BLOCK)
         owner = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(at) for at, _ in vectors])
         at = np.concatenate([np.zeros(0, np.int32), *(a for a, _ in vectors)])
         held = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
-        common = np.zeros((len(vectors), min(COMMON, len(index))), np.float32)
-        often = at < COMMON
-        common[owner[often], at[often]] = held[often]
-        owner, at, held = owner[~often], at[~often], held[~often]
+        rare = at >= COMMON
+        owner, at, held = owner[rare], at[rare] - COMMON, held[rare]
         order = np.argsort(at, kind="stable")
-        owner = owner.astype(np.uint16 if len(vectors) <= 1 << 16 else np.int32)
-        starts = np.r_[0, np.cumsum(np.bincount(at, minlength=len(index)))]
+        owner, at, held = owner[order], at[order], held[order]
+        terms = max(0, len(index) - COMMON)
+        place = at.astype(np.int64) * blocks + owner // BLOCK
+        starts = np.r_[0, np.cumsum(np.bincount(place, minlength=terms * blocks))].astype(np.int32)
+        bounds = np.zeros(terms * blocks, np.float32)
+        np.maximum.at(bounds, place, held)
         nothing = np.array([0.0])
-        return cls(index, weights, ids, toxic, starts, owner[order], held[order], common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        """For each vector its cosines with all examples."""
+        return cls(index, weights, ids, toxic, starts, owner, held, bounds.reshape(terms, blocks), common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
+
+    def _add_rare(self, sums: np.ndarray, at: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
+        """Adds the rarer terms' share to the cosines of the examples in ``blocks``."""
+        place = (at[:, None] * self.bounds.shape[1] + blocks).ravel()
+        first = self.starts[place]
+        n = self.starts[place + 1] - first
+        used = n > 0
+        first, n, factor = first[used], n[used], np.repeat(weights, len(blocks))[used]
+        postings = np.arange(n.sum()) + np.repeat(first - np.r_[0, np.cumsum(n)[:-1]], n) if len(n) else np.zeros(0, int)
+        sums += np.bincount(self.holders[postings], self.held[postings] * np.repeat(factor, n), len(sums))
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]], everywhere: bool = False) -> Iterator[np.ndarray]:
+        """For each vector its cosines with the examples; exact for the k nearest, and with ``everywhere`` for all.
+
+        Blocks are opened in two steps: first those with the highest bounds,
+        then all whose bound reaches the k-th best cosine found there. Examples
+        in other blocks keep the share of the common terms, which is less.
+        """
+        n, (_, blocks) = len(self.ids), self.bounds.shape
+        edges = np.arange(0, n, BLOCK)
         for first in range(0, len(vectors), GROUP):
             group = vectors[first : first + GROUP]
             often = np.zeros((len(group), self.common.shape[1]), np.float32)
-            for row, (at, weights) in zip(often, group, strict=True):
-                split = np.searchsorted(at, COMMON)
+            splits = [int(np.searchsorted(at, COMMON)) for at, _ in group]
+            for row, split, (at, weights) in zip(often, splits, group, strict=True):
                 row[at[:split]] = weights[:split]
-            for sums, (at, weights) in zip(often @ self.common.T, group, strict=True):
-                split = np.searchsorted(at, COMMON)
-                rare = at[split:]
-                ranges = list(zip(self.starts[rare].tolist(), self.starts[rare + 1].tolist(), strict=True))
-                if ranges:
-                    held = np.concatenate([self.held[a:b] for a, b in ranges])
-                    held *= np.repeat(weights[split:], [b - a for a, b in ranges])
-                    sums = sums + np.bincount(np.concatenate([self.holders[a:b] for a, b in ranges]), held, len(sums))
+            shares = often @ self.common.T
+            tops = np.maximum.reduceat(shares, edges, 1) if n else shares
+            for sums, bound, split, (at, weights) in zip(shares.astype(float), tops, splits, group, strict=True):
+                at, weights = at[split:] - COMMON, weights[split:]
+                if len(at) and blocks:
+                    bound = bound + weights @ self.bounds[at]
+                    order = np.argsort(-bound)
+                    opened = blocks if everywhere else max(FIRST_BLOCKS, -(-2 * self.k // BLOCK))
+                    self._add_rare(sums, at, weights, order[:opened])
+                    if opened < blocks:
+                        least = np.partition(sums, -self.k)[-self.k]
+                        more = order[opened:][bound[order[opened:]] + 1e-5 >= least]
+                        if len(more):
+                            self._add_rare(sums, at, weights, more)
                 yield sums
 
     def nearest(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +171,7 @@ class Examples:
 
     def own_votes(self, ids: list[int], texts: list[str | None]) -> Iterator[tuple[float | None, float | None]]:
         """For each of the examples: the vote on it without itself, and on a copy of it."""
-        for own, cosines in zip(ids, self.cosines([vector(t, self.index, self.weights) for t in texts]), strict=True):
+        for own, cosines in zip(ids, self.cosines([vector(t, self.index, self.weights) for t in texts], True), strict=True):
             copy = self.vote(*self.nearest(cosines))
             same = np.flatnonzero(self.ids == own)
             cosines[same[np.argmax(cosines[same])]] = 0
@@ -145,12 +199,14 @@ def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_examples(
-    texts: DataFrame, labels: DataFrame, max_examples: int = 20_000, k: int = 15
+    texts: DataFrame, labels: DataFrame, max_examples: int = 5_000, k: int = 15, max_characters: int = 50_000_000
 ) -> Examples:
     """Fits terms, weights, index and calibration on ``texts`` ``(id, text)`` with ``labels`` ``(id, toxic)``.
 
     At most ``max_examples`` different texts are used, chosen by a hash of
-    their ID, so the model fits in memory whatever the number of labels. Copies
+    their ID, with at most ``max_characters`` characters together and a
+    hundredth of that each, so the model fits in memory whatever the number of
+    labels and the length of texts. The whole text of each example counts. Copies
     count once, with their smallest ID. Of repeated labels the largest holds;
     rows with a null ID or label are left out.
     """
@@ -159,9 +215,13 @@ def fit_examples(
     ship_package(spark)
     labels = labels.where("id is not null and toxic is not null").groupBy("id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     # Only IDs and hashes are shuffled to choose the examples; their texts are read afterwards.
-    hashed = texts.select("id", "text", F.xxhash64("text").alias("content"))
-    copies = hashed.select("id", "content").join(labels, "id").groupBy("content").agg(F.min(F.struct("id", "toxic")).alias("first"))
-    chosen = copies.select("content", "first.*").orderBy(F.xxhash64("id"), "id", "content").limit(max_examples)
+    hashed = texts.select("id", "text", F.xxhash64("text").alias("content"), F.coalesce(F.length("text"), F.lit(0)).alias("size"))
+    short = hashed.where(F.col("size") <= max_characters // 100).select("id", "content", "size")
+    copies = short.join(labels, "id").groupBy("content").agg(F.min(F.struct("id", "toxic", "size")).alias("first"))
+    order = (F.xxhash64("id"), F.col("id"), F.col("content"))
+    chosen = copies.select("content", "first.*").orderBy(*order).limit(max_examples)
+    # The window sees no more than the rows just limited.
+    chosen = chosen.withColumn("total", F.sum("size").over(Window.orderBy(*order))).where(F.col("total") <= max_characters).select("content", "id", "toxic")
     sample = hashed.join(F.broadcast(chosen), ["id", "content"]).dropDuplicates(["id", "content"]).select("id", "text", "toxic").checkpoint()
 
     def count(batches):
