@@ -13,14 +13,15 @@ import functools
 import heapq
 import json
 import re
-import struct
 import sys
 import unicodedata
+from array import array
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adspark.llm.pieces import Remembered, pieces
@@ -69,11 +70,11 @@ class BytePairCoder:
             raise ValueError("only byte-level vocabularies without normaliser and prefix space can be used")
         symbols, vocab = byte_symbols(), model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        ranks: dict[int, dict[int, int]] = {i: {} for i in vocab.values()}
+        ranks: list[dict[int, int]] = [{} for _ in range(max(vocab.values()) + 2)]
         for rank, (a, b) in enumerate(merges):
             ranks[vocab[a]][vocab[b]] = rank
-        #: For each left symbol, the function that gives its merge rank with a right one, or None.
-        self.rank_of = {a: following.get for a, following in ranks.items()}
+        #: For each left symbol, the function that gives its merge rank with a right one, or None. The last entry, -1, stands for no symbol.
+        self.rank_of = [following.get for following in ranks]
         self.result = [vocab[a + b] for a, b in merges]
         self.first = [vocab[s] for s, _ in sorted(symbols.items(), key=lambda x: x[1])]
         self.text = {i: bytes(symbols[c] for c in token) for token, i in vocab.items()}
@@ -91,32 +92,36 @@ class BytePairCoder:
     def _word(self, word: str) -> bytes:
         """Token IDs of one word, by merging its bytes."""
         rank_of, result = self.rank_of, self.result
-        ids = [self.first[b] for b in word.encode()]
+        ids = list(map(self.first.__getitem__, word.encode()))
         n = len(ids)
         ids.append(-1)
-        # The rank of each symbol with the next one; a queue entry is such a rank and the symbol's position, in one number.
+        # A queue entry holds a rank and a position in one number. Each symbol knows the entry that is valid for it and the next one.
         ranks = [rank_of[a](b) for a, b in zip(ids, ids[1:], strict=False)]
-        queue = [rank * n + i for i, rank in enumerate(ranks) if rank is not None]
-        ranks.append(None)
+        valid = [None if rank is None else rank * n + i for i, rank in enumerate(ranks)]
+        queue = [entry for entry in valid if entry is not None]
+        valid.append(None)
         left, right = list(range(-1, n)), list(range(1, n + 2))
         heapq.heapify(queue)
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
-            if ranks[i] != rank:
+            entry = heapq.heappop(queue)
+            i = entry % n
+            if valid[i] != entry:
                 continue
             j = right[i]
-            ids[i], ids[j], ranks[j] = result[rank], -1, None
+            ids[i] = merged = result[entry // n]
+            ids[j], valid[j] = -1, None
             right[i] = j = right[j]
             left[j] = i
-            ranks[i] = rank = rank_of[ids[i]](ids[j])
+            rank = rank_of[merged](ids[j])
+            valid[i] = None if rank is None else rank * n + i
             if rank is not None:
-                heapq.heappush(queue, rank * n + i)
+                heapq.heappush(queue, valid[i])
             if (h := left[i]) >= 0:
-                ranks[h] = rank = rank_of[ids[h]](ids[i])
+                rank = rank_of[ids[h]](merged)
+                valid[h] = None if rank is None else rank * n + h
                 if rank is not None:
-                    heapq.heappush(queue, rank * n + h)
-        merged = [i for i in ids if i >= 0]
-        return struct.pack(f"<{len(merged)}I", *merged)
+                    heapq.heappush(queue, valid[h])
+        return array("I", [i for i in ids if i >= 0]).tobytes()
 
     def _after_space(self, piece: str) -> bytes:
         """Token IDs of a piece and the space before it; letters are one word, and a single mark behind them is another."""
@@ -155,35 +160,47 @@ def coder(spec: str) -> BytePairCoder:
     return BytePairCoder(spec)
 
 
-def _append(df: DataFrame, name: str, kind: str, make) -> DataFrame:
-    """``df`` with a column that ``make`` computes from the Arrow column ``__in`` (dropped)."""
-    schema = df.drop("__in").withColumn(name, F.lit(None).cast(kind)).schema
-    arrow = pa.binary() if kind == "binary" else pa.string()
+def _with_columns(df: DataFrame, values: Column, make, without: Sequence[str] = (), **added: str) -> DataFrame:
+    """``df`` with ``added`` columns (name and type), for which ``make`` gives one list each from ``values``.
+
+    Existing columns of these names are replaced, those in ``without`` dropped.
+    """
+    given = df.select("*", values.alias("__in")).drop(*added, *without)
+    schema = given.drop("__in").select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items())).schema
 
     def run(batches):
         for batch in batches:
-            out = pa.array(make(batch["__in"]), arrow)
             keep = batch.drop_columns(["__in"])
-            yield pa.RecordBatch.from_arrays([*keep.columns, out], [*keep.schema.names, name])
+            # Few texts at a time, so that long ones aren't all held as token IDs at once.
+            for at in range(0, len(batch), 500):
+                columns = make(batch["__in"].slice(at, 500))
+                new = [pa.array(c, pa.binary() if kind == "binary" else pa.string()) for c, kind in zip(columns, added.values(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*keep.slice(at, 500).columns, *new], [*keep.schema.names, *added])
 
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+    return given.mapInArrow(run, schema)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | Path, text_col: str = "text", out_col: str = "ids") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: str | Path, text_col: str = "text", out_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """Replaces the text column with ``out_col``: token IDs as little-endian unsigned 32-bit integers (binary).
 
     ``vocabulary`` is the path of the tokenizer file, read on the driver. Added
-    tokens in a text get their own IDs. A null text has no tokens.
+    tokens in a text get their own IDs. A null text has no tokens. With
+    ``decoded_col`` the text that the IDs stand for is added too.
     """
     spec = Path(vocabulary).read_text(encoding="utf-8")
-    renamed = docs.withColumn("__in", F.col(text_col).cast("string")).drop(text_col)
-    return _append(renamed, out_col, "binary", lambda column: [coder(spec).encode(x.as_py() or "") for x in column])
+
+    def make(texts):
+        ids = [coder(spec).encode(x.as_py() or "") for x in texts]
+        return [ids] if decoded_col is None else [ids, [coder(spec).decode(i) for i in ids]]
+
+    added = {out_col: "binary"} | ({} if decoded_col is None else {decoded_col: "string"})
+    return _with_columns(docs, F.col(text_col).cast("string"), make, [text_col], **added)
 
 
 def decode_texts(docs: DataFrame, vocabulary: str | Path, ids_col: str = "ids", out_col: str = "text") -> DataFrame:
     """Adds ``out_col``, the text of the token IDs that ``encode_texts`` gives; null IDs give an empty text."""
     spec = Path(vocabulary).read_text(encoding="utf-8")
-    return _append(
-        docs.withColumn("__in", F.col(ids_col)), out_col, "string", lambda column: [coder(spec).decode(x.as_py() or b"") for x in column]
-    )
+    return _with_columns(docs, F.col(ids_col), lambda ids: [[coder(spec).decode(x.as_py() or b"") for x in ids]], **{out_col: "string"})

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 GAP = re.compile(r" (?=\S)")
 WIDE_GAP = re.compile(r" \s")
@@ -31,14 +32,24 @@ def pieces(text: str) -> Iterator[list[str]]:
 
 
 class Remembered(dict):
-    """Values of ``make(key)`` for the keys seen; starts afresh once it holds ``most``, so memory stays bounded."""
+    """Values of ``make(key)`` for the keys seen, in about ``most_bytes`` of memory.
 
-    def __init__(self, make: Callable, most: int = 500_000):
+    Once half of that is full, its entries become the older half and the older
+    half before is forgotten; what is used again moves back, so common keys stay.
+    """
+
+    def __init__(self, make: Callable, most_bytes: int = 96 << 20):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.older, self.size, self.half = make, {}, 0, most_bytes // 2
 
     def __missing__(self, key):
-        if len(self) >= self.most:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self.size += getsizeof(key) + getsizeof(value) + 100
+        if self.size > self.half:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+            self.size = 0
+        self[key] = value
         return value

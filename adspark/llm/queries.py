@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm.bpe import decode_texts, encode_texts
+from adspark.llm.bpe import encode_texts
 from adspark.llm.chat import format_chats
 from adspark.llm.code_search import nearest_codes, sign_codes
 from adspark.llm.contamination import benchmark_matches
@@ -105,8 +105,8 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token IDs and of the text they decode to."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary())
-    return decode_texts(encoded, vocabulary()).select(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(documents, vocabulary(), decoded_col="text").select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 ODD = [None, "", " ", "one", "a\x00b", "🎉 ½ é\r\n\t x", "word " * 3000]
 
@@ -45,6 +46,18 @@ def test_byte_pairs_match_the_library_and_decode(spark, vocabulary, library, tex
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
         assert r.text == library.decode(ids, skip_special_tokens=False)
+    clashing = docs(spark, texts[:9]).selectExpr("*", "1 as ids", "2 as decoded")
+    once = encode_texts(clashing, vocabulary, decoded_col="decoded").select("doc_id", "ids", F.col("decoded").alias("text"))
+    assert sorted(once.collect()) == sorted(r for r in rows if r.doc_id < 9)
+
+
+def test_remembered_values_stay_within_their_memory():
+    from adspark.llm.pieces import Remembered
+
+    made = []
+    squares = Remembered(lambda i: made.append(i) or i * i, most_bytes=40_000)
+    assert all(squares[i % 7 if i % 2 else i] == (i % 7 if i % 2 else i) ** 2 for i in range(5000))
+    assert len(squares) + len(squares.older) < 400 and made.count(3) == 1
 
 
 def test_archive_gives_back_every_document(spark, vocabulary, library, texts, tmp_path):
@@ -273,6 +286,32 @@ def test_toxic_terms_are_learnt_and_held_out_texts_recognised(spark):
     assert score_toxicity(docs(spark, new), none).count() == 4
 
 
+def test_neighbours_equal_those_of_a_full_comparison():
+    from adspark.llm import toxicity
+
+    rng = np.random.default_rng(6)
+    terms, size = 3000, 900
+    index = {str(i): i for i in range(terms)}
+
+    def made(topic):
+        at = np.unique(np.r_[rng.integers(0, 300, 40), rng.integers(300, terms, 5), 300 + topic * 250 + rng.integers(0, 250, 30)]).astype(np.int32)
+        weights = rng.random(len(at)).astype(np.float32) + 0.1
+        return at, weights / np.linalg.norm(weights)
+
+    vectors = [made(i % 10) for i in range(size)] + [(np.zeros(0, np.int32), np.zeros(0, np.float32))]
+    model = toxicity.Examples.build(index, np.ones(terms), np.arange(size + 1), np.zeros(size + 1), vectors, 15)
+    asked = [made(i % 10) for i in range(130)] + vectors[:20] + vectors[-1:]
+    skipped = 0
+    for (at, weights), quick, full in zip(asked, model.cosines(asked), model.cosines(asked, True), strict=True):
+        query = np.zeros(terms)
+        query[at] = weights
+        plain = np.array([query[a] @ w for a, w in vectors])
+        assert np.allclose(plain[model.ids], full, atol=1e-6)
+        assert model.nearest(quick)[0].tolist() == model.nearest(full)[0].tolist()
+        skipped += not np.allclose(quick, full)
+    assert skipped > 50
+
+
 def test_copies_of_toxic_examples_are_found_by_rare_words(spark):
     from adspark.llm.toxicity import fit_examples, score_toxicity
 
