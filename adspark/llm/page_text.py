@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from adspark.session import ship_package
 
+# A quote opens an attribute's value only right after "="; elsewhere it is an ordinary character.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.DOTALL
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>\"'][^\s>]*+)?+)*+)(?:>|\Z)",
+    re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset(
-    "head script style template title noscript iframe object audio video canvas datalist noembed noframes".split()
+    "head script style template title noscript iframe object audio video canvas datalist noembed noframes rp".split()
 )
 #: Parts of drawings and formulas that are never shown themselves.
 FOREIGN = {
@@ -54,7 +57,10 @@ ENDS = {
     "option": ({"option"}, {"select", "datalist"}),
     "optgroup": ({"option", "optgroup"}, {"select", "datalist"}),
 } | {t: ({*_ROWS, "caption", "tr"}, {"table"}) for t in _ROWS}
-_HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+_HIDDEN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+#: Kinds of input field that show no text of their own.
+_TEXTLESS = frozenset("hidden checkbox radio password file range color image".split())
 
 
 class Node:
@@ -70,7 +76,8 @@ class Node:
         return None
 
     def hidden(self) -> bool:
-        if self.tag in UNSEEN:
+        """Whether neither the element nor anything in it is shown."""
+        if self.tag in UNSEEN or (self.tag == "dialog" and self.attribute("open") is None):
             return True
         if not self.attributes:
             return False
@@ -79,6 +86,13 @@ class Node:
             "style" in low and bool(_HIDDEN_STYLE.search(self.attribute("style") or ""))
         )
 
+    def visible(self) -> bool | None:
+        """Whether the element says that its text is shown; an element inside may say otherwise. None leaves it as around it."""
+        if "isibility" not in self.attributes and "VISIBILITY" not in self.attributes:
+            return None
+        found = _VISIBILITY.findall(self.attribute("style") or "")
+        return found[-1].lower() == "visible" if found else None
+
 
 def parse(html: str) -> Node:
     """The page as a tree of nodes and strings."""
@@ -176,6 +190,14 @@ def _shown_options(select: Node) -> list[str]:
     return chosen[-1:] or [text for text, disabled, _ in options if not disabled][:1]
 
 
+def _field_text(field: Node) -> list[str]:
+    """What an input field or button shows: its value, or the usual label of a button without one."""
+    kind = (field.attribute("type") or "text").strip().lower()
+    text = field.attribute("value")
+    text = {"submit": "Submit", "reset": "Reset"}.get(kind, "") if text is None else text
+    return [text] if text and kind not in _TEXTLESS else []
+
+
 class Layout:
     """Collects text into lines; line ends and blank lines between blocks don't add up."""
 
@@ -240,11 +262,14 @@ def render(html: str) -> str:
     lists: list[list] = []  # kind and number of the open lists
     pre = 0
     foreign: list[str] = []  # the open drawings and formulas
+    shown = [True]  # whether text is visible, for each open element that says so
     todo: list = [(parse(html), False)]
     while todo:
         node, leaving = todo.pop()
         if isinstance(node, str):
-            if pre:
+            if not shown[-1]:
+                out.flow(" ")
+            elif pre:
                 out.write(node.replace("\r\n", "\n").strip("\n")) if node.strip("\r\n") else out.lines(1)
             else:
                 out.flow(node)
@@ -253,16 +278,22 @@ def render(html: str) -> str:
         if not leaving:
             if node.hidden() or (foreign and tag in FOREIGN[foreign[-1]]):
                 continue
-            if tag == "select":
-                shown = _shown_options(node)
-                for text in shown:
-                    if len(shown) > 1:
+            if (visible := node.visible()) is not None:
+                shown.append(visible)
+            if tag in ("select", "input"):
+                texts = (_shown_options(node) if tag == "select" else _field_text(node)) if shown[-1] else []
+                for text in texts:
+                    if len(texts) > 1:
                         out.lines(1)
                     out.flow(text)
-                if len(shown) > 1:
+                if len(texts) > 1:
                     out.lines(1)
+                if visible is not None:
+                    shown.pop()
                 continue
             if tag == "textarea" and not "".join(node.children).strip():
+                if visible is not None:
+                    shown.pop()
                 continue
             if tag in FOREIGN:
                 foreign.append(tag)
@@ -270,6 +301,8 @@ def render(html: str) -> str:
                 out.flow(" ")
             if tag == "br":
                 out.gap, out.space = out.gap + 1, False
+                if visible is not None:
+                    shown.pop()
                 continue
             if tag in BLOCKS:
                 out.lines(2 if tag in PARAGRAPHS and not (tag in ("ul", "ol") and lists) else 1)
@@ -278,8 +311,9 @@ def render(html: str) -> str:
                 lists.append([tag, int(start) if start and re.fullmatch(r"-?[0-9]{1,9}", start) else 1])
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 1]
-                out.write("  " * max(0, len(lists) - 1) + ("- " if kind[0] == "ul" else f"{kind[1]}. "))
-                out.start = True  # the text follows on the marker's line
+                if shown[-1]:
+                    out.write("  " * max(0, len(lists) - 1) + ("- " if kind[0] == "ul" else f"{kind[1]}. "))
+                    out.start = True  # the text follows on the marker's line
                 kind[1] += 1
             elif tag == "table":
                 tables.append([])
@@ -294,6 +328,8 @@ def render(html: str) -> str:
                 todo += [(child, False), (" ", False)] if tag in _APART and child is not node.children[0] else [(child, False)]
             continue
         pre -= tag in ("pre", "textarea")
+        if node.visible() is not None:
+            shown.pop()
         if tag in FOREIGN:
             foreign.pop()
         elif tag == "text" and foreign:
