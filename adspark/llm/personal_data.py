@@ -51,9 +51,9 @@ _DIGIT_WORD = "(?:zero|one|two|three|four|five|six|seven|eight|nine)"
 _DOT = r"(?: *[\[({<] *(?:dot|\.) *[\])}>] *| +dot +)"
 _HOST = rf"[a-z0-9-]+(?:(?:{_DOT}|\.)[a-z0-9-]+)*"
 _DISGUISES = re.compile(
-    r"(?P<at> *[\[({<] *(?:at|@) *[\])}>] *)"
-    rf"|(?P<prose> +at +)(?={_HOST}{_DOT}(?:{_ENDINGS})\b)"
-    rf"|(?P<unsure> +at +)(?={_HOST}{_DOT}(?:{_WORD_ENDINGS})\b)"
+    r"(?P<at>(?<! ) *[\[({<] *(?:at|@) *[\])}>] *)"
+    rf"|(?P<prose>(?<! ) +at +)(?={_HOST}{_DOT}(?:{_ENDINGS})\b)"
+    rf"|(?P<unsure>(?<! ) +at +)(?={_HOST}{_DOT}(?:{_WORD_ENDINGS})\b)"
     rf"|(?<=[a-z0-9])(?P<dot>{_DOT})(?=[a-z0-9])"
     rf"|\b(?P<plus>plus *)(?={_DIGIT_WORD}\b|[0-9])"
     rf"|\b(?P<digit>{_DIGIT_WORD})(?![a-z])",
@@ -164,7 +164,8 @@ class Normalised:
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, disguised), by kind as in ``KINDS`` and then by start.
 
-    A disguised identifier counts where it doesn't overlap a plain one.
+    A disguised identifier counts unless a plain one covers it; where it only
+    overlaps plain ones, they are parts of it, and both count.
     """
     found = [(kind, a, b, False) for kind, a, b in plain_spans(text)]
     normal = Normalised(text)
@@ -177,8 +178,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
         starts = [a for a, _ in taken]
         for kind, start, end in plain_spans(normal.text):
             a, b, disguised = normal.source(start, end)
-            before = bisect.bisect_left(starts, b)
-            if disguised and not (before and ends[before - 1] > a):
+            before = bisect.bisect_right(starts, a)
+            if disguised and not (before and ends[before - 1] >= b):
                 found.append((kind, a, b, True))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
