@@ -40,14 +40,15 @@ def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes >> U(64 - FILTER_BITS), hashes & U((1 << FILTER_BITS) - 1)
 
 
-def template_windows(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per window its hash and whether it has at least ``width / 2`` plain words; per word its own hash and whether it is a placeholder.
+#: An item shorter than a window needs so many real words to be looked for with other numbers or units.
+SHORT_PLAIN = 4
 
-    The hash of a window with fewer plain words is that of its real words.
-    """
+
+def template_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word its own hash, its hash in the template, and its kind: 0 plain, 1 number, 2 name, 3 unit."""
     own, start, end = words(data, _gap)
-    if len(own) < width:
-        return own[:0], np.zeros(0, bool), own, np.zeros(len(own), bool)
+    if not len(own):
+        return own, own, np.zeros(0, int)
     first = data[start]
     stops = np.flatnonzero((data == 46) | (data == 33) | (data == 63) | (data == 10))
     opens = np.r_[True, np.searchsorted(stops, start[1:]) > np.searchsorted(stops, end[:-1])]
@@ -56,12 +57,17 @@ def template_windows(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     kinds = np.where((first >= 48) & (first <= 57), 1, np.where(capital & ~opens, 2, 0))
     at = np.minimum(np.searchsorted(_unit_hashes, own), len(_unit_hashes) - 1)
     kinds[(_unit_hashes[at] == own) & (kinds == 0)] = 3
-    slots = kinds > 0
+    return own, np.where(kinds > 0, kinds.astype(np.uint64), own), kinds
+
+
+def template_windows(own: np.ndarray, template: np.ndarray, slots: np.ndarray, width: int, least: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per window its hash and whether it has at least ``least`` plain words; with fewer, the hash is that of its real words."""
+    if len(own) < width:
+        return own[:0], np.zeros(0, bool)
     count = np.r_[0, np.cumsum(slots)]
-    hashes, plain = window_hashes(np.where(slots, kinds.astype(np.uint64), own), width), 2 * (count[width:] - count[:-width]) <= width
-    if not plain.all():
-        hashes = np.where(plain, hashes, mix(window_hashes(own, width), 5))
-    return hashes, plain, own, slots
+    plain = width - (count[width:] - count[:-width]) >= least
+    hashes = mix(window_hashes(template, width), seed)
+    return (hashes if plain.all() else np.where(plain, hashes, mix(window_hashes(own, width), seed + 1))), plain
 
 
 def _windows(texts: DataFrame, width: int, wanted=None, lengths: tuple[int, ...] = ()) -> DataFrame:
@@ -69,8 +75,8 @@ def _windows(texts: DataFrame, width: int, wanted=None, lengths: tuple[int, ...]
 
     ``slots`` has the hashes of the placeholders' words, none where the window's
     hash is that of its real words. Without ``wanted``, a text of fewer than
-    ``width`` words is one window of its ``length``; else the first of each
-    different window of the ``lengths`` is listed as well.
+    ``width`` words is one window of its ``length``; else the first of all
+    windows with the same words is listed as well, for each of the ``lengths``.
     """
     ship_package(texts.sparkSession)
     schema = texts.selectExpr("id", "0L at", "true plain", "0L total", "0L plain_total", "0L length", "0L hash", "array(0L) slots").schema
@@ -87,7 +93,9 @@ def _windows(texts: DataFrame, width: int, wanted=None, lengths: tuple[int, ...]
         for batch in batches:
             rows = {name: [] for name in schema.names}
             for i, text in enumerate(utf8_arrays(batch["text"])):
-                found, plain, own, slots = template_windows(text, width)
+                own, template, kinds = template_words(text)
+                slots = kinds > 0
+                found, plain = template_windows(own, template, slots, width, width / 2, 3)
                 keep = kept(found)
                 rows["id"] += [i] * len(keep)
                 rows["at"] += keep.tolist()
@@ -97,12 +105,14 @@ def _windows(texts: DataFrame, width: int, wanted=None, lengths: tuple[int, ...]
                 rows["length"] += [width] * len(keep)
                 rows["hash"] += found[keep].view(np.int64).tolist()
                 rows["slots"] += [own[k : k + width][slots[k : k + width]].view(np.int64) if plain[k] else [] for k in keep]
+                template, slots = np.where(kinds == 2, own, template), slots & (kinds != 2)  # names are what short items ask about
                 for length in lengths if table is not None else [len(own)] if 0 < len(own) < width else []:
-                    short = mix(window_hashes(own, length), 5 + length)
+                    short, steady = template_windows(own, template, slots, length, SHORT_PLAIN, 5 + 2 * length)
                     keep = kept(short)
-                    different, first = np.unique(short[keep], return_index=True)
-                    for value, at in zip(different.view(np.int64).tolist(), keep[first].tolist(), strict=True):
-                        for name, x in zip(schema.names, (i, at, False, 1, 0, length, value, []), strict=True):
+                    _, first = np.unique(window_hashes(own, length)[keep], return_index=True)
+                    for at in keep[first].tolist():
+                        held = own[at : at + length][slots[at : at + length]].view(np.int64) if steady[at] else []
+                        for name, x in zip(schema.names, (i, at, False, 1, 0, length, int(short[at : at + 1].view(np.int64)[0]), held), strict=True):
                             rows[name].append(x)
             if rows["id"]:
                 columns = [batch["id"].take(pa.array(rows.pop("id"))), *(pa.array(v, pa.list_(pa.int64()) if k == "slots" else None) for k, v in rows.items())]
@@ -134,8 +144,9 @@ def benchmark_matches(
     Windows that are mostly numbers, names or units count only where they are
     the same word for word; they are left out of ``windows`` and ``matched``
     where the share of the others is no smaller. An item of fewer than
-    ``width`` words is one window and must be there word for word, so an item
-    of one word matches every text with that word. ``verbatim`` is false when
+    ``width`` words is one window. Its names must be the same, and only with four
+    words besides numbers and units may it have others of these; so an item of
+    one word matches every text with that word. ``verbatim`` is false when
     some number, name or unit was replaced. Null texts and items match
     nothing; rows with the same ID count as one text in parts.
     """
