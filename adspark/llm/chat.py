@@ -10,11 +10,16 @@ Turns are sorted across partitions, so one conversation may span several. The
 cheapest way through a stretch of turns, for each role before and after it, is
 a 4 x 4 table, and such tables combine. So only the tables of conversations cut
 by a partition's edge are gathered: at most two for each partition.
+
+Of repairs of equal cost the one whose roles come first in order wins, compared
+from the beginning. Tables keep that order too, so it doesn't matter where a
+conversation is cut.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,30 +54,48 @@ def _steps(role: int) -> list[list[tuple[float, int]]]:
 STEPS = [_steps(role) for role in range(4)]
 
 
-def _forward(costs: list[float], role: int) -> tuple[list[float], list[int]]:
-    """Costs of each last role after one more turn, and the role before it."""
-    found = [min((costs[a] + STEPS[role][a][b][0], a) for a in range(4)) for b in range(4)]
-    return [c for c, _ in found], [a for _, a in found]
+#: A way to each role: its cost, and its place in order among the ways to all roles.
+Ways = list[tuple[float, int]]
+
+
+def _forward(ways: Ways, table: list[Ways]) -> tuple[Ways, list[int]]:
+    """The best way to each role through one more ``table``, and the role before it."""
+    best = [min((ways[a][0] + table[a][b][0], ways[a][1], table[a][b][1], a) for a in range(4)) for b in range(4)]
+    order = sorted(range(4), key=lambda b: (best[b][0] == math.inf, best[b][1:3], b))
+    return [(best[b][0], order.index(b)) for b in range(4)], [way[3] for way in best]
+
+
+#: The same for a single turn: a way goes on in order of the role that it takes.
+_TURN = [[[(STEPS[role][a][b][0], b) for b in range(4)] for a in range(4)] for role in range(4)]
+
+
+def _from(before: int) -> Ways:
+    return [(0.0 if a == before else math.inf, 0) for a in range(4)]
+
+
+def _last(ways: Ways) -> int:
+    """The role to end with."""
+    return min(range(4), key=lambda b: (ways[b][0] + LAST[b], ways[b][1]))
 
 
-def through(roles: list[int]) -> list[list[float]]:
-    """The table of a stretch of turns: cost from each role before it to each role at its end."""
+def through(roles: list[int]) -> list[Ways]:
+    """The table of a stretch of turns: the best way from each role before it to each role at its end."""
     table = []
     for a in range(4):
-        costs = [0.0 if a == b else math.inf for b in range(4)]
+        ways = _from(a)
         for role in roles:
-            costs, _ = _forward(costs, role)
-        table.append(costs)
+            ways, _ = _forward(ways, _TURN[role])
+        table.append(ways)
     return table
 
 
 def repair(roles: list[int], before: int = 0, after: int | None = None) -> list[tuple[int, int, int]]:
     """(role before, way, role) of each turn on the cheapest path; ``after`` fixes the last role."""
-    costs, back = [0.0 if a == before else math.inf for a in range(4)], []
+    ways, back = _from(before), []
     for role in roles:
-        costs, came = _forward(costs, role)
+        ways, came = _forward(ways, _TURN[role])
         back.append(came)
-    state = min(range(4), key=lambda b: (costs[b] + LAST[b], b)) if after is None else after
+    state = _last(ways) if after is None else after
     path = []
     for role, came in zip(reversed(roles), reversed(back), strict=True):
         path.append((came[state], STEPS[role][came[state]][state][1], state))
@@ -80,25 +103,18 @@ def repair(roles: list[int], before: int = 0, after: int | None = None) -> list[
     return path[::-1]
 
 
-def join_stretches(stretches: list[tuple[int, int | None, list[list[float]]]]) -> dict[int, tuple[int, int | None, bool]]:
+def join_stretches(stretches: list[tuple[int, int | None, list[Ways]]]) -> dict[int, tuple[int, int | None, bool]]:
     """Of each cut stretch ``(key, conversation, table)`` in order: the role before, the role at its end, and whether it is the last."""
     found = {}
-    groups: list[list] = []
-    for stretch in stretches:
-        if groups and groups[-1][-1][1] == stretch[1]:
-            groups[-1].append(stretch)
-        else:
-            groups.append([stretch])
-    for group in groups:
-        sums = [[0.0, math.inf, math.inf, math.inf]]
+    for _, group in groupby(stretches, key=lambda s: s[1]):
+        group, ways, back = list(group), _from(0), []
         for _, _, table in group:
-            sums.append([min(sums[-1][a] + table[a][b] for a in range(4)) for b in range(4)])
-        state = min(range(4), key=lambda b: (sums[-1][b] + LAST[b], b))
+            ways, came = _forward(ways, table)
+            back.append(came)
+        state = _last(ways)
         for i in range(len(group) - 1, -1, -1):
-            key, _, table = group[i]
-            before = min(range(4), key=lambda a: (sums[i][a] + table[a][state], a))
-            found[key] = (before, state, i == len(group) - 1)
-            state = before
+            found[group[i][0]] = (back[i][state], state, i == len(group) - 1)
+            state = back[i][state]
     return found
 
 
@@ -150,11 +166,12 @@ def format_chats(
             if last is not first:
                 last = (*last[:2], through([_role(r) for r in last[2]]))
             ends = [first] if last is first else [first, last]
-            columns = [pa.array([e[0] for e in ends]), pa.array([e[1] for e in ends], pa.int64()), pa.array([sum(e[2], []) for e in ends], pa.list_(pa.float64()))]
+            columns = [pa.array([e[0] for e in ends]), pa.array([e[1] for e in ends], pa.int64()), pa.array([[x for ways in e[2] for way in ways for x in way] for e in ends], pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["place", "conv", "costs"])
 
     cut = placed.mapInArrow(edges, "place bigint, conv bigint, costs array<double>").collect()
-    cut = sorted((r["place"], r["conv"], [r["costs"][i : i + 4] for i in range(0, 16, 4)]) for r in cut) if cut else []
+    pairs = lambda numbers: list(zip(numbers[::2], numbers[1::2], strict=True))
+    cut = sorted(((r["place"], r["conv"], [pairs(r["costs"][i : i + 8]) for i in range(0, 32, 8)]) for r in cut), key=lambda c: c[0])
     known = spark.sparkContext.broadcast(join_stretches(cut))
 
     def write(batches):
