@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import repeat
 
 import numpy as np
@@ -74,17 +74,17 @@ class Examples:
 
     Examples that are alike stand next to each other, in blocks of ``BLOCK``.
     ``bounds`` has each rarer term's largest weight in each block, and
-    ``starts`` where the term's postings in that block begin.
+    ``starts`` where the term's postings in that block begin. Both are large but
+    quickly made from the postings, so they aren't sent to tasks.
     """
 
     index: dict[str, int]
     weights: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    starts: np.ndarray
+    lengths: np.ndarray
     holders: np.ndarray
     held: np.ndarray
-    bounds: np.ndarray
     common: np.ndarray
     k: int
     votes: np.ndarray
@@ -100,21 +100,26 @@ class Examples:
             row[at[:split]] = w[:split]
         order = alike(common)
         ids, toxic, common, vectors = ids[order], toxic[order], common[order], [vectors[i] for i in order]
-        blocks = -(-len(vectors) // BLOCK)
         owner = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(at) for at, _ in vectors])
         at = np.concatenate([np.zeros(0, np.int32), *(a for a, _ in vectors)])
         held = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
         rare = at >= COMMON
         owner, at, held = owner[rare], at[rare] - COMMON, held[rare]
         order = np.argsort(at, kind="stable")
-        owner, at, held = owner[order], at[order], held[order]
-        terms = max(0, len(index) - COMMON)
-        place = at.astype(np.int64) * blocks + owner // BLOCK
-        starts = np.r_[0, np.cumsum(np.bincount(place, minlength=terms * blocks))].astype(np.int32)
-        bounds = np.zeros(terms * blocks, np.float32)
-        np.maximum.at(bounds, place, held)
+        owner = owner.astype(np.uint16 if len(vectors) <= 1 << 16 else np.int32)
+        lengths = np.bincount(at, minlength=max(0, len(index) - COMMON)).astype(np.int32)
         nothing = np.array([0.0])
-        return cls(index, weights, ids, toxic, starts, owner, held, bounds.reshape(terms, blocks), common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
+        return cls(index, weights, ids, toxic, lengths, owner[order], held[order], common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
+
+    def __post_init__(self):
+        terms, blocks = len(self.lengths), -(-len(self.ids) // BLOCK)
+        place = np.repeat(np.arange(terms) * blocks, self.lengths) + self.holders // BLOCK
+        self.starts = np.r_[0, np.cumsum(np.bincount(place, minlength=terms * blocks))].astype(np.int32)
+        self.bounds = np.zeros((terms, blocks), np.float32)
+        np.maximum.at(self.bounds.reshape(-1), place, self.held)
+
+    def __reduce__(self):
+        return Examples, tuple(getattr(self, f.name) for f in fields(self))
 
     def _add_rare(self, sums: np.ndarray, at: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
         """Adds the rarer terms' share to the cosines of the examples in ``blocks``."""
