@@ -12,8 +12,10 @@ hash, and two similar sets must share a shingle of their prefixes under each.
    pivot, the class with the fewest unshared shingles (usually the original of
    a family of copies). That is linear in the list's size.
 3. Two classes that are not both linked to their common pivot are compared
-   only if their overlaps with it leave room for the similarity asked for, and
-   if the prefixes of the other orders meet as well.
+   only if they also meet in a shingle that the pivot lacks (or both are mostly
+   part of a larger pivot), their overlaps with it leave room for the similarity
+   asked for, and the prefixes of all orders meet. So texts that have a template
+   in common, but too little else, are not compared with each other.
 
 Connected links give the components. Memory of a task follows the input size
 over ``spark.sql.shuffle.partitions``; about 10 MB of Parquet text each is right.
@@ -24,6 +26,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +41,7 @@ ORDERS = 3
 #: Rows between the passes: documents (id, n, set_id), or packed shingles with the classes that own them.
 PACKED = "part int, id bigint, n bigint, set_id bigint, tokens binary, owners binary, counts binary, sets binary, sizes binary"
 CLASSES = (
-    "id bigint, n bigint, set_id bigint, shared bigint, tokens binary, "
+    "id bigint, n bigint, set_id bigint, shared bigint, tokens binary, rarity binary, "
     + ", ".join(f"prefix{k} array<bigint>" for k in range(ORDERS))
 )
 
@@ -180,8 +183,8 @@ def _classes(percent: int):
         left = n - -(-percent * n // 100) + 1 - (n - (ends - starts))  # of the prefix, after the unshared shingles
         rows = {name: [] for name in schema.names}
         for i in np.flatnonzero(left > 0):
-            own, rare = tokens[starts[i] : ends[i]], counts[starts[i] : ends[i]]
-            for k, v in (("set_id", sets[starts[i]]), ("n", n[i]), ("shared", len(own)), ("tokens", own.tobytes())):
+            own, rare = tokens[starts[i] : ends[i]], np.log2(counts[starts[i] : ends[i]]).astype(np.uint8)
+            for k, v in (("set_id", sets[starts[i]]), ("n", n[i]), ("shared", len(own)), ("tokens", own.tobytes()), ("rarity", rare.tobytes())):
                 rows[k].append(v)
             for k in range(ORDERS):
                 rows[f"prefix{k}"].append(own[np.lexsort((mix(own, k + 11), rare))[: left[i]]].view(np.int64))
@@ -194,45 +197,98 @@ def _classes(percent: int):
     return run
 
 
+def _inside(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which values of a sorted array are in another one."""
+    at = np.searchsorted(other, own)
+    at[at == len(other)] = 0
+    return other[at] == own if len(other) else np.zeros(len(own), bool)
+
+
 @F.pandas_udf(LongType())
 def _overlap(a, b):
-    import pandas as pd
+    sides = (sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len) for x, y in zip(a, b, strict=True))
+    return pd.Series([int(_inside(x, y).sum()) for x, y in sides], dtype="int64")
+
 
-    out = []
-    for x, y in zip(a, b, strict=True):
-        x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
-        at = np.searchsorted(y, x)
-        at[at == len(y)] = 0
-        out.append(int((y[at] == x).sum()) if len(y) else 0)
-    return pd.Series(out, dtype="int64")
+def _beside(percent: int):
+    """Compares a class with its pivot: the overlap, and a prefix of the shingles that the pivot lacks.
+
+    A class similar to this one that shares more with it than the pivot's
+    shingles can hold must have a shingle of this prefix in its own.
+    """
+
+    @F.pandas_udf("common bigint, beyond array<bigint>")
+    def run(pivot: pd.Series, own: pd.Series, rarity: pd.Series, n: pd.Series) -> pd.DataFrame:
+        common, beyond = [], []
+        for p, o, r, size in zip(pivot, own, rarity, n, strict=True):
+            o = np.frombuffer(o, np.uint64)
+            inside = _inside(o, np.frombuffer(p, np.uint64))
+            common.append(int(inside.sum()))
+            rest, rare = o[~inside], np.frombuffer(r, np.uint8)[~inside]
+            least = max(1, -(-percent * size // 100) - common[-1])
+            beyond.append(rest[np.lexsort((mix(rest, 11), rare))[: max(0, len(rest) - least + 1)]].view(np.int64))
+        return pd.DataFrame({"common": common, "beyond": beyond})
+
+    return run
 
 
 def _similar(percent: int, common, n_a, n_b):
     return F.lit(100 + percent) * common >= F.lit(percent) * (n_a + n_b)
 
 
-def similar_links(classes: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst)``: links between classes that connect every pair of similar classes."""
+def _side(classes: DataFrame, name: str, *columns: str) -> DataFrame:
+    return classes.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+
+
+def beside_pivots(classes: DataFrame, percent: int) -> DataFrame:
+    """``(pivot, set_id, common, beyond, n, pivot_n, rest, linked)``: each class next to the pivots of its prefix shingles."""
     listed = classes.select("set_id", ((F.col("n") - F.col("shared")) / F.col("n")).alias("own"), F.explode("prefix0").alias("token"))
     pivots = listed.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("least"), F.count("*").alias("members"))
     pivots = pivots.where("members > 1").select("token", F.col("least.set_id").alias("pivot"))
     pairs = listed.join(pivots, "token").where("set_id != pivot").select("pivot", "set_id").distinct()
-    of = lambda name, *more: classes.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "shared", "tokens", *more)))
-    near = pairs.join(of("pivot"), "pivot").join(of("set_id"), "set_id")
-    near = near.withColumn("common", _overlap("pivot_tokens", "set_id_tokens")).select(
-        "pivot", "set_id", "common", F.col("set_id_n").alias("n"), (F.col("set_id_shared") - F.col("common")).alias("rest"),
-        _similar(percent, F.col("common"), F.col("pivot_n"), F.col("set_id_n")).alias("linked"),
-    ).checkpoint()
+    near = pairs.join(_side(classes, "pivot", "n", "tokens"), "pivot").join(classes.select("set_id", "n", "shared", "tokens", "rarity"), "set_id")
+    near = near.withColumn("found", _beside(percent)("pivot_tokens", "tokens", "rarity", "n"))
+    return near.select(
+        "pivot", "set_id", "found.*", "n", "pivot_n", (F.col("shared") - F.col("found.common")).alias("rest"),
+        _similar(percent, F.col("found.common"), F.col("pivot_n"), F.col("n")).alias("linked"),
+    )
+
 
+def further_pairs(near: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: classes with a common pivot that may be similar though not both are linked to it.
+
+    What two such classes share either has a shingle that the pivot lacks, so
+    that they meet in its list, or lies within the pivot's shingles. The second
+    is possible only if one of them is smaller than the pivot and both are
+    mostly part of it. Texts that have no more than a template in common meet
+    in neither way.
+    """
     a, b = near.where("not linked").alias("a"), near.alias("b")
-    room = F.least("a.common", "b.common") + F.least("a.rest", "b.rest")
-    size = (F.lit(100) * F.least("a.n", "b.n") >= F.lit(percent) * F.greatest("a.n", "b.n"))
-    further = a.join(b, F.col("a.pivot") == F.col("b.pivot")).where(
-        (F.col("b.linked") | (F.col("a.set_id") < F.col("b.set_id"))) & size & _similar(percent, room, F.col("a.n"), F.col("b.n"))
+    same = F.col("a.pivot") == F.col("b.pivot")
+    fits = (F.col("b.linked") | (F.col("a.set_id") != F.col("b.set_id"))) & (
+        F.lit(100) * F.least("a.n", "b.n") >= F.lit(percent) * F.greatest("a.n", "b.n")
     )
-    further = further.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    within = F.least("a.common", "b.common")
+    room = within + F.least("a.rest", "b.rest")
+    pair = [F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")]
+
+    part = F.lit(100) * F.col("common") >= F.lit(percent) * F.col("n")
+    inner, smaller = a.where(part).alias("a"), b.where(part & (F.col("n") < F.col("pivot_n"))).alias("b")
+    inner = inner.join(smaller, same & fits & _similar(percent, within, F.col("a.n"), F.col("b.n"))).select(*pair)
+
+    a, b = (side.withColumn("token", F.explode("beyond")).drop("beyond").alias(name) for side, name in ((a, "a"), (b, "b")))
+    met = same & (F.col("a.token") == F.col("b.token"))
+    outer = a.join(b, met & fits & _similar(percent, room, F.col("a.n"), F.col("b.n"))).select(*pair)
+    return inner.unionByName(outer).distinct()
+
+
+def similar_links(classes: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: links between classes that connect every pair of similar classes."""
+    near = beside_pivots(classes, percent).checkpoint()
     prefixes = [f"prefix{k}" for k in range(ORDERS)]
-    further = further.join(of("a", *prefixes), "a").join(of("b", *prefixes), "b")
+    further = further_pairs(near, percent)
+    for side in "ab":
+        further = further.join(_side(classes, side, "n", "tokens", *prefixes), side)
     for p in prefixes:
         further = further.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
     further = further.where(_similar(percent, _overlap("a_tokens", "b_tokens"), F.col("a_n"), F.col("b_n")))

@@ -147,6 +147,50 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs(spark, texts).limit(0)).count() == 0
 
 
+def _components(texts):
+    """Component of each text by comparing all pairs, and whether any two are similar."""
+    sets = []
+    for t in texts:
+        w = t.split()
+        sets.append({tuple(w[i : i + 5]) for i in range(len(w) - 4)})
+    label = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            old, new = max(label[a], label[b]), min(label[a], label[b])
+            label = [new if x == old else x for x in label]
+    return label
+
+
+def test_near_duplicates_among_parts_and_versions_of_one_text(spark):
+    from adspark.llm.near_duplicates import near_duplicates
+
+    rng = random.Random(31)
+    whole = [f"w{i}" for i in range(150)]
+    texts = []
+    for _ in range(300):
+        start, size = rng.randrange(60), rng.randrange(60, 151)
+        own = whole[start : start + size]
+        for _ in range(rng.randrange(4)):
+            own[rng.randrange(len(own))] = f"x{rng.randrange(4)}"
+        texts.append(" ".join(own))
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs(spark, texts)).collect()}
+    assert found == dict(enumerate(_components(texts)))
+
+
+def test_texts_from_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    from adspark.llm import near_duplicates as module
+
+    kept = []
+    search = module.further_pairs
+    monkeypatch.setattr(module, "further_pairs", lambda *args: kept.append(search(*args)) or kept[-1])
+    template = [f"t{i}" for i in range(100)]
+    for size in (100, 200):
+        texts = [" ".join(template + [f"own{i}x{k}" for k in range(14)]) for i in range(size)]
+        rows = module.near_duplicates(docs(spark, texts)).collect()
+        assert all(r.doc_id == r.component_id for r in rows)
+        assert kept[-1].count() == 0
+
+
 def test_plain_and_disguised_personal_data(spark):
     from adspark.llm.personal_data import personal_data
 
