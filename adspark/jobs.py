@@ -26,7 +26,7 @@ JOB_NAMES = (
     "tag_audience_sizes device_id_sharing upsert_identity_profile_rows kpi_by_region_json_partitioned "
     "reach_and_frequency_by_advertiser "
     "raw_log_to_daily_profiles add_log_delivery daily_user_profile_rows merged_user_profiles "
-    "identity_changes_by_day predict_ad_clicks "
+    "identity_changes_by_day predict_ad_clicks win_probability_by_bid_price "
     "streaming_kpi_by_region streaming_hourly_kpis streaming_user_profiles"
 ).split()
 

@@ -50,7 +50,7 @@ JOBS = [
 ] + [
     ("exports", n)
     for n in "ingest_log_to_parquet region_counts_json_export region_counts_to_jdbc kpi_by_region_json_export kpi_by_region_json_partitioned".split()
-] + [("deliveries", "raw_log_to_daily_profiles"), ("deliveries", "add_log_delivery")] + [("metrics", n) for n in "batch_latency distinct_devices_by_region reach_and_frequency_by_advertiser".split()] + [
+] + [("deliveries", "raw_log_to_daily_profiles"), ("deliveries", "add_log_delivery"), ("prediction", "win_probability_by_bid_price")] + [("metrics", n) for n in "batch_latency distinct_devices_by_region reach_and_frequency_by_advertiser".split()] + [
     ("streams", n) for n in "streaming_kpi_by_region streaming_hourly_kpis streaming_user_profiles".split()
 ]
 
