@@ -16,18 +16,28 @@ WIDE_GAP = re.compile(r" \s")
 LONG = 1 << 20
 
 
-def pieces(text: str) -> Iterator[list[str]]:
-    """The text cut at each space that another character follows, in lists for about 1 MB of text each.
+def stretches(text: str) -> Iterator[str]:
+    """The beginning of the text, then what follows in stretches of about 1 MB.
 
-    The first list holds the beginning alone. All later pieces followed a
-    space, which is left out.
+    Each stretch followed a space, which is left out, and another character.
     """
     cut = GAP.search(text)
-    yield [text[: cut.start()] if cut else text]
+    yield text[: cut.start()] if cut else text
     while cut:
         at = cut.end()
         cut = GAP.search(text, at + LONG) if len(text) - at > LONG else None
-        part = text[at : cut.start()] if cut else text[at:]
+        yield text[at : cut.start()] if cut else text[at:]
+
+
+def pieces(text: str) -> Iterator[list[str]]:
+    """The text cut at each space that another character follows, in lists for about 1 MB of text each.
+
+    The first list holds the beginning alone. All later pieces followed a
+    space, which is left out.
+    """
+    parts = stretches(text)
+    yield [next(parts)]
+    for part in parts:
         yield GAP.split(part) if WIDE_GAP.search(part) else part.split(" ")
 
 

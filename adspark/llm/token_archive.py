@@ -20,6 +20,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
 import struct
 import uuid
 from array import array
@@ -27,17 +28,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm.bpe import byte_symbols
-from adspark.llm.pieces import pieces
+from adspark.llm.pieces import GAP, LONG, WIDE_GAP, stretches
 from adspark.session import checkpoint_root, ship_package
 
 FRAME_BYTES = 1 << 20
 #: Pieces of text whose IDs a worker process remembers, about 250 bytes each.
 REMEMBERED = 1_200_000
+MARKS = string.punctuation
 DIRECTORY_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 FILES = "file string, first_id bigint, docs bigint, tokens bigint"
 DIRECTORY = np.dtype([("id", "<i8"), ("valid", "u1"), ("n", "<u8")])
@@ -64,15 +67,18 @@ class LibraryEncoder:
         spec = json.loads(spec)
         split = spec["pre_tokenizer"] or {}
         byte_level = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-        spaced = any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in spec["added_tokens"])
+        # Added tokens that cross a space, or that a word with marks behind it could hold.
+        crossing = any(
+            re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or (t["content"].rstrip(MARKS) or "a").isalpha() for t in spec["added_tokens"]
+        )
         #: Other kinds of tokenizer may join text across spaces, and get whole texts.
-        self.by_piece = byte_level and not spec["normalizer"] and not spaced
+        self.by_piece = byte_level and not spec["normalizer"] and not crossing
         self.tokenize = self.library.model.tokenize
         self.symbols = {byte: char for char, byte in byte_symbols().items()}
-        #: IDs of pieces after a space, and of words after a line end with that line end.
+        #: IDs of pieces after a space, of words after a line end with that line end, and of marks after a word.
         self.known: dict[str, bytes] = {}
         self.lines: dict[str, bytes] = {}
-        self.marks = dict(zip(".,", self._ids([".", ","]), strict=True))
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -85,44 +91,69 @@ class LibraryEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_piece:
             return self._ids(texts)
-        cut = [pieces(text) for text in texts]
-        out = [[ids] for ids in self._ids([next(parts)[0] for parts in cut])]
+        cut = [stretches(text) for text in texts]
+        out = [[ids] for ids in self._ids([next(parts) for parts in cut])]
         waiting, size = [], 0
         for ids, parts in zip(out, cut, strict=True):
             for part in parts:
                 waiting.append((ids, part))
                 size += len(part)
-                if size > 500_000:
-                    self._look_up(waiting)
+                if size > 4 * LONG:
+                    self._append(waiting)
                     waiting, size = [], 0
-        self._look_up(waiting)
+        self._append(waiting)
         return [b"".join(ids) for ids in out]
 
-    def _look_up(self, waiting: list[tuple[list[bytes], list[str]]]) -> None:
-        """Appends the IDs of each list of pieces; the library gets all new pieces at once."""
-        known, lines, used = self.known, self.lines, set().union(*(part for _, part in waiting))
-        new = {p for p in used if p not in known}
-        if len(known) + len(lines) + 2 * len(new) > REMEMBERED:
-            known.clear()
-            lines.clear()
-            new = used
+    def _append(self, waiting: list[tuple[list[bytes], str]]) -> None:
+        """Appends the IDs of each stretch of text. Arrow finds the different pieces and puts their IDs in place."""
+        wide = [WIDE_GAP.search(part) is not None for _, part in waiting]
+        for kind in set(wide):
+            chosen = [w for w, k in zip(waiting, wide, strict=True) if k == kind]
+            if kind:
+                lists = pa.array([GAP.split(part) for _, part in chosen], pa.list_(pa.string()))
+            else:
+                lists = pc.split_pattern(pa.array([part for _, part in chosen], pa.string()), " ")
+            found = lists.values.dictionary_encode()
+            placed = pa.array(self._look_up(found.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(found.indices)
+            _, ends, content = placed.buffers()
+            limits = np.frombuffer(ends, np.int64)[lists.offsets.to_numpy()].tolist()
+            content = memoryview(content or b"")
+            for (ids, _), start, end in zip(chosen, limits, limits[1:], strict=False):
+                ids.append(content[start:end])
+
+    def _look_up(self, used: list[str]) -> list[bytes]:
+        """The IDs of different pieces that follow a space; the library gets all new ones at once."""
+        known, lines, marks = self.known, self.lines, self.marks
+        found = list(map(known.get, used))
+        new = [p for p, ids in zip(used, found, strict=True) if ids is None]
+        if len(known) + len(lines) + len(marks) + 2 * len(new) > REMEMBERED:
+            for memory in (known, lines, marks):
+                memory.clear()
         # A single line end between words is a token of its own. Such pieces hardly recur, so only their words are kept.
         broken = {p: words for p in new if "\n" in p and p.split() == (words := p.split("\n"))}
-        new = {words[0] for words in broken.values() if words[0] not in known}.union(new.difference(broken))
+        new = {words[0] for words in broken.values() if words[0] not in known}.union(p for p in new if p not in broken)
         after = list({w for words in broken.values() for w in words[1:] if w not in lines})
         lines.update(zip(after, self._ids(["\n" + w for w in after]), strict=True))
-        # So is a single mark after a letter; only the word before it is encoded.
-        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
-        plain = list({p[:-1] for p in marked if p[:-1] not in known}.union(new).difference(marked))
-        mixed = [p for p in plain if not p.isalpha()]
+        # So are the marks after a word; only the word before them is encoded.
+        marked, words, mixed = [], set(), []
+        for p in new:
+            if p.isalpha():
+                words.add(p)
+            elif (word := p.rstrip(MARKS)).isalpha():
+                marked.append((p, word, p[len(word) :]))
+            else:
+                mixed.append(p)
+        words.update(word for _, word, _ in marked if word not in known)
+        behind = list({m for _, _, m in marked if m not in marks})
+        marks.update(zip(behind, self._ids(behind), strict=True))
         known.update(zip(mixed, self._ids([" " + p for p in mixed]), strict=True))
-        known.update((p, self._word(" " + p)) for p in plain if p.isalpha())
-        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        known.update((p, self._word(" " + p)) for p in words)
+        known.update((p, known[word] + marks[m]) for p, word, m in marked)
         known.update((p, b"".join([known[words[0]], *map(lines.__getitem__, words[1:])])) for p, words in broken.items())
-        for ids, part in waiting:
-            ids.append(b"".join(map(known.__getitem__, part)))
+        found = [known[p] if ids is None else ids for p, ids in zip(used, found, strict=True)]
         for p in broken:
             del known[p]
+        return found
 
 
 @functools.lru_cache(maxsize=2)
@@ -242,8 +273,8 @@ def write_token_archive(
                 system.create_dir(root, recursive=True)
                 name = f"tokens-{uuid.uuid4().hex}.zst"
                 writer = ArchiveWriter(system.open_output_stream(f"{root}/{name}", compression=None))
-            for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
                 texts = [x or "" for x in part["text"].to_pylist()]
                 for doc_id, ids in zip(part["id"].to_pylist(), encoder(spec).encode(texts), strict=True):
                     writer.add(doc_id, ids + end)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import time
@@ -120,3 +121,14 @@ def test_codes_of_long_vectors_use_every_component(spark):
         near = sorted((d, 901 if i == 200 else i) for i, d in enumerate(distances) if i != q)[:5]
         expected += [(q, n, i, d) for n, (d, i) in enumerate(near, 1)]
     assert [tuple(r) for r in found] == expected
+
+
+def test_encoding_by_pieces_equals_the_library_on_whole_texts():
+    from adspark.llm.token_archive import LibraryEncoder
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = LibraryEncoder(file.read())
+    rng = random.Random(4)
+    parts = ["a", "Word", "é", "日本", " ", " ", " ", "  ", "\n", "\n\n", " \n", "\t", ".", "!!", "'s", "'", "9", "12", "<|endoftext|>", "-", "\x00", "\x1c", "　", "😀"]
+    texts = ["", " ", "a ", "a\nb c\nd. e"] + ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
+    assert encoder.by_piece and encoder.encode(texts) == encoder._ids(texts) and encoder.encode([]) == []
