@@ -33,6 +33,8 @@ COMMON = 256
 GROUP = 64
 #: Examples in a block of the index, and blocks that are opened before any bound is tested.
 BLOCK, FIRST_BLOCKS = 128, 4
+#: Rows that are scored and handed on at a time, a multiple of GROUP; a whole batch of long texts takes much memory.
+ROWS = 8 * GROUP
 
 
 def terms(text: str) -> Iterator[tuple[str, int]]:
@@ -68,14 +70,20 @@ def alike(vectors: np.ndarray) -> np.ndarray:
     return np.argsort(nearest, kind="stable")
 
 
+def ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``first`` and hold ``n`` each, one range after the other."""
+    return np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+
+
 @dataclass
 class Examples:
     """Labelled examples in a block-max inverted index; the terms are numbered from the most common on.
 
     Examples that are alike stand next to each other, in blocks of ``BLOCK``.
-    ``bounds`` has each rarer term's largest weight in each block, and
-    ``starts`` where the term's postings in that block begin. Both are large but
-    quickly made from the postings, so they aren't sent to tasks.
+    A rarer term's postings in one block are a run. ``bounds`` has each run's
+    largest weight, ``blocks`` its block, ``starts`` where it begins, and ``runs``
+    each term's first run. They are quickly made from the postings, so they
+    aren't sent to tasks.
     """
 
     index: dict[str, int]
@@ -112,24 +120,24 @@ class Examples:
         return cls(index, weights, ids, toxic, lengths, owner[order], held[order], common, k, nothing, nothing, float(bare.sum() + 0.5) / (len(bare) + 10))
 
     def __post_init__(self):
-        terms, blocks = len(self.lengths), -(-len(self.ids) // BLOCK)
-        place = np.repeat(np.arange(terms) * blocks, self.lengths) + self.holders // BLOCK
-        self.starts = np.r_[0, np.cumsum(np.bincount(place, minlength=terms * blocks))].astype(np.int32)
-        self.bounds = np.zeros((terms, blocks), np.float32)
-        np.maximum.at(self.bounds.reshape(-1), place, self.held)
+        term = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        block = self.holders // BLOCK
+        first = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(block.astype(np.int32), prepend=-1) != 0))
+        self.starts = np.r_[first, len(term)].astype(np.int32)
+        self.blocks = block[first]
+        self.bounds = np.maximum.reduceat(self.held, first) if len(first) else self.held
+        self.runs = np.searchsorted(term[first], np.arange(len(self.lengths) + 1)).astype(np.int32)
 
     def __reduce__(self):
         return Examples, tuple(getattr(self, f.name) for f in fields(self))
 
-    def _add_rare(self, sums: np.ndarray, at: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> None:
-        """Adds the rarer terms' share to the cosines of the examples in ``blocks``."""
-        place = (at[:, None] * self.bounds.shape[1] + blocks).ravel()
-        first = self.starts[place]
-        n = self.starts[place + 1] - first
-        used = n > 0
-        first, n, factor = first[used], n[used], np.repeat(weights, len(blocks))[used]
-        postings = np.arange(n.sum()) + np.repeat(first - np.r_[0, np.cumsum(n)[:-1]], n) if len(n) else np.zeros(0, int)
-        sums += np.bincount(self.holders[postings], self.held[postings] * np.repeat(factor, n), len(sums))
+    def _add_rare(self, sums: np.ndarray, runs: np.ndarray, weights: np.ndarray, opened: np.ndarray) -> None:
+        """Adds the rarer terms' share to the cosines of the examples in the blocks ``opened``; ``weights`` go with ``runs``."""
+        inside = np.isin(self.blocks[runs], opened)
+        runs = runs[inside]
+        n = self.starts[runs + 1] - self.starts[runs]
+        postings = ranges(self.starts[runs], n)
+        sums += np.bincount(self.holders[postings], self.held[postings] * np.repeat(weights[inside], n), len(sums))
 
     def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]], everywhere: bool = False) -> Iterator[np.ndarray]:
         """For each vector its cosines with the examples; exact for the k nearest, and with ``everywhere`` for all.
@@ -138,8 +146,9 @@ class Examples:
         then all whose bound reaches the k-th best cosine found there. Examples
         in other blocks keep the share of the common terms, which is less.
         """
-        n, (_, blocks) = len(self.ids), self.bounds.shape
+        n = len(self.ids)
         edges = np.arange(0, n, BLOCK)
+        blocks = len(edges)
         for first in range(0, len(vectors), GROUP):
             group = vectors[first : first + GROUP]
             often = np.zeros((len(group), self.common.shape[1]), np.float32)
@@ -151,15 +160,17 @@ class Examples:
             for sums, bound, split, (at, weights) in zip(shares.astype(float), tops, splits, group, strict=True):
                 at, weights = at[split:] - COMMON, weights[split:]
                 if len(at) and blocks:
-                    bound = bound + weights @ self.bounds[at]
+                    count = self.runs[at + 1] - self.runs[at]
+                    runs, weights = ranges(self.runs[at], count), np.repeat(weights, count)
+                    bound = bound + np.bincount(self.blocks[runs], weights * self.bounds[runs], blocks)
                     order = np.argsort(-bound)
                     opened = blocks if everywhere else max(FIRST_BLOCKS, -(-2 * self.k // BLOCK))
-                    self._add_rare(sums, at, weights, order[:opened])
+                    self._add_rare(sums, runs, weights, order[:opened])
                     if opened < blocks:
                         least = np.partition(sums, -self.k)[-self.k]
                         more = order[opened:][bound[order[opened:]] + 1e-5 >= least]
                         if len(more):
-                            self._add_rare(sums, at, weights, more)
+                            self._add_rare(sums, runs, weights, more)
                 yield sums
 
     def nearest(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -292,12 +303,17 @@ def score_toxicity(docs: DataFrame, examples: Examples, text_col: str = "text")
     names = ["score", "near_ids", "near_cosines"]
     passed = docs.drop("__text", *names)
     schema = passed.selectExpr("*", *(f"cast(null as {c.split(' ', 1)[1]}) {c.split(' ', 1)[0]}" for c in added.split(", "))).schema
+    # A text column that is passed on anyway isn't sent twice.
+    source = text_col if dict(passed.dtypes).get(text_col) == "string" else "__text"
 
     def run(batches):
         for batch in batches:
-            out = list(shared.value.scores(batch["__text"].to_pylist()))
-            columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate(kinds)]
-            keep = batch.drop_columns(["__text"])
-            yield pa.RecordBatch.from_arrays([*keep.columns, *columns], [*keep.schema.names, *names])
-
-    return passed.withColumn("__text", F.col(text_col).cast("string")).mapInArrow(run, schema)
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                out = list(shared.value.scores(part[source].to_pylist()))
+                columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate(kinds)]
+                keep = part.drop_columns(["__text"]) if source == "__text" else part
+                yield pa.RecordBatch.from_arrays([*keep.columns, *columns], [*keep.schema.names, *names])
+
+    rows = passed if source == text_col else passed.withColumn("__text", F.col(text_col).cast("string"))
+    return rows.mapInArrow(run, schema)

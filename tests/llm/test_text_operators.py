@@ -356,6 +356,19 @@ def test_neighbours_equal_those_of_a_full_comparison():
     assert skipped > 50
 
 
+def test_index_of_examples_grows_with_their_words_only():
+    from adspark.llm import toxicity
+
+    size, own = 2000, 20
+    # Each example has words that no other one has; blocks without them take no room.
+    vectors = [(np.arange(own, dtype=np.int32) + i * own, np.full(own, own**-0.5, np.float32)) for i in range(size)]
+    index = {str(i): i for i in range(size * own)}
+    model = toxicity.Examples.build(index, np.ones(size * own), np.arange(size), np.zeros(size), vectors, 15)
+    made = set(vars(model)) - {f.name for f in toxicity.fields(model)}
+    assert sum(getattr(model, name).nbytes for name in made) < 20 * size * own
+    assert [int(np.argmax(c)) for c in model.cosines(vectors[-3:])] == [int(np.flatnonzero(model.ids == i)[0]) for i in range(size - 3, size)]
+
+
 def test_copies_of_toxic_examples_are_found_by_rare_words(spark):
     from adspark.llm.toxicity import fit_examples, score_toxicity
 
