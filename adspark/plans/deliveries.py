@@ -12,7 +12,7 @@ from adspark.plans.reports import DAY_SQL, WIN_MEASURES_SQL
 from adspark.plans.sql_fragments import EVENT_TAGS_SQL
 from adspark.plans.tagging import load_sides, store_profile_rows
 from adspark.schema import LOG_SCHEMA
-from adspark.session import new_output_dir, store_dir
+from adspark.session import new_output_dir, session_with, store_dir
 from adspark.sources import ingest, store
 from adspark.sources.tables import read_log_table, read_table, spread_partitions
 
@@ -79,6 +79,10 @@ def read_region_report(spark: SparkSession, store_path: str) -> DataFrame:
     return kpi.daily_region_report(store.read_store(spark, f"{store_path}/region_report"))
 
 
+#: A task that writes the log by day keeps a file open for each of up to this many days. Otherwise
+#: it would sort its whole rows by day first, which doesn't fit in memory for large logs.
+OPEN_DAYS = 40
+
 #: The delivery that holds the log from before the first one was added.
 FIRST = "first"
 
@@ -93,8 +97,9 @@ def add_log_delivery(spark: SparkSession, data_dir: str, delivery: str = "1", st
     The first delivery also takes in ``ad_events``, the log so far.
     """
     path = store_path or store_dir(spark, "log_by_day", data_dir)
+    writer = session_with(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)})
     if not any(w.name == FIRST for w in store.committed_writes(spark, f"{path}/region_report")):
-        store_delivery(read_log_table(spark, data_dir, spread=True), FIRST, path)
-    typed = store.materialize(spark, ingest.typed_lines(spread_partitions(read_table(spark, data_dir, "log_lines"))), "typed_log")
+        store_delivery(read_log_table(writer, data_dir, spread=True), FIRST, path)
+    typed = store.materialize(writer, ingest.typed_lines(spread_partitions(read_table(writer, data_dir, "log_lines"))), "typed_log")
     store_delivery(typed, f"delivery {delivery}", path)
     return read_region_report(spark, path)

@@ -180,3 +180,29 @@ def test_clicks_are_predicted_from_earlier_days_only(spark, sf001, tmp_path):
     same = {r.sessionid: r.click_probability for r in click_probabilities(fit_click_model(again.where("not scored")), again.where("scored")).collect()}
     assert same == pytest.approx({r.sessionid: r.click_probability for r in got}, abs=1e-6)
     assert click_probabilities(fit_click_model(again.limit(0)), again.where("scored")).count() == len(got)
+
+
+def test_log_is_stored_by_day_without_sorting_it(spark, tmp_path, monkeypatch):
+    from adspark.plans import deliveries
+    from adspark.schema import LOG_COLUMNS
+    from adspark.sources import ingest
+
+    days, at = ["2026-03-01", "2026-03-02", "2026-03-03"], LOG_COLUMNS.index("requestdate")
+    made = [(",".join([""] * at + [f"{day} 10:00:00"] + [""] * (len(LOG_COLUMNS) - at - 1)),) for day in days]
+    lines = spark.createDataFrame(made, "value string")
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"))
+    ingest.typed_lines(lines).write.parquet(str(tmp_path / "ad_events.parquet"))
+    key, before, seen = "spark.sql.maxConcurrentOutputFileWriters", spark.conf.getAll, []
+    write = store.append_write
+
+    def watched(df, *args, by=(), **kwargs):
+        seen.extend(int(df.sparkSession.conf.get(key)) for _ in by)
+        return write(df, *args, by=by, **kwargs)
+
+    monkeypatch.setattr(store, "append_write", watched)
+    report = deliveries.add_log_delivery(spark, str(tmp_path), store_path=str(tmp_path / "stored"))
+    assert len(seen) == 2 and min(seen) >= 31
+    assert report.sparkSession is spark and spark.conf.getAll == before
+    log = deliveries.read_stored_log(spark, str(tmp_path / "stored"))
+    assert sorted((r.day, r["count"]) for r in log.groupBy("day").count().collect()) == [(day, 2) for day in days]
+    assert sorted(str(r.day) for r in report.collect()) == days
