@@ -86,8 +86,9 @@ def connected_components(
 
     ``vertices`` (column ``id``) adds vertices without edges to the edges' ends.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
+    # Read three times below, so stored first: finding the edges may take longer than all that follows.
+    edges = edges.select(src, dst).checkpoint()
     ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"))
@@ -111,7 +112,7 @@ def join_components(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, Dat
     checkpoint_root(labels.sparkSession)
     end = lambda name: labels.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
     known = edges.select("src", "dst").join(end("src"), "src", "left").join(end("dst"), "dst", "left")
-    known = known.select("src", "dst", F.coalesce("src_component", "src").alias("a"), F.coalesce("dst_component", "dst").alias("b")).checkpoint()
+    known = known.select("src", "dst", F.coalesce("src_component", "src").alias("a"), F.coalesce("dst_component", "dst").alias("b"))
     merged = connected_components(known, src="a", dst="b")
     moved = merged.where("id != component").select(F.col("id").alias("old_component"), "component")
     outdated = moved.join(labels.select(F.col("component").alias("old_component")).distinct(), "old_component", "left_semi").checkpoint()
@@ -153,7 +154,8 @@ def identity_profiles(log: DataFrame, sides: TagSides, labels: DataFrame | None
     """
     labels = connected_components(identity_edges(log)) if labels is None else labels
     vertices = identity_vertices(log, sides)
-    joined = attach_component(vertices, labels, "id")
+    # An ID has many tags and one label: a hash table of the labels saves sorting the tags.
+    joined = attach_component(vertices, labels.hint("shuffle_hash"), "id")
     return joined.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
 
 

@@ -207,3 +207,17 @@ def test_hub_vertex_with_thousands_of_neighbours(spark):
     edges = [("H", leaf) for leaf in leaves] + [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(200)] + [("x", "y")]
     vertices = ["H", *leaves, *[f"c{i:03d}" for i in range(201)], "x", "y", "alone"]
     assert _components(spark, edges, ["alone"]) == _union_find(edges, vertices)
+
+
+def test_edges_of_components_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def edges(batches):
+        for batch in batches:
+            found.add(len(batch))
+            yield batch
+
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (7, 7), (8, 9)], "src bigint, dst bigint").mapInPandas(edges, "src bigint, dst bigint")
+    labels = {(r.id, r.component) for r in graph.connected_components(pairs).collect()}
+    assert labels == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 8), (9, 8)}
+    assert found.value == 4
