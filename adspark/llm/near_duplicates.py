@@ -37,6 +37,8 @@ from adspark.operators.graph import connected_components
 from adspark.session import checkpoint_root, ship_package
 
 ORDERS = 3
+#: Texts whose shingles are packed at a time; a whole batch of them takes ten times the memory of its texts.
+TEXTS = 2000
 
 #: Rows between the passes: documents (id, n, set_id), or packed shingles with the classes that own them.
 PACKED = "part int, id bigint, n bigint, set_id bigint, tokens binary, owners binary, counts binary, sets binary, sizes binary"
@@ -118,7 +120,7 @@ def _hashed(width: int, parts: int):
     schema = _arrow(PACKED)
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, len(b), TEXTS)):
             sets = [shingle_set(text, width) for text in utf8_arrays(batch["text"])]
             ids = [_set_id(s) if len(s) else None for s in sets]
             spread = (np.arange(len(sets)) % parts).astype(np.int32)

@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     The row with the smallest key of its group is kept.
     """
     folder = _new_folder(spark)
-    docs.withColumn("__key", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn("__key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     keyed = spark.read.parquet(folder)
     kept = near_duplicates(keyed, "__key").where("__key = component_id").select("__key")
     return keyed.join(kept, "__key", "left_semi").select(*docs.columns)

@@ -390,3 +390,15 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3), "")
     assert kept.columns == ["doc_id", "text"]
     assert sorted(r.text or "" for r in kept.collect()) == sorted(["", "", copy, other, alone, "same ID but another text here"])
+
+
+def test_shingles_of_a_large_batch_are_packed_in_slices():
+    import pyarrow as pa
+
+    from adspark.llm import near_duplicates
+
+    size = 2 * near_duplicates.TEXTS + 1
+    batch = pa.RecordBatch.from_pydict({"id": list(range(size)), "text": [f"one two three four five {i}" for i in range(size)]})
+    made = list(near_duplicates._hashed(5, 4)([batch]))
+    assert max(len(near_duplicates._unpack([b.filter(b["tokens"].is_valid())])[0]) for b in made) <= 2 * near_duplicates.TEXTS
+    assert sorted(i for b in made for i in b["id"].to_pylist() if i is not None) == list(range(size))
