@@ -41,9 +41,9 @@ ORDERS = 3
 TEXTS = 2000
 
 #: Rows between the passes: documents (id, n, set_id), or packed shingles with the classes that own them.
-PACKED = "part int, id bigint, n bigint, set_id bigint, tokens binary, owners binary, counts binary, sets binary, sizes binary"
+PACKED = "part int, id bigint, n bigint, set_id bigint, first bigint, tokens binary, owners binary, counts binary, sets binary, sizes binary"
 CLASSES = (
-    "id bigint, n bigint, set_id bigint, shared bigint, tokens binary, rarity binary, "
+    "id bigint, n bigint, set_id bigint, shared bigint, tokens binary, "
     + ", ".join(f"prefix{k} array<bigint>" for k in range(ORDERS))
 )
 
@@ -71,17 +71,35 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Unsigned numbers in as few bytes each as the largest needs, after one byte with that width."""
+    width = max(1, -(-int(values.max()).bit_length() // 8))
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _widen(value: pa.Scalar) -> np.ndarray:
+    """The numbers that ``_narrow`` packed."""
+    data = np.frombuffer(value.as_buffer(), np.uint8)
+    narrow = data[1:].reshape(-1, int(data[0]))
+    out = np.zeros((len(narrow), 8), np.uint8)
+    out[:, : narrow.shape[1]] = narrow
+    return out.view("<u8")[:, 0]
+
+
 def _pack(schema, part, tokens, owner, sets, sizes, counts=None):
-    """A row for each part; the arrays are sorted by part, and owner points into sets and sizes."""
+    """A row for each part; the arrays are sorted by part, then token, and owner points into sets and sizes.
+
+    Hashes do not compress, but the steps between sorted ones are small: only the first is stored whole.
+    """
     starts = _runs(part)
-    rows = {"part": part[starts], "tokens": [], "owners": [], "counts": [], "sets": [], "sizes": []}
+    rows = {"part": part[starts], "first": tokens[starts].view(np.int64), "tokens": [], "owners": [], "counts": [], "sets": [], "sizes": []}
     for a, b in zip(starts, np.r_[starts[1:], len(part)], strict=True):
         used, local = np.unique(owner[a:b], return_inverse=True)
-        rows["tokens"].append(tokens[a:b].tobytes())
-        rows["owners"].append(local.astype(np.uint16 if len(used) <= 1 << 16 else np.uint32).tobytes())
-        rows["counts"].append(None if counts is None else counts[a:b].astype(np.uint32).tobytes())
+        rows["tokens"].append(_narrow(np.diff(tokens[a:b], prepend=tokens[a])))
+        rows["owners"].append(_narrow(local))
+        rows["counts"].append(None if counts is None else _narrow(counts[a:b]))
         rows["sets"].append(sets[used].tobytes())
-        rows["sizes"].append(sizes[used].astype(np.uint32).tobytes())
+        rows["sizes"].append(_narrow(sizes[used]))
     return _batch(schema, len(starts), **rows)
 
 
@@ -89,14 +107,13 @@ def _unpack(chunks: list[pa.RecordBatch]):
     """tokens, set and size of each packed shingle, and its count where there is one."""
     tokens, sets, sizes, counts = [], [], [], []
     for chunk in chunks:
-        for t, o, c, s, z in zip(*(chunk[k] for k in ("tokens", "owners", "counts", "sets", "sizes")), strict=True):
-            tokens.append(np.frombuffer(t.as_buffer(), np.uint64))
-            ids = np.frombuffer(s.as_buffer(), np.int64)
-            owner = np.frombuffer(o.as_buffer(), np.uint16 if len(ids) <= 1 << 16 else np.uint32)
-            sets.append(ids[owner])
-            sizes.append(np.frombuffer(z.as_buffer(), np.uint32)[owner])
+        for f, t, o, c, s, z in zip(*(chunk[k] for k in ("first", "tokens", "owners", "counts", "sets", "sizes")), strict=True):
+            tokens.append(np.cumsum(_widen(t)) + np.int64(f.as_py()).view(np.uint64))
+            owner = _widen(o).astype(np.intp)
+            sets.append(np.frombuffer(s.as_buffer(), np.int64)[owner])
+            sizes.append(_widen(z).astype(np.uint32)[owner])
             if c.is_valid:
-                counts.append(np.frombuffer(c.as_buffer(), np.uint32))
+                counts.append(_widen(c).astype(np.uint32))
     join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
     return join(tokens, np.uint64), join(sets, np.int64), join(sizes, np.uint32), join(counts, np.uint32)
 
@@ -186,7 +203,7 @@ def _classes(percent: int):
         rows = {name: [] for name in schema.names}
         for i in np.flatnonzero(left > 0):
             own, rare = tokens[starts[i] : ends[i]], np.log2(counts[starts[i] : ends[i]]).astype(np.uint8)
-            for k, v in (("set_id", sets[starts[i]]), ("n", n[i]), ("shared", len(own)), ("tokens", own.tobytes()), ("rarity", rare.tobytes())):
+            for k, v in (("set_id", sets[starts[i]]), ("n", n[i]), ("shared", len(own)), ("tokens", own.tobytes() + rare.tobytes())):
                 rows[k].append(v)
             for k in range(ORDERS):
                 rows[f"prefix{k}"].append(own[np.lexsort((mix(own, k + 11), rare))[: left[i]]].view(np.int64))
@@ -206,30 +223,36 @@ def _inside(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return other[at] == own if len(other) else np.zeros(len(own), bool)
 
 
+def _shingles(packed: bytes) -> np.ndarray:
+    """The sorted shingles of a class; one byte for each one's rarity follows them."""
+    return np.frombuffer(packed, np.uint64, len(packed) // 9)
+
+
 @F.pandas_udf(LongType())
 def _overlap(a, b):
-    sides = (sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len) for x, y in zip(a, b, strict=True))
+    sides = (sorted((_shingles(x), _shingles(y)), key=len) for x, y in zip(a, b, strict=True))
     return pd.Series([int(_inside(x, y).sum()) for x, y in sides], dtype="int64")
 
 
 def _beside(percent: int):
-    """Compares a class with its pivot: the overlap, and a prefix of the shingles that the pivot lacks.
+    """Compares a class with its pivot: the overlap, how many shingles the pivot lacks, and a prefix of those.
 
     A class similar to this one that shares more with it than the pivot's
     shingles can hold must have a shingle of this prefix in its own.
     """
 
-    @F.pandas_udf("common bigint, beyond array<bigint>")
-    def run(pivot: pd.Series, own: pd.Series, rarity: pd.Series, n: pd.Series) -> pd.DataFrame:
-        common, beyond = [], []
-        for p, o, r, size in zip(pivot, own, rarity, n, strict=True):
-            o = np.frombuffer(o, np.uint64)
-            inside = _inside(o, np.frombuffer(p, np.uint64))
+    @F.pandas_udf("common bigint, rest bigint, beyond array<bigint>")
+    def run(pivot: pd.Series, own: pd.Series, n: pd.Series) -> pd.DataFrame:
+        common, lacks, beyond = [], [], []
+        for p, packed, size in zip(pivot, own, n, strict=True):
+            o = _shingles(packed)
+            inside = _inside(o, _shingles(p))
             common.append(int(inside.sum()))
-            rest, rare = o[~inside], np.frombuffer(r, np.uint8)[~inside]
+            rest, rare = o[~inside], np.frombuffer(packed, np.uint8, len(o), 8 * len(o))[~inside]
+            lacks.append(len(rest))
             least = max(1, -(-percent * size // 100) - common[-1])
             beyond.append(rest[np.lexsort((mix(rest, 11), rare))[: max(0, len(rest) - least + 1)]].view(np.int64))
-        return pd.DataFrame({"common": common, "beyond": beyond})
+        return pd.DataFrame({"common": common, "rest": lacks, "beyond": beyond})
 
     return run
 
@@ -247,12 +270,13 @@ def beside_pivots(classes: DataFrame, percent: int) -> DataFrame:
     listed = classes.select("set_id", ((F.col("n") - F.col("shared")) / F.col("n")).alias("own"), F.explode("prefix0").alias("token"))
     pivots = listed.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("least"), F.count("*").alias("members"))
     pivots = pivots.where("members > 1").select("token", F.col("least.set_id").alias("pivot"))
-    pairs = listed.join(pivots, "token").where("set_id != pivot").select("pivot", "set_id").distinct()
-    near = pairs.join(_side(classes, "pivot", "n", "tokens"), "pivot").join(classes.select("set_id", "n", "shared", "tokens", "rarity"), "set_id")
-    near = near.withColumn("found", _beside(percent)("pivot_tokens", "tokens", "rarity", "n"))
+    pairs = listed.join(pivots, "token").where("set_id != pivot").select("pivot", F.col("set_id").alias("member")).distinct()
+    # Both sides take the same columns, so that Spark shuffles the classes once for the two joins.
+    near = pairs.join(_side(classes, "pivot", "n", "tokens"), "pivot").join(_side(classes, "member", "n", "tokens"), "member")
+    near = near.withColumn("found", _beside(percent)("pivot_tokens", "member_tokens", "member_n"))
     return near.select(
-        "pivot", "set_id", "found.*", "n", "pivot_n", (F.col("shared") - F.col("found.common")).alias("rest"),
-        _similar(percent, F.col("found.common"), F.col("pivot_n"), F.col("n")).alias("linked"),
+        "pivot", F.col("member").alias("set_id"), "found.*", F.col("member_n").alias("n"), "pivot_n",
+        _similar(percent, F.col("found.common"), F.col("pivot_n"), F.col("member_n")).alias("linked"),
     )
 
 

@@ -402,3 +402,21 @@ def test_shingles_of_a_large_batch_are_packed_in_slices():
     made = list(near_duplicates._hashed(5, 4)([batch]))
     assert max(len(near_duplicates._unpack([b.filter(b["tokens"].is_valid())])[0]) for b in made) <= 2 * near_duplicates.TEXTS
     assert sorted(i for b in made for i in b["id"].to_pylist() if i is not None) == list(range(size))
+
+
+def test_packed_shingles_take_few_bytes_and_come_back_whole():
+    import numpy as np
+    import pyarrow as pa
+
+    from adspark.llm import near_duplicates
+    from adspark.llm.shingles import shingle_set
+
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(1000)] + ["one word", "a b c d e f"]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    packed = [b.filter(b["tokens"].is_valid()) for b in near_duplicates._hashed(5, 4)([batch])]
+    tokens, sets, sizes, _ = near_duplicates._unpack(packed)
+    found = {i: (np.sort(tokens[sets == i]).tolist(), set(sizes[sets == i].tolist())) for i in set(sets.tolist())}
+    expected = [shingle_set(np.frombuffer(t.encode(), np.uint8), 5) for t in texts]
+    assert found == {near_duplicates._set_id(s): (s.tolist(), {len(s)}) for s in expected}
+    stored = sum(len(v or b"") for b in packed for k in ("tokens", "owners", "sets", "sizes") for v in b[k].to_pylist())
+    assert stored < 9.5 * len(tokens)
